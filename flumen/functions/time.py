@@ -45,7 +45,7 @@ def tumbling(ts: Column | str, size: str = TEN_MINUTES) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of ``ts`` as TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def dated_bound(ts: Column) -> Column:

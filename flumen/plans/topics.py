@@ -86,7 +86,7 @@ WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_
 s AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM m)
 SELECT topic, "partition", "offset", "timestamp", max_before,
-       epoch_ms(max_before) - epoch_ms("timestamp") AS lateness_ms
+       (epoch_us(max_before) - epoch_us("timestamp")) // 1000 AS lateness_ms
 FROM s WHERE "timestamp" < max_before - INTERVAL 10 MINUTE
 """
 
