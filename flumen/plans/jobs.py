@@ -21,14 +21,15 @@ from flumen.functions.time import TEN_MINUTES, stand_in_time, to_epoch_ms
 from flumen.operators import checks
 from flumen.operators import windows as Wn
 from flumen.operators import words as W
-from flumen.operators.records import to_documents, typed_rows_and_problems
+from flumen.operators.records import to_documents, to_typed_rows, typed_rows_and_problems
 from flumen.session import scratch_dir
 from flumen.sinks.documents import DocumentCollection
-from flumen.sinks.relational import append_by_position, create_table, declared_columns
+from flumen.sinks.relational import append_by_position, append_once, create_table, declared_columns
 from flumen.sinks.text import (parse_count_lines, read_windowed_text, write_text,
                                write_windowed_text)
-from flumen.sources.kafka import distinct_messages, messages_from_table, of_topic
+from flumen.sources.kafka import POSITION, distinct_messages, messages_from_table, of_topic
 from flumen.sources.tables import read_table
+from flumen.sources.text import text_scan
 
 log = logging.getLogger("flumen.jobs")
 
@@ -63,7 +64,7 @@ def word_count(spark: SparkSession, lines: DataFrame, out_dir: str,
     write_text(W.format_counts(W.count_words(lines)), out_dir, col="line")
     counters = {"emptyLines": int(obs.get["emptyLines"])} if obs is not None else {}
     _report("word_count", counters)
-    return JobResult(parse_count_lines(spark.read.text(out_dir)), counters)
+    return JobResult(parse_count_lines(text_scan(spark, out_dir)), counters)
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +183,7 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write every text line to sharded files; returns the lines read back."""
     out = scratch_dir(spark, "text-sink")
     write_text(read_table(spark, folder, "text_lines"), out, col="value")
-    return spark.read.text(out)
+    return text_scan(spark, out)
 
 
 def windowed_text_sink(spark: SparkSession, folder: str, size: str = TEN_MINUTES, shards: int = 3) -> DataFrame:
@@ -251,6 +252,15 @@ def create_declared_table(spark: SparkSession, target_columns: DataFrame, table_
     create_table(spark, qualified_name, declared_columns(target_columns, table_name), location)
 
 
+def append_person_messages_once(messages: DataFrame, table: str, ledger_dir: str, staging_dir: str) -> None:
+    """Append the well-formed person records of ``messages`` to relational ``table``
+    so that no message (topic, partition, offset) is ever written twice, however
+    often it is delivered or the job rerun."""
+    msgs = distinct_messages(messages).select(*POSITION, utf8_text("value").alias("value"))
+    typed = to_typed_rows(msgs, keep=tuple(POSITION))
+    append_once(typed.select(*POSITION, "id", "name", "email"), table, ledger_dir, staging_dir)
+
+
 # DuckDB statements of what the jobs above return.
 _DUCK_COUNT_WORDS = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(value, '[a-zA-Z'']+')) "
                      "AS word FROM text_lines) GROUP BY word")

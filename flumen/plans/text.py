@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.functions.text import ASCII_LETTERS, UNICODE_WORD, is_blank, words
 from flumen.functions.unicode import nfc
-from flumen.operators import checks, sets, words as W
+from flumen.operators import checks, sets, sketches, words as W
 from flumen.sources.tables import read_table
 
 DEFAULT_PATTERN = "Flourish|stomach"
@@ -188,3 +188,14 @@ SELECT 'missing' AS side, word, n FROM (SELECT word, n FROM e EXCEPT ALL SELECT
 UNION ALL
 SELECT 'surplus' AS side, word, n FROM (SELECT word, n FROM a EXCEPT ALL SELECT word, n FROM e)
 """
+
+
+def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++, one pass, a few KB of state)."""
+    return sketches.approx_distinct(W.tokenize(text_lines(spark, folder)), "word", rsd)
+
+
+def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The most frequent words with counts under-estimated by less than N/10,000
+    (N the total word count), from mergeable Misra-Gries summaries."""
+    return sketches.approx_top(W.tokenize(text_lines(spark, folder)), k=k, m=10_000)

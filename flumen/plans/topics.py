@@ -10,7 +10,9 @@ from flumen.functions.time import TEN_MINUTES, tumbling
 from flumen.operators import topics as ops
 from flumen.sinks.console import print_lines
 from flumen.sources.kafka import distinct_messages, messages_from_table, of_topic
-from flumen.sources.tables import read_table
+from flumen.session import scratch_dir
+from flumen.sources.progress import ProgressLog, resume
+from flumen.sources.tables import read_table, table_path
 
 PERSON_TOPIC = "user-records"
 
@@ -221,5 +223,7 @@ def approx_distinct_ids_per_window(spark: SparkSession, folder: str, size: str =
 def restart_from_commits_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages a restarted consumer must process: those at or after each
     partition's last committed end offset (a planned, uncommitted batch is read again)."""
-    todo = ops.resume_messages(_messages(spark, folder), read_table(spark, folder, "offset_commits"))
+    work = scratch_dir(spark, "resume")
+    log = ProgressLog(spark, f"{work}/log", history=[table_path(folder, "offset_commits")])
+    todo = resume(_messages(spark, folder), log, f"{work}/staged")
     return todo.select("topic", "partition", "offset", utf8_text("value").alias("value"))

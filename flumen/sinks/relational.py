@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Declared SQL types and the Spark type each is stored as.  Character types
 # of any length are stored as STRING so long values are kept whole.
@@ -76,3 +77,28 @@ def jdbc_append_by_position(df: DataFrame, url: str, table: str,
         raise ValueError(f"{table} has {len(target)} columns, rows have {len(df.columns)}")
     props = dict(properties, batchsize=str(batch_size))
     df.toDF(*target).write.jdbc(url, table, mode="append", properties=props)
+
+
+def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str,
+                position: tuple[str, ...] = ("topic", "partition", "offset")) -> None:
+    """Append rows to ``table`` so that a row whose ``position`` was written before
+    (in this run or an earlier one) is never written again.
+
+    The positions already written live in ``ledger_dir``.  New rows are first
+    written to ``staging_dir`` (cutting lineage, so a lost executor cannot
+    change what gets appended), then appended to the table, then recorded in
+    the ledger.  The anti-join against the ledger is a shuffle join keyed by
+    position, so the ledger may grow without bound.
+    """
+    spark = rows.sparkSession
+    pos = list(position)
+    new = rows.dropDuplicates(pos)
+    try:
+        ledger = spark.read.parquet(ledger_dir).select(*pos)
+        new = new.join(ledger, pos, "left_anti")
+    except AnalysisException:
+        pass
+    new.write.mode("errorifexists").parquet(staging_dir)
+    staged = spark.read.parquet(staging_dir)
+    append_by_position(staged.drop(*pos), table)
+    staged.select(*pos).write.mode("append").parquet(ledger_dir)

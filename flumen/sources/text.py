@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def text_scan(spark: SparkSession, path: str | list[str], with_path: bool = False) -> DataFrame:
+def text_scan(spark: SparkSession, path: str | list[str], with_path: bool = False,
+              line_sep: str | None = "\n") -> DataFrame:
     """One row ``value`` per line of every file named by ``path`` (a file, folder or glob).
 
-    Line breaks are removed; empty lines give empty values.  Large files are
-    split by Spark into ``spark.sql.files.maxPartitionBytes`` chunks.
+    Lines end at ``line_sep`` (a line feed by default, so a carriage return
+    inside a line is kept; ``None`` also splits at ``\r`` and ``\r\n``).
+    Empty lines give empty values.  Large files are split by Spark into
+    ``spark.sql.files.maxPartitionBytes`` chunks.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.text(paths)
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    df = reader.text(paths)
     if with_path:
         df = df.select(F.col("_metadata.file_path").alias("path"), "value")
     return df
