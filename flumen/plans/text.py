@@ -199,3 +199,12 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFram
     """The most frequent words with counts under-estimated by less than N/10,000
     (N the total word count), from mergeable Misra-Gries summaries."""
     return sketches.approx_top(W.tokenize(text_lines(spark, folder)), k=k, m=10_000)
+
+
+def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word over the text of the ``documents`` corpus."""
+    return W.count_words(read_table(spark, folder, "documents"), text_col="text")
+
+
+DOCUMENT_WORD_COUNT_SQL = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(text, "
+                           "'[a-zA-Z'']+')) AS word FROM documents) GROUP BY word")

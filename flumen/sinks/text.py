@@ -29,7 +29,10 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
     Input without window bounds is refused.  Rows go to shard
     ``pmod(xxhash64(line), shards)``; one exchange on (window, shard) puts each
     window-shard in exactly one task, so a window gets at most ``shards``
-    files and empty shards get none.
+    files and empty shards get none.  The exchange keeps
+    ``spark.sql.shuffle.partitions`` writer tasks (an explicit count, which
+    adaptive execution does not merge), so many windows are written in
+    parallel.
     """
     if start_col not in df.columns or end_col not in df.columns:
         raise ValueError("windowed text sink needs windowed input "
@@ -39,7 +42,8 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
     rows = df.select(window_folder(F.col(start_col), F.col(end_col)).alias(WINDOW_DIR),
                      F.col(col).alias("value"),
                      F.pmod(F.xxhash64(F.col(col)), F.lit(shards)).alias("_shard"))
-    (rows.repartition(WINDOW_DIR, "_shard").drop("_shard")
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(writers, WINDOW_DIR, "_shard").drop("_shard")
      .write.mode("errorifexists").partitionBy(WINDOW_DIR).text(out_dir))
 
 

@@ -10,9 +10,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Optional session setting: the least number of scan partitions.  A small
+# table stored as one row group is read by a single task; with this set,
+# such a scan is spread round-robin before the CPU-heavy steps.  Large
+# tables already scan in many splits and are never reshuffled.
+MIN_SCAN_PARTITIONS = "flumen.scan.minPartitions"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    wanted = spark.conf.get(MIN_SCAN_PARTITIONS, None)
+    if wanted and df.rdd.getNumPartitions() < int(wanted):
+        df = df.repartition(int(wanted))
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
