@@ -1,6 +1,6 @@
 """Approximate word statistics in bounded memory.
 
-``approx_distinct`` uses Spark's HyperLogLog++ aggregate.  ``heavy_hitters``
+``approx_distinct`` uses Spark's Theta sketch aggregate.  ``heavy_hitters``
 builds Misra-Gries frequent-item summaries: each Spark partition reduces its
 words to at most ``m`` counters, and summaries are merged in a tree of
 bounded fan-in (one task per group, never one task for everything).  A
@@ -22,9 +22,25 @@ SUMMARY_SCHEMA = StructType([StructField("grp", LongType()), StructField("word",
                              StructField("c", LongType()), StructField("n_seen", LongType())])
 
 
-def approx_distinct(words_df: DataFrame, col: str = "word", rsd: float = 0.01) -> DataFrame:
-    """One row ``distinct_words_est``: HyperLogLog++ estimate with relative std. error ``rsd``."""
-    return words_df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("distinct_words_est"))
+# Theta sketches keep up to 2**14 hashes: exact below 16,384 distinct values,
+# relative standard error about 1 / sqrt(16,384) = 0.8% above.
+LG_NOMINAL_ENTRIES = 14
+
+
+def distinct_estimate(col: str, lg_nominal_entries: int = LG_NOMINAL_ENTRIES):
+    """Aggregate: estimated distinct values of ``col`` from a Theta sketch.
+
+    Sketches are built per task and merged (partial aggregation), start small
+    and grow to at most ``2**lg_nominal_entries`` hashes, so memory per group
+    stays bounded however many rows or distinct values there are.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_nominal_entries)).cast("double")
+
+
+def approx_distinct(words_df: DataFrame, col: str = "word",
+                    lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> DataFrame:
+    """One row ``distinct_words_est``: estimated number of distinct values of ``col``."""
+    return words_df.agg(distinct_estimate(col, lg_nominal_entries).alias("distinct_words_est"))
 
 
 def _reduce(counts: pd.Series, m: int) -> pd.Series:

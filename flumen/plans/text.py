@@ -190,9 +190,9 @@ SELECT 'surplus' AS side, word, n FROM (SELECT word, n FROM a EXCEPT ALL SELECT
 """
 
 
-def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, one pass, a few KB of state)."""
-    return sketches.approx_distinct(W.tokenize(text_lines(spark, folder)), "word", rsd)
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct words (Theta sketch, one pass, bounded state)."""
+    return sketches.approx_distinct(W.tokenize(text_lines(spark, folder)), "word")
 
 
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -8,6 +8,7 @@ from flumen.functions.binary import utf8_text
 from flumen.functions.records import field, has_three_fields, parse_int_id, record_fields
 from flumen.functions.time import TEN_MINUTES, tumbling
 from flumen.operators import topics as ops
+from flumen.operators.sketches import distinct_estimate
 from flumen.sinks.console import print_lines
 from flumen.sources.kafka import distinct_messages, messages_from_table, of_topic
 from flumen.session import scratch_dir
@@ -207,15 +208,16 @@ def distinct_ids_per_window(spark: SparkSession, folder: str, size: str = TEN_MI
                       "messages", "distinct_ids")
 
 
-def approx_distinct_ids_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct person ids per window (HyperLogLog++, relative std. error ``rsd``).
+def approx_distinct_ids_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:
+    """Estimated distinct person ids per window from Theta sketches.
 
-    Sketches merge map-side, so memory per window is a few KB whatever the data.
+    Exact up to 16,384 ids per window, about 0.8% relative standard error
+    above; sketches merge map-side, so a window's state stays bounded
+    whatever its traffic.
     """
     people = _well_formed(_person_messages(spark, folder))
     out = people.groupBy(tumbling("timestamp", size).alias("w")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids_est"))
+        distinct_estimate("id").alias("distinct_ids_est"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "distinct_ids_est")
 
