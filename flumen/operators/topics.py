@@ -88,7 +88,7 @@ def late_messages(messages: DataFrame, delay_ms: int,
     max_before = F.greatest("prior_max", "local_max")
     late = (scanned.withColumn("max_before", max_before)
             .where(F.col("timestamp") < F.col("max_before") - F.expr(f"INTERVAL {int(delay_ms)} MILLISECONDS"))
-            .dropDuplicates(POSITION))
+            .distinct())
     lateness = (F.unix_millis("max_before") - F.unix_millis("timestamp")).alias("lateness_ms")
     return late.select(*POSITION, "timestamp", "max_before", lateness)
 
@@ -126,7 +126,7 @@ def resume_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     todo = (messages.join(resume, PARTITION, "left")
             .where(F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at")))
             .drop("resume_at"))
-    return todo.dropDuplicates(POSITION)
+    return todo.distinct()
 
 
 def latest_per_key(messages: DataFrame, key_cols: list[str], payload: list[str]) -> DataFrame:

@@ -240,7 +240,8 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
 
 def malformed_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Person-record messages that cannot be loaded, written to a quarantine table with a reason."""
-    msgs = distinct_messages(of_topic(messages_from_table(spark, folder), "user-records", "user-records-retry"))
+    msgs = distinct_messages(of_topic(messages_from_table(spark, folder), "user-records", "user-records-retry"),
+                             ["value"])
     out = scratch_dir(spark, "quarantine")
     quarantine_reasons(msgs).where(F.col("reason").isNotNull()).write.parquet(out)
     return spark.read.parquet(out)
@@ -256,7 +257,7 @@ def append_person_messages_once(messages: DataFrame, table: str, ledger_dir: str
     """Append the well-formed person records of ``messages`` to relational ``table``
     so that no message (topic, partition, offset) is ever written twice, however
     often it is delivered or the job rerun."""
-    msgs = distinct_messages(messages).select(*POSITION, utf8_text("value").alias("value"))
+    msgs = distinct_messages(messages, ["value"]).select(*POSITION, utf8_text("value").alias("value"))
     typed = to_typed_rows(msgs, keep=tuple(POSITION))
     append_once(typed.select(*POSITION, "id", "name", "email"), table, ledger_dir, staging_dir)
 

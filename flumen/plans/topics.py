@@ -24,7 +24,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_decode(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC) -> DataFrame:
     """One topic's messages with key and value decoded to text, keeping their log position."""
-    msgs = distinct_messages(of_topic(_messages(spark, folder), topic))
+    msgs = distinct_messages(of_topic(_messages(spark, folder), topic), ["key", "value"])
     return msgs.select("partition", "offset", utf8_text("key").alias("key"),
                        utf8_text("value").alias("value"))
 
@@ -63,7 +63,7 @@ def key_skew_report(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC,
     The total is a scalar subquery, evaluated once; the top-k is a per-task
     top-k plus a merge, so no task holds all keys.
     """
-    msgs = distinct_messages(of_topic(_messages(spark, folder), topic)).select("key")
+    msgs = distinct_messages(of_topic(_messages(spark, folder), topic), ["key"]).select("key")
     total = msgs.select(F.count(F.lit(1))).scalar()
     counts = msgs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("key").asc_nulls_last()).limit(k)
@@ -156,7 +156,7 @@ SELECT key, value, "partition", "offset" FROM l WHERE value IS NOT NULL
 
 def _person_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated person-record messages with ``text``, ``parts`` and parsed ``id``."""
-    msgs = distinct_messages(of_topic(_messages(spark, folder), PERSON_TOPIC))
+    msgs = distinct_messages(of_topic(_messages(spark, folder), PERSON_TOPIC), ["timestamp", "key", "value"])
     text = utf8_text("value")
     return msgs.select("partition", "offset", "timestamp", "key",
                        record_fields(text).alias("parts"))
@@ -179,7 +179,7 @@ def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:
     """Messages, distinct keys and tombstones per topic and window of producer time."""
-    msgs = distinct_messages(_messages(spark, folder))
+    msgs = distinct_messages(_messages(spark, folder), ["timestamp", "key", "value"])
     w = tumbling("timestamp", size)
     out = msgs.groupBy("topic", w.alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),

@@ -88,11 +88,12 @@ def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str,
     written to ``staging_dir`` (cutting lineage, so a lost executor cannot
     change what gets appended), then appended to the table, then recorded in
     the ledger.  The anti-join against the ledger is a shuffle join keyed by
-    position, so the ledger may grow without bound.
+    position, so the ledger may grow without bound.  Rows sharing a position
+    must be copies (as redeliveries are); each is written once.
     """
     spark = rows.sparkSession
     pos = list(position)
-    new = rows.dropDuplicates(pos)
+    new = rows.distinct()
     try:
         ledger = spark.read.parquet(ledger_dir).select(*pos)
         new = new.join(ledger, pos, "left_anti")

@@ -62,14 +62,19 @@ def of_topic(messages: DataFrame, *topics: str) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per log position: copies that share (topic, partition, offset) count once.
-
-    Copies are exact, so any of them may stand for the message.  The hash
-    aggregate deduplicates map-side before the shuffle, and positions are
-    unique, so the exchange is balanced even when one key is hot.
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per log position, with the position and ``columns`` (default: all).
+
+    A log redelivers a message as an exact copy of its record, so removing
+    whole-row duplicates equals keeping one row per (topic, partition,
+    offset).  Whole-row ``distinct`` plans as a hash aggregate keyed by the
+    columns themselves (no sort, no per-column buffers), deduplicating
+    map-side before the shuffle; positions are unique, so the exchange is
+    balanced even when one message key is hot.
     """
-    return messages.dropDuplicates(POSITION)
+    wanted = columns if columns is not None else messages.columns
+    cols = [c for c in POSITION if c in messages.columns] + [c for c in wanted if c not in POSITION]
+    return messages.select(*cols).distinct()
 
 
 def decode_messages(messages: DataFrame, keep_position: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines
 from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.relational import append_by_position
-from flumen.sources.kafka import POSITION
+from flumen.sources.kafka import POSITION, distinct_messages
 from flumen.streaming.runner import start
 
 
@@ -52,7 +52,7 @@ def console(messages: DataFrame, checkpoint: str, record_dir: str | None = None,
     ``record_dir`` optionally keeps the printed values as text-valued Parquet.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        values = df.dropDuplicates(POSITION).select(utf8_text("value").alias("value")).persist()
+        values = distinct_messages(df, ["value"]).select(utf8_text("value").alias("value")).persist()
         try:
             print_lines(values, "value")
             if record_dir:
@@ -69,7 +69,7 @@ def to_wide_column(messages: DataFrame, store: CellStore, checkpoint: str,
     with the greatest (offset, partition) wins.  Malformed messages are
     quarantined with their position and reason."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(df.dropDuplicates(POSITION)).persist()
+        rows = _person_fields(distinct_messages(df, ["value"])).persist()
         try:
             _quarantine(rows, quarantine_dir)
             good = rows.where(F.col("reason").isNull())
@@ -93,7 +93,7 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
     spark.table(table).columns
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        msgs = df.dropDuplicates(POSITION).select(*POSITION, utf8_text("value").alias("value"))
+        msgs = distinct_messages(df, ["value"]).select(*POSITION, utf8_text("value").alias("value"))
         checked = typed_rows_and_problems(msgs).persist()
         try:
             if quarantine_dir:
@@ -112,7 +112,7 @@ def to_documents(messages: DataFrame, collection: DocumentCollection, checkpoint
     """Person records into a document collection, one new document per well-formed
     message (id kept as literal text, even empty); others are quarantined."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(df.dropDuplicates(POSITION)).persist()
+        rows = _person_fields(distinct_messages(df, ["value"])).persist()
         try:
             bad = F.col("reason").isNotNull() & (F.col("reason") != "empty_id")
             if quarantine_dir:
@@ -128,7 +128,7 @@ def fan_out(messages: DataFrame, store: CellStore, collection: DocumentCollectio
     """Each well-formed person record to both the wide-column store and the
     document collection; the batch is read once and cached for both writes."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(df.dropDuplicates(POSITION)).where(F.col("reason").isNull()).persist()
+        rows = _person_fields(distinct_messages(df, ["value"])).where(F.col("reason").isNull()).persist()
         try:
             writes = rows.select(F.struct("offset", "partition").alias("_order"),
                                  F.encode("id", "UTF-8").alias("row_key"),
@@ -152,7 +152,7 @@ def merge_with_files(messages: DataFrame, file_lines: DataFrame, checkpoint: str
     merged = topic_values.unionByName(lines)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        from_topic = df.where(F.col("topic").isNotNull()).dropDuplicates(POSITION)
+        from_topic = df.where(F.col("topic").isNotNull()).distinct()
         values = from_topic.unionByName(df.where(F.col("topic").isNull())).select("value").persist()
         try:
             print_lines(values, "value")
