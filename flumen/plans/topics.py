@@ -154,9 +154,15 @@ SELECT key, value, "partition", "offset" FROM l WHERE value IS NOT NULL
 """
 
 
-def _person_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated person-record messages with ``text``, ``parts`` and parsed ``id``."""
-    msgs = distinct_messages(of_topic(_messages(spark, folder), PERSON_TOPIC), ["timestamp", "key", "value"])
+def _person_messages(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
+    """Person-record messages with their value split into ``parts``.
+
+    ``dedup`` removes redelivered copies; steps that only take maxima (which
+    copies cannot change) skip it and save a shuffle.
+    """
+    msgs = of_topic(_messages(spark, folder), PERSON_TOPIC)
+    if dedup:
+        msgs = distinct_messages(msgs, ["timestamp", "key", "value"])
     text = utf8_text("value")
     return msgs.select("partition", "offset", "timestamp", "key",
                        record_fields(text).alias("parts"))
@@ -170,7 +176,7 @@ def _well_formed(df: DataFrame) -> DataFrame:
 
 def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Current name and email per person id; the greatest (offset, partition) wins."""
-    people = _well_formed(_person_messages(spark, folder)).select(
+    people = _well_formed(_person_messages(spark, folder, dedup=False)).select(
         "id", "partition", "offset", field(F.col("parts"), 1).alias("name"),
         field(F.col("parts"), 2).alias("email"))
     return ops.latest_per_key(people, ["id"], ["name", "email"]).select(
