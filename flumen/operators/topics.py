@@ -60,7 +60,7 @@ def offset_gaps(messages: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataF
     across = (buckets.withColumn("next_lo", F.lead("lo").over(wb))
               .where(F.col("next_lo") - F.col("hi") > 1)
               .select(*PARTITION, F.col("hi").alias("a"), F.col("next_lo").alias("b")))
-    gaps = inner.unionByName(across).dropDuplicates([*PARTITION, "a"])
+    gaps = inner.unionByName(across).distinct()
     return gaps.select(*PARTITION, (F.col("a") + 1).alias("gap_start"),
                        (F.col("b") - 1).alias("gap_end"),
                        (F.col("b") - F.col("a") - 1).alias("missing"))

@@ -139,7 +139,7 @@ def event_time_window_count_job(spark: SparkSession, folder: str, size: str = TE
                                 shards: int = 3) -> DataFrame:
     """Words of timed lines per event-time window, each redelivered line counted once,
     written per dated window folder."""
-    lines = read_table(spark, folder, "timed_lines").dropDuplicates(["line_id"])
+    lines = read_table(spark, folder, "timed_lines").select("line_id", "ts", "value").distinct()
     return windowed_word_count(spark, lines.select("value", "ts"), scratch_dir(spark, "event-time-count"),
                                size, shards, count_blank_lines=False).output
 

@@ -17,9 +17,13 @@ def timed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "timed_lines")
 
 
-def deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Timed lines with redeliveries removed: rows sharing ``line_id`` are one line."""
-    return timed_lines(spark, folder).dropDuplicates(["line_id"])
+def deliveries(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("ts", "arrived_at", "value")) -> DataFrame:
+    """Timed lines with redeliveries removed: rows sharing ``line_id`` are one line.
+
+    A redelivery is an exact copy, so a whole-row ``distinct`` over ``line_id``
+    and the needed ``columns`` removes it with a hash aggregate (no sort).
+    """
+    return timed_lines(spark, folder).select("line_id", *columns).distinct()
 
 
 def tumbling_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:

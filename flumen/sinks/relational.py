@@ -62,6 +62,7 @@ def append_by_position(df: DataFrame, table: str) -> None:
     if len(target) != len(df.columns):
         raise ValueError(f"{table} has {len(target)} columns, rows have {len(df.columns)}")
     df.toDF(*target).write.insertInto(table)
+    spark.catalog.refreshTable(table)
 
 
 def jdbc_append_by_position(df: DataFrame, url: str, table: str,

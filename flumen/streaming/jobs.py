@@ -102,6 +102,7 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
             good = checked.where(F.col("reason").isNull()).select(
                 F.col("_id").alias("id"), F.col("_name").alias("name"), F.col("_email").alias("email"))
             append_by_position(good, table)
+            spark.catalog.refreshTable(table)
         finally:
             checked.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
