@@ -26,6 +26,11 @@ TIMED_LINES_SCHEMA = "line_id bigint, ts timestamp, arrived_at timestamp, value
 RECORD_LINES_SCHEMA = "path string, line_no bigint, value string"
 
 
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows a stream wrote into per-batch folders (folder names add no columns)."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def _wait(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -40,7 +45,7 @@ def stream_to_console_job(spark: SparkSession, folder: str, topic: str = PERSON_
     """Print every message value of ``topic`` as it streams in; returns the printed values."""
     work = scratch_dir(spark, "console-stream")
     _wait(jobs.console(topic_stream(spark, folder, topic), f"{work}/checkpoint", f"{work}/printed"))
-    return spark.read.schema("value string").parquet(f"{work}/printed")
+    return read_batches(spark, f"{work}/printed", "value string")
 
 
 def stream_to_wide_column_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +83,7 @@ def merge_stream_and_file_job(spark: SparkSession, folder: str) -> DataFrame:
     files = stream_table(spark, folder, "record_lines", spark_schema(spark, RECORD_LINES_SCHEMA))
     _wait(jobs.merge_with_files(topic_stream(spark, folder, PERSON_TOPIC), files,
                                 f"{work}/checkpoint", f"{work}/printed"))
-    return spark.read.schema("value string").parquet(f"{work}/printed")
+    return read_batches(spark, f"{work}/printed", "value string")
 
 
 def spark_schema(spark: SparkSession, ddl: str):

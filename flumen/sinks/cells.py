@@ -10,6 +10,7 @@ database through a client the caller supplies, in batches per partition.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -33,7 +34,8 @@ class CellStore:
 
     def _written(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(VERSION_SCHEMA).parquet(self.write_path)
+            return (self.spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self.write_path))
         except AnalysisException:
             return None
 
@@ -64,20 +66,23 @@ class CellStore:
         self._last_version = now
         return now
 
-    def put_cells(self, cells: DataFrame, order_col: str = "seq") -> None:
+    def put_cells(self, cells: DataFrame, order_col: str = "seq", batch_id: int | None = None) -> None:
         """Apply cell writes ``(order_col, row_key, family, qualifier, value)``.
 
         Per cell the write with the greatest ``order_col`` wins; all winners of
         one call share one version, newer than anything written before.
-        Replaying the same writes leaves the same live values.
+        Replaying the same writes leaves the same live values; with
+        ``batch_id`` a replayed stream batch also replaces its earlier attempt.
         """
         resolved = resolve_writes(cells, order_col)
         version = F.lit(self.next_version()).cast("timestamp")
-        as_put_versions(resolved, version).write.mode("append").parquet(self.write_path)
+        target = (f"{self.write_path}/batch_id={batch_id}" if batch_id is not None
+                  else f"{self.write_path}/put-{uuid.uuid4().hex}")
+        as_put_versions(resolved, version).write.mode("overwrite").parquet(target)
 
-    def put(self, writes: DataFrame, order_col: str = "seq") -> None:
+    def put(self, writes: DataFrame, order_col: str = "seq", batch_id: int | None = None) -> None:
         """Apply writes ``(order_col, row_key, cells[])``."""
-        self.put_cells(explode_writes(writes, order_col), order_col)
+        self.put_cells(explode_writes(writes, order_col), order_col, batch_id)
 
 
 def write_with_client(writes: DataFrame, make_client: Callable[[], object],

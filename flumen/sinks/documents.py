@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,21 @@ class DocumentCollection:
         self.spark = spark
         self.path = path
 
-    def insert(self, docs: DataFrame) -> None:
-        """Append every document, repeated ids included (no upsert)."""
-        docs.select("id", "name", "email").write.mode("append").parquet(self.path)
+    def insert(self, docs: DataFrame, batch_id: int | None = None) -> None:
+        """Add every document as a new one, repeated ids included (no upsert).
+
+        With ``batch_id`` (a stream's micro-batch id) the batch's documents
+        replace any earlier attempt of the same batch, so a replayed batch
+        is stored once.
+        """
+        target = (f"{self.path}/batch_id={batch_id}" if batch_id is not None
+                  else f"{self.path}/insert-{uuid.uuid4().hex}")
+        docs.select("id", "name", "email").write.mode("overwrite").parquet(target)
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(DOCUMENT_SCHEMA).parquet(self.path)
+            return (self.spark.read.schema(DOCUMENT_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self.path))
         except AnalysisException:
             return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
 

@@ -6,7 +6,10 @@ each micro-batch is an ordinary DataFrame, deduplicated by log position
 (a redelivered copy inside one batch gives one row) and written with batch
 writers.  Delivery is at least once: a batch replayed after a crash is
 harmless for the wide-column store (same live values) and is skipped by
-the position ledger of ``append_once``; plain appends may repeat it.
+the position ledger of ``append_once``.  File-backed outputs (documents,
+cells, quarantine, printed records) are written per micro-batch into
+``batch_id=<n>`` folders with overwrite, so a replayed batch replaces its
+own earlier attempt; only relational ``insertInto`` appends may repeat it.
 """
 
 from __future__ import annotations
@@ -39,10 +42,15 @@ def _person_fields(batch: DataFrame) -> DataFrame:
                         reason.alias("reason"))
 
 
-def _quarantine(rows: DataFrame, quarantine_dir: str | None) -> None:
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where a micro-batch writes: replays of a batch overwrite their own folder."""
+    return f"{folder}/batch_id={batch_id}"
+
+
+def _quarantine(rows: DataFrame, quarantine_dir: str | None, batch_id: int) -> None:
     if quarantine_dir:
         (rows.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
-         .write.mode("append").parquet(quarantine_dir))
+         .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
 
 
 def console(messages: DataFrame, checkpoint: str, record_dir: str | None = None,
@@ -56,7 +64,7 @@ def console(messages: DataFrame, checkpoint: str, record_dir: str | None = None,
         try:
             print_lines(values, "value")
             if record_dir:
-                values.write.mode("append").parquet(record_dir)
+                values.write.mode("overwrite").parquet(batch_folder(record_dir, batch_id))
         finally:
             values.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
@@ -71,12 +79,12 @@ def to_wide_column(messages: DataFrame, store: CellStore, checkpoint: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = _person_fields(distinct_messages(df, ["value"])).persist()
         try:
-            _quarantine(rows, quarantine_dir)
+            _quarantine(rows, quarantine_dir, batch_id)
             good = rows.where(F.col("reason").isNull())
             writes = good.select(F.struct("offset", "partition").alias("_order"),
                                  F.encode("id", "UTF-8").alias("row_key"),
                                  person_cells(F.col("name"), F.col("email")).alias("cells"))
-            store.put(writes, order_col="_order")
+            store.put(writes, order_col="_order", batch_id=batch_id)
         finally:
             rows.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
@@ -98,7 +106,7 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
         try:
             if quarantine_dir:
                 (checked.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
-                 .write.mode("append").parquet(quarantine_dir))
+                 .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
             good = checked.where(F.col("reason").isNull()).select(
                 F.col("_id").alias("id"), F.col("_name").alias("name"), F.col("_email").alias("email"))
             append_by_position(good, table)
@@ -117,8 +125,9 @@ def to_documents(messages: DataFrame, collection: DocumentCollection, checkpoint
         try:
             bad = F.col("reason").isNotNull() & (F.col("reason") != "empty_id")
             if quarantine_dir:
-                rows.where(bad).select(*POSITION, "value", "reason").write.mode("append").parquet(quarantine_dir)
-            collection.insert(rows.where(~bad | F.col("reason").isNull()))
+                (rows.where(bad).select(*POSITION, "value", "reason")
+                 .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
+            collection.insert(rows.where(~bad | F.col("reason").isNull()), batch_id)
         finally:
             rows.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
@@ -134,8 +143,8 @@ def fan_out(messages: DataFrame, store: CellStore, collection: DocumentCollectio
             writes = rows.select(F.struct("offset", "partition").alias("_order"),
                                  F.encode("id", "UTF-8").alias("row_key"),
                                  person_cells(F.col("name"), F.col("email")).alias("cells"))
-            store.put(writes, order_col="_order")
-            collection.insert(rows)
+            store.put(writes, order_col="_order", batch_id=batch_id)
+            collection.insert(rows, batch_id)
         finally:
             rows.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
@@ -158,7 +167,7 @@ def merge_with_files(messages: DataFrame, file_lines: DataFrame, checkpoint: str
         try:
             print_lines(values, "value")
             if record_dir:
-                values.write.mode("append").parquet(record_dir)
+                values.write.mode("overwrite").parquet(batch_folder(record_dir, batch_id))
         finally:
             values.unpersist()
     return start(merged.writeStream.foreachBatch(batch), checkpoint, trigger)

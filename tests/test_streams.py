@@ -75,7 +75,8 @@ def test_wide_column_stream_replay_leaves_same_store(spark):
     again = sorted((bytes(r["row_key"]), r["qualifier"], bytes(r["value"])) for r in store.live().collect())
     assert again == first
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{work}/q").collect())
-    assert reasons == ["null_value", "null_value", "too_few_fields", "too_few_fields"]
+    # the replayed batch 0 replaced its own quarantine output instead of adding to it
+    assert reasons == ["null_value", "too_few_fields"]
 
 
 def test_configured_chains(spark, sf001):
