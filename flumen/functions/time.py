@@ -55,4 +55,4 @@ def dated_bound(ts: Column) -> Column:
 
 def parse_dated_bound(text: Column) -> Column:
     """Inverse of ``dated_bound``: the instant named by UTC text ``yyyyMMdd'T'HHmmss``."""
-    return F.to_utc_timestamp(F.to_timestamp(text, "yyyyMMdd'T'HHmmss"), "UTC")
+    return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyyMMdd'T'HHmmssX")

@@ -234,3 +234,22 @@ def test_offset_scans_agree_across_bucket_sizes(spark, bucket):
     late = sorted((r["partition"], r["offset"], r["lateness_ms"])
                   for r in K.late_messages(msgs, 600_000, bucket_size=bucket).collect())
     assert late == [(0, 15, 70 * 60_000), (0, 23, 65 * 60_000)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from flumen.plans import jobs as J
+    from flumen.plans import windows as Wp
+    from tests.compare import spark_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = (sorted(spark_rows(Wp.tumbling_window(spark, sf0001))),
+               sorted(spark_rows(J.windowed_text_sink(spark, sf0001))),
+               sorted(spark_rows(Wp.assign_timestamps(spark, sf0001))))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = (sorted(spark_rows(Wp.tumbling_window(spark, sf0001))),
+                 sorted(spark_rows(J.windowed_text_sink(spark, sf0001))),
+                 sorted(spark_rows(Wp.assign_timestamps(spark, sf0001))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
