@@ -31,7 +31,7 @@ def words_of(spark, *values):
     return sorted(r["word"] for r in W.tokenize(lines(spark, *values)).collect())
 
 
-def test_reference_tokenizer_cases(spark):
+def test_tokenizer_trims_and_skips_blank_lines(spark):
     assert words_of(spark, " some  input  words ") == ["input", "some", "words"]
     assert words_of(spark, " ") == []
     assert words_of(spark, " some ", " input", " words") == ["input", "some", "words"]
@@ -43,7 +43,7 @@ def test_words_keep_apostrophes_and_split_elsewhere(spark):
     assert words_of(spark, None, "", "’quoted’") == ["quoted"]
 
 
-def test_reference_count_case(spark):
+def test_formatted_counts_of_short_lines(spark):
     df = lines(spark, "hi there", "hi", "hi sue bob", "hi sue", "", "bob hi")
     got = sorted(r["line"] for r in W.format_counts(W.count_words(df)).collect())
     assert got == sorted(["hi: 5", "there: 1", "sue: 2", "bob: 2"])

@@ -28,7 +28,7 @@ def test_job_matches_sql(spark, request, which, name, query, sql):
     assert_matches_sql(query(spark, folder), folder, sql, name)
 
 
-def test_word_count_reference_case(spark):
+def test_word_count_of_six_short_lines(spark):
     lines = spark.createDataFrame([("hi there",), ("hi",), ("hi sue bob",), ("hi sue",), ("",), ("bob hi",)],
                                   "value string")
     res = J.word_count(spark, lines, scratch_dir(spark, "t-wc"))
@@ -37,7 +37,7 @@ def test_word_count_reference_case(spark):
     assert res.counters == {"emptyLines": 1}
 
 
-def test_filtered_word_count_reference_case(spark):
+def test_filtered_word_count_with_expected_bag(spark):
     lines = spark.createDataFrame([("stomach secret Flourish message Flourish here Flourish",)], "value string")
     expected = spark.createDataFrame([("Flourish", 3), ("stomach", 1)], "word string, n bigint")
     res = J.filtered_word_count(lines, "Flourish|stomach", expected)
