@@ -69,3 +69,18 @@ def cells_to_rows(versions: DataFrame, family: str = "info") -> DataFrame:
         F.make_valid_utf8(F.col("row_key").cast("string")).alias("id"),
         F.make_valid_utf8(F.col("name_b").cast("string")).alias("name"),
         F.make_valid_utf8(F.col("email_b").cast("string")).alias("email"))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Per cell: stored Put and delete-marker versions, the time range they span,
+    and whether the cell is live; the input for sizing store compaction."""
+    kind = F.col("kind")
+    per_cell = versions.groupBy(*CELL).agg(
+        F.count_if(kind == PUT).alias("puts"),
+        F.count_if(kind == DELETE).alias("deletes"),
+        F.min("version").alias("first_version"),
+        F.max("version").alias("last_version"),
+        F.max(F.when(kind == PUT, F.col("version"))).alias("_p"),
+        F.max(F.when(kind == DELETE, F.col("version"))).alias("_d"))
+    live = F.col("_p").isNotNull() & (F.col("_d").isNull() | (F.col("_p") > F.col("_d")))
+    return per_cell.select(*CELL, "puts", "deletes", "first_version", "last_version", live.alias("live"))

@@ -103,3 +103,19 @@ FROM w GROUP BY rk
 UNION ALL
 SELECT rk, 'info', 'email', arg_max(encode(value || '@{EMAIL_DOMAIN}'), seq) FROM w GROUP BY rk
 """
+
+
+def cell_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell of the store: Put and delete versions kept, their time span, and liveness."""
+    return C.version_history(read_table(spark, folder, "cell_versions"))
+
+
+CELL_VERSION_HISTORY_SQL = """
+SELECT row_key, family, qualifier,
+       count(*) FILTER (WHERE kind = 'Put') AS puts,
+       count(*) FILTER (WHERE kind = 'DeleteColumn') AS deletes,
+       min(version) AS first_version, max(version) AS last_version,
+       coalesce(max(version) FILTER (WHERE kind = 'Put') > max(version) FILTER (WHERE kind = 'DeleteColumn'),
+                max(version) FILTER (WHERE kind = 'Put') IS NOT NULL) AS live
+FROM cell_versions GROUP BY ALL
+"""

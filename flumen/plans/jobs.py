@@ -289,3 +289,14 @@ b AS (SELECT time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:0
              unnest(regexp_extract_all(value, '[a-zA-Z'']+')) AS word FROM t)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, word, count(*) AS n FROM b GROUP BY ALL
 """
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Person-record messages that cannot be loaded, counted per topic, partition and
+    reason, with the offset range they span: where and why ingestion rejects data."""
+    msgs = distinct_messages(of_topic(messages_from_table(spark, folder), "user-records", "user-records-retry"),
+                             ["value"])
+    bad = quarantine_reasons(msgs).where(F.col("reason").isNotNull())
+    return bad.groupBy("topic", "partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"))

@@ -9,6 +9,7 @@ SQL_QUERIES = [
     ("keyed_upsert_job", C.keyed_upsert_job, C.KEYED_UPSERT_JOB_SQL),
     ("cell_store_merge", C.cell_store_merge, C.CELL_STORE_MERGE_SQL),
     ("wide_column_sink", C.wide_column_sink, C.WIDE_COLUMN_SINK_SQL),
+    ("cell_version_history", C.cell_version_history, C.CELL_VERSION_HISTORY_SQL),
 ]
 
 

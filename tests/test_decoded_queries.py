@@ -143,3 +143,12 @@ def test_topic_word_count_stream(spark, folder):
 
 def test_stream_batch_agreement_is_empty(spark, folder):
     assert S.stream_batch_agreement(spark, folder).count() == 0
+
+
+def test_quarantine_summary(spark, folder):
+    per = {}
+    for topic, part, offset, _, reason in B.quarantine(folder):
+        n, lo, hi = per.get((topic, part, reason), (0, offset, offset))
+        per[(topic, part, reason)] = (n + 1, min(lo, offset), max(hi, offset))
+    expected = [(*k, *v) for k, v in per.items()]
+    assert_bags_equal(J.quarantine_summary(spark, folder).collect(), expected)
