@@ -26,11 +26,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the table's files as a stream (new files are picked up as they land)."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read the table's files as a stream (new files are picked up as they land).
+
+    A table stored as a folder of part files is streamed from that folder; a
+    single-file table is picked out of ``folder`` by file name.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
