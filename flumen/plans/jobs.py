@@ -109,15 +109,22 @@ def filtered_word_count_job(spark: SparkSession, folder: str, pattern: str = DEF
 
 
 def windowed_word_count(spark: SparkSession, lines: DataFrame, out_dir: str, size: str = TEN_MINUTES,
-                        shards: int = 3, ts_col: str = "ts", count_blank_lines: bool = True) -> JobResult:
+                        shards: int = 3, ts_col: str = "ts", count_blank_lines: bool = True,
+                        rows_per_shard: int | None = 1_000_000) -> JobResult:
     """Count words per window of ``ts_col`` and write each window's ``'word: n'``
-    lines into its own dated folder, at most ``shards`` files each."""
+    lines into its own dated folder, at most ``shards`` files each (fewer for
+    windows under ``rows_per_shard`` lines per shard).  The counts are
+    persisted while written, since sizing the shards reads them twice."""
     obs = Observation("windowed_word_count") if count_blank_lines else None
     if obs is not None:
         lines = W.observe_blank_lines(lines, obs)
     counts = Wn.windowed_word_counts(lines, ts_col, size)
     formatted = counts.select(*Wn.BOUNDS, F.concat("word", F.lit(": "), F.col("n").cast("string")).alias("line"))
-    write_windowed_text(formatted, out_dir, col="line", shards=shards)
+    formatted = formatted.persist()
+    try:
+        write_windowed_text(formatted, out_dir, col="line", shards=shards, rows_per_shard=rows_per_shard)
+    finally:
+        formatted.unpersist()
     counters = {"emptyLines": int(obs.get["emptyLines"])} if obs is not None else {}
     _report("windowed_word_count", counters)
     return JobResult(parse_count_lines(read_windowed_text(spark, out_dir)), counters)
