@@ -28,6 +28,7 @@ from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines, print_tap
 from flumen.sinks.documents import DocumentCollection
+from flumen.sinks.relational import append_by_position
 from flumen.sinks.text import write_text
 from flumen.sources.kafka import messages_from_table, of_topic
 from flumen.sources.tables import read_table, stream_table
@@ -74,6 +75,8 @@ def _sink(spark: SparkSession, spec: dict, out: str) -> Callable[[DataFrame], No
         return lambda df: df.select("value").write.mode("append").text(out)
     if kind == "console":
         return lambda df: print_lines(df, "value")
+    if kind == "relational":
+        return lambda df: append_by_position(df, spec["table"])
     raise ValueError(f"unknown sink kind {kind!r}")
 
 

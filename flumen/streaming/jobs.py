@@ -21,6 +21,7 @@ from flumen.functions.records import field, has_three_fields, record_fields
 from flumen.functions.text import ASCII_WORD, words
 from flumen.functions.time import TEN_MINUTES, tumbling
 from flumen.operators.records import person_cells, typed_rows_and_problems
+from flumen.operators.words import observe_blank_lines
 from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines
 from flumen.sinks.documents import DocumentCollection
@@ -180,8 +181,11 @@ def windowed_counts(lines: DataFrame, out_dir: str, checkpoint: str, size: str =
     (greatest time seen minus ``delay``) passes its end; later lines are dropped.
 
     Redeliveries sharing ``dedup_col`` are removed within the watermark, so
-    the deduplication state is bounded too.
+    the deduplication state is bounded too.  Blank input lines are counted
+    as the ``emptyLines`` counter of observation ``"windowed_counts"``
+    (sum it with ``runner.observed_totals``).
     """
+    lines = observe_blank_lines(lines, "windowed_counts")
     src = lines.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
     if dedup_col:
         src = src.dropDuplicatesWithinWatermark([dedup_col])

@@ -28,3 +28,20 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
+    """Counters a stream gathered with ``DataFrame.observe(name, ...)``, summed over
+    the micro-batches in the query's recent progress."""
+    totals: dict[str, int] = {}
+    for progress in query.recentProgress:
+        observed = getattr(progress, "observedMetrics", None)
+        if observed is None:
+            observed = progress["observedMetrics"] if "observedMetrics" in progress else {}
+        metrics = (observed or {}).get(name)
+        if metrics is None:
+            continue
+        items = metrics.asDict().items() if hasattr(metrics, "asDict") else metrics.items()
+        for key, value in items:
+            totals[key] = totals.get(key, 0) + int(value or 0)
+    return totals

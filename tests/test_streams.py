@@ -9,7 +9,7 @@ from flumen.plans import chain
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sources.kafka import MESSAGE_SCHEMA
-from flumen.streaming import jobs
+from flumen.streaming import jobs, runner
 from tests.compare import assert_bags_equal
 
 UTC = dt.timezone.utc
@@ -48,12 +48,14 @@ def test_running_count_survives_restart(spark):
 def test_windowed_stream_emits_closed_windows_and_drops_late_lines(spark):
     work = scratch_dir(spark, "t-wstream")
     t = lambda m: dt.datetime(2026, 3, 2, 0, m, tzinfo=UTC)
-    batches = [[(1, t(1), t(1), "x y"), (2, t(2), t(2), "x")],
+    batches = [[(1, t(1), t(1), "x y"), (2, t(2), t(2), "x"), (6, t(2), t(2), " \t")],
                [(3, t(25), t(25), "z")],
                [(5, t(31), t(31), "w")],
                [(4, t(3), t(32), "late")]]
     _write_files(spark, f"{work}/in", batches, LINES)
-    jobs.windowed_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp").awaitTermination()
+    q = jobs.windowed_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp")
+    q.awaitTermination()
+    assert runner.observed_totals(q, "windowed_counts") == {"emptyLines": 1}
     got = sorted((r["window_start"].minute, r["word"], r["n"]) for r in spark.read.parquet(f"{work}/out").collect())
     # a row is late against the previous batch's watermark: the line at 00:03 arrives after 00:31
     # was seen and is dropped; [00:30, 00:40) is still open when the input ends
