@@ -29,7 +29,6 @@ from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines, print_tap
 from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.relational import append_by_position
-from flumen.sinks.text import write_text
 from flumen.sources.kafka import messages_from_table, of_topic
 from flumen.sources.tables import read_table, stream_table
 from flumen.streaming.runner import run_to_end

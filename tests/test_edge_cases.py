@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from flumen.functions.binary import utf8_text
 from flumen.functions.text import is_blank

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from flumen.operators.checks import BagMismatch
 from flumen.plans import jobs as J

@@ -10,7 +10,6 @@ from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sources.kafka import MESSAGE_SCHEMA
 from flumen.streaming import jobs, runner
-from tests.compare import assert_bags_equal
 
 UTC = dt.timezone.utc
 LINES = "line_id bigint, ts timestamp, arrived_at timestamp, value string"
