@@ -8,6 +8,7 @@ checkpoint folder, and returns the job's output read back from its sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.utils import AnalysisException
 
 from flumen.functions.binary import utf8_text
 from flumen.operators.cells import CELL
@@ -16,6 +17,7 @@ from flumen.plans.cells import store_over
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sinks.documents import DocumentCollection
+from flumen.sinks.text import parse_count_lines, read_windowed_text
 from flumen.sources.kafka import POSITION, messages_from_table, of_topic
 from flumen.sources.tables import stream_table
 from flumen.streaming import jobs
@@ -92,12 +94,15 @@ def spark_schema(spark: SparkSession, ddl: str):
 
 def stream_windowed_count_job(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
     """Word counts per ten-minute window of timed lines read as a stream; each
-    window is emitted once the watermark passes it."""
+    window is written to its dated folder once the watermark passes it.
+    Returns the written counts read back from the folders."""
     work = scratch_dir(spark, "windowed-stream")
     lines = stream_table(spark, folder, "timed_lines", spark_schema(spark, TIMED_LINES_SCHEMA))
-    _wait(jobs.windowed_counts(lines, f"{work}/out", f"{work}/checkpoint", delay=delay))
-    return spark.read.schema("window_start timestamp, window_end timestamp, word string, n bigint").parquet(
-        f"{work}/out")
+    _wait(jobs.windowed_count_folders(lines, f"{work}/out", f"{work}/checkpoint", delay=delay))
+    try:
+        return parse_count_lines(read_windowed_text(spark, f"{work}/out"))
+    except AnalysisException:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, word string, n bigint")
 
 
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def window_folder(start: F.Column, end: F.Column) -> F.Column:
 
 def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards: int = 3,
                         start_col: str = "window_start", end_col: str = "window_end",
-                        rows_per_shard: int | None = None) -> None:
+                        rows_per_shard: int | None = None, replace_windows: bool = False) -> None:
     """Write lines into one folder per window holding at most ``shards`` files.
 
     Input without window bounds is refused.  Rows go to shard
@@ -37,7 +37,9 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
     adaptive execution broadcasts back.  The exchange keeps
     ``spark.sql.shuffle.partitions`` writer tasks (an explicit count, which
     adaptive execution does not merge), so many windows are written in
-    parallel.
+    parallel.  ``replace_windows`` rewrites the folders of the windows
+    present and leaves all others (dynamic partition overwrite), so writing
+    the same windows again replaces them instead of adding files.
     """
     if start_col not in df.columns or end_col not in df.columns:
         raise ValueError("windowed text sink needs windowed input "
@@ -55,8 +57,12 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
         n = F.lit(shards)
     rows = rows.select(WINDOW_DIR, "value", F.pmod(F.xxhash64("value"), n).alias("_shard"))
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition(writers, WINDOW_DIR, "_shard").drop("_shard")
-     .write.mode("errorifexists").partitionBy(WINDOW_DIR).text(out_dir))
+    writer = rows.repartition(writers, WINDOW_DIR, "_shard").drop("_shard").write.partitionBy(WINDOW_DIR)
+    if replace_windows:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.text(out_dir)
 
 
 def read_windowed_text(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines
 from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.relational import append_by_position
+from flumen.sinks.text import write_windowed_text
 from flumen.sources.kafka import POSITION, distinct_messages
 from flumen.streaming.runner import start
 
@@ -196,6 +197,25 @@ def windowed_counts(lines: DataFrame, out_dir: str, checkpoint: str, size: str =
                  checkpoint, trigger)
 
 
+def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size: str = TEN_MINUTES,
+                           delay: str = "0 seconds", shards: int = 3, ts_col: str = "ts",
+                           dedup_col: str | None = "line_id", trigger: dict | None = None):
+    """Windowed word counts of a stream written as ``'word: n'`` lines into one
+    dated folder per window (at most ``shards`` files), each window written once
+    its watermark passes.  A replayed batch rewrites the same window folders."""
+    src = lines.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
+    if dedup_col:
+        src = src.dropDuplicatesWithinWatermark([dedup_col])
+    counts = (src.select(tumbling(ts_col, size).alias("w"), F.explode(words("value")).alias("word"))
+              .groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        formatted = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                              F.concat("word", F.lit(": "), F.col("n").cast("string")).alias("line"))
+        write_windowed_text(formatted, out_dir, col="line", shards=shards, replace_windows=True)
+    return start(counts.writeStream.outputMode("append").foreachBatch(batch), checkpoint, trigger)
+
+
 def running_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, text_col: str = "value",
                         pattern: str = ASCII_WORD, trigger: dict | None = None):
     """A running count of every word, kept in the checkpoint's state store.

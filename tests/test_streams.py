@@ -91,3 +91,19 @@ def test_configured_chains(spark, sf001):
     docs = chain.stage_chain_job(spark, sf001).collect()
     lines = spark.read.parquet(f"{sf001}/record_lines.parquet")
     assert len(docs) > lines.count()
+
+
+def test_windowed_stream_writes_each_window_folder_once(spark):
+    from flumen.sinks.text import parse_count_lines, read_windowed_text
+    work = scratch_dir(spark, "t-wfolders")
+    t = lambda m: dt.datetime(2026, 3, 2, 0, m, tzinfo=UTC)
+    batches = [[(1, t(1), t(1), "x y"), (2, t(2), t(2), "x")], [(3, t(25), t(25), "z")], [(5, t(41), t(41), "w")]]
+    _write_files(spark, f"{work}/in", batches, LINES)
+    jobs.windowed_count_folders(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp").awaitTermination()
+    rows = lambda: sorted((r["window_start"].minute, r["word"], r["n"])
+                          for r in parse_count_lines(read_windowed_text(spark, f"{work}/out")).collect())
+    first = rows()
+    assert first == [(0, "x", 2), (0, "y", 1), (20, "z", 1)]
+    # a rerun from scratch replays every batch into the same folders: nothing is added
+    jobs.windowed_count_folders(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp2").awaitTermination()
+    assert rows() == first
