@@ -193,12 +193,14 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
     return text_scan(spark, out)
 
 
-def windowed_text_sink(spark: SparkSession, folder: str, size: str = TEN_MINUTES, shards: int = 3) -> DataFrame:
+def windowed_text_sink(spark: SparkSession, folder: str, size: str = TEN_MINUTES, shards: int = 3,
+                       rows_per_shard: int | None = 1_000_000) -> DataFrame:
     """Write timed lines into one dated folder per window (at most three shard
-    files each); returns the rows read back with their window bounds."""
+    files each, fewer for small windows); returns the rows read back with their
+    window bounds.  Sizing the shards adds one pass that reads only the time column."""
     lines = Wn.assign_windows(read_table(spark, folder, "timed_lines"), "ts", size, keep=["value"])
     out = scratch_dir(spark, "windowed-text")
-    write_windowed_text(lines, out, col="value", shards=shards)
+    write_windowed_text(lines, out, col="value", shards=shards, rows_per_shard=rows_per_shard)
     return read_windowed_text(spark, out)
 
 

@@ -199,10 +199,12 @@ def windowed_counts(lines: DataFrame, out_dir: str, checkpoint: str, size: str =
 
 def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size: str = TEN_MINUTES,
                            delay: str = "0 seconds", shards: int = 3, ts_col: str = "ts",
-                           dedup_col: str | None = "line_id", trigger: dict | None = None):
+                           dedup_col: str | None = "line_id", trigger: dict | None = None,
+                           rows_per_shard: int | None = 1_000_000):
     """Windowed word counts of a stream written as ``'word: n'`` lines into one
-    dated folder per window (at most ``shards`` files), each window written once
-    its watermark passes.  A replayed batch rewrites the same window folders."""
+    dated folder per window (at most ``shards`` files, fewer for small windows),
+    each window written once its watermark passes.  A replayed batch rewrites
+    the same window folders."""
     src = lines.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
     if dedup_col:
         src = src.dropDuplicatesWithinWatermark([dedup_col])
@@ -212,7 +214,12 @@ def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size
     def batch(df: DataFrame, batch_id: int) -> None:
         formatted = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                               F.concat("word", F.lit(": "), F.col("n").cast("string")).alias("line"))
-        write_windowed_text(formatted, out_dir, col="line", shards=shards, replace_windows=True)
+        formatted = formatted.persist()
+        try:
+            write_windowed_text(formatted, out_dir, col="line", shards=shards, replace_windows=True,
+                                rows_per_shard=rows_per_shard)
+        finally:
+            formatted.unpersist()
     return start(counts.writeStream.outputMode("append").foreachBatch(batch), checkpoint, trigger)
 
 
