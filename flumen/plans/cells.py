@@ -27,7 +27,7 @@ p AS (SELECT row_key, family, qualifier, version, value FROM cell_versions WHERE
 live AS (SELECT p.* FROM p JOIN d USING (row_key, family, qualifier) WHERE d.d IS NULL OR p.version > d.d)
 """
 
-LATEST_CELL_STATE_SQL = f"""
+LIVE_CELLS_SQL = f"""
 WITH {_DUCK_LIVE}
 SELECT row_key, family, qualifier, value, version FROM live
 """
@@ -38,7 +38,7 @@ def cells_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     return C.cells_to_rows(read_table(spark, folder, "cell_versions"))
 
 
-CELLS_TO_ROWS_SQL = f"""
+LIVE_PERSON_ROWS_SQL = f"""
 WITH {_DUCK_LIVE}
 SELECT decode(row_key) AS id, decode(max(value) FILTER (WHERE qualifier = 'name')) AS name,
        decode(max(value) FILTER (WHERE qualifier = 'email')) AS email
@@ -66,7 +66,7 @@ def keyed_upsert_job(spark: SparkSession, folder: str, domain: str = EMAIL_DOMAI
     return store.live().select(*C.CELL, "value")
 
 
-KEYED_UPSERT_JOB_SQL = f"""
+LIVE_CELLS_AFTER_UPSERT_SQL = f"""
 WITH {_DUCK_LIVE},
 w AS (SELECT encode(key) AS rk, value, seq FROM keyed_values WHERE value IS NOT NULL),
 wc AS (SELECT rk AS row_key, 'info' AS family, 'name' AS qualifier, arg_max(encode(value), seq) AS value
@@ -86,8 +86,6 @@ def cell_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_upsert_job(spark, folder, EMAIL_DOMAIN)
 
 
-CELL_STORE_MERGE_SQL = KEYED_UPSERT_JOB_SQL
-
 
 def wide_column_sink(spark: SparkSession, folder: str, domain: str = EMAIL_DOMAIN) -> DataFrame:
     """Apply the writes of ``keyed_values`` to an empty table; the greatest ``seq`` wins per cell."""
@@ -96,7 +94,7 @@ def wide_column_sink(spark: SparkSession, folder: str, domain: str = EMAIL_DOMAI
     return store.live().select(*C.CELL, "value")
 
 
-WIDE_COLUMN_SINK_SQL = f"""
+UPSERTED_CELLS_SQL = f"""
 WITH w AS (SELECT encode(key) AS rk, value, seq FROM keyed_values WHERE value IS NOT NULL)
 SELECT rk AS row_key, 'info' AS family, 'name' AS qualifier, arg_max(encode(value), seq) AS value
 FROM w GROUP BY rk

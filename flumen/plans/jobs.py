@@ -229,7 +229,7 @@ def document_sink(spark: SparkSession, folder: str) -> DataFrame:
     return collection.read()
 
 
-DOCUMENT_SINK_SQL = """
+RECORD_DOCUMENTS_SQL = """
 WITH s AS (SELECT string_split(rtrim(value, ' '), ' ') AS f FROM record_lines)
 SELECT f[1] AS id, f[2] AS name, f[3] AS email FROM s WHERE len(f) >= 3
 """
@@ -274,24 +274,22 @@ def append_person_messages_once(messages: DataFrame, table: str, ledger_dir: str
 # DuckDB statements of what the jobs above return.
 _DUCK_COUNT_WORDS = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(value, '[a-zA-Z'']+')) "
                      "AS word FROM text_lines) GROUP BY word")
-WORD_COUNT_JOB_SQL = _DUCK_COUNT_WORDS
-MINIMAL_WORD_COUNT_JOB_SQL = _DUCK_COUNT_WORDS
-GUARDED_TABLE_APPEND_JOB_SQL = _DUCK_COUNT_WORDS
-FILTERED_WORD_COUNT_JOB_SQL = (f"SELECT word, n FROM ({_DUCK_COUNT_WORDS}) "
+WORD_COUNTS_SQL = _DUCK_COUNT_WORDS
+PATTERN_WORD_COUNTS_SQL = (f"SELECT word, n FROM ({_DUCK_COUNT_WORDS}) "
                                f"WHERE regexp_full_match(word, '{DEFAULT_PATTERN}')")
-TEXT_SINK_SQL = "SELECT value FROM text_lines"
+TEXT_LINE_VALUES_SQL = "SELECT value FROM text_lines"
 _DUCK_BUCKET = "time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')"
-WINDOWED_TEXT_SINK_SQL = f"""
+WINDOWED_LINE_VALUES_SQL = f"""
 SELECT {_DUCK_BUCKET} AS window_start, {_DUCK_BUCKET} + INTERVAL 10 MINUTE AS window_end, value
 FROM timed_lines WHERE ts IS NOT NULL
 """
-EVENT_TIME_WINDOW_COUNT_JOB_SQL = f"""
+DEDUPLICATED_WINDOW_WORD_COUNTS_SQL = f"""
 SELECT {_DUCK_BUCKET} AS window_start, {_DUCK_BUCKET} + INTERVAL 10 MINUTE AS window_end, word, count(*) AS n
 FROM (SELECT ts, unnest(regexp_extract_all(value, '[a-zA-Z'']+')) AS word
       FROM (SELECT DISTINCT ON (line_id) * FROM timed_lines) WHERE ts IS NOT NULL)
 GROUP BY ALL
 """
-WINDOWED_WORD_COUNT_JOB_SQL = """
+STAND_IN_TIME_WINDOW_WORD_COUNTS_SQL = """
 WITH t AS (SELECT make_timestamptz((1772409600000 + ('0x' || substr(md5(path || ':' || line_no), 1, 15))::BIGINT
                                     % 3600000) * 1000) AS ts, value FROM text_lines),
 b AS (SELECT time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,

@@ -141,6 +141,6 @@ def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON
                        "value")
 
 
-RUNNING_WORD_COUNT_STREAM_SQL = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(value, "
+TIMED_LINE_WORD_COUNTS_SQL = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(value, "
                                  "'[a-zA-Z'']+')) AS word FROM timed_lines) GROUP BY word")
-STREAM_BATCH_AGREEMENT_SQL = "SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS VARCHAR) AS value WHERE false"
+NO_DIFFERENCES_SQL = "SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS VARCHAR) AS value WHERE false"

@@ -52,7 +52,7 @@ GROUP BY ALL
 """
 
 
-WINDOWED_COUNT_SQL = _duck_window_counts("timed_lines")
+WINDOW_WORD_COUNTS_SQL = _duck_window_counts("timed_lines")
 _DUCK_DELIVERIES = "(SELECT DISTINCT ON (line_id) * FROM timed_lines)"
 
 

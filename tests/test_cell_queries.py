@@ -4,11 +4,11 @@ from flumen.plans import cells as C
 from tests.compare import assert_matches_sql
 
 SQL_QUERIES = [
-    ("latest_cell_state", C.latest_cell_state, C.LATEST_CELL_STATE_SQL),
-    ("cells_to_rows", C.cells_to_rows, C.CELLS_TO_ROWS_SQL),
-    ("keyed_upsert_job", C.keyed_upsert_job, C.KEYED_UPSERT_JOB_SQL),
-    ("cell_store_merge", C.cell_store_merge, C.CELL_STORE_MERGE_SQL),
-    ("wide_column_sink", C.wide_column_sink, C.WIDE_COLUMN_SINK_SQL),
+    ("latest_cell_state", C.latest_cell_state, C.LIVE_CELLS_SQL),
+    ("cells_to_rows", C.cells_to_rows, C.LIVE_PERSON_ROWS_SQL),
+    ("keyed_upsert_job", C.keyed_upsert_job, C.LIVE_CELLS_AFTER_UPSERT_SQL),
+    ("cell_store_merge", C.cell_store_merge, C.LIVE_CELLS_AFTER_UPSERT_SQL),
+    ("wide_column_sink", C.wide_column_sink, C.UPSERTED_CELLS_SQL),
     ("cell_version_history", C.cell_version_history, C.CELL_VERSION_HISTORY_SQL),
 ]
 

@@ -8,15 +8,15 @@ from flumen.session import scratch_dir
 from tests.compare import assert_matches_sql
 
 SQL_QUERIES = [
-    ("word_count_job", J.word_count_job, J.WORD_COUNT_JOB_SQL),
-    ("minimal_word_count_job", J.minimal_word_count_job, J.MINIMAL_WORD_COUNT_JOB_SQL),
-    ("filtered_word_count_job", J.filtered_word_count_job, J.FILTERED_WORD_COUNT_JOB_SQL),
-    ("guarded_table_append_job", J.guarded_table_append_job, J.GUARDED_TABLE_APPEND_JOB_SQL),
-    ("text_sink", J.text_sink, J.TEXT_SINK_SQL),
-    ("windowed_text_sink", J.windowed_text_sink, J.WINDOWED_TEXT_SINK_SQL),
-    ("event_time_window_count_job", J.event_time_window_count_job, J.EVENT_TIME_WINDOW_COUNT_JOB_SQL),
-    ("windowed_word_count_job", J.windowed_word_count_job, J.WINDOWED_WORD_COUNT_JOB_SQL),
-    ("document_sink", J.document_sink, J.DOCUMENT_SINK_SQL),
+    ("word_count_job", J.word_count_job, J.WORD_COUNTS_SQL),
+    ("minimal_word_count_job", J.minimal_word_count_job, J.WORD_COUNTS_SQL),
+    ("filtered_word_count_job", J.filtered_word_count_job, J.PATTERN_WORD_COUNTS_SQL),
+    ("guarded_table_append_job", J.guarded_table_append_job, J.WORD_COUNTS_SQL),
+    ("text_sink", J.text_sink, J.TEXT_LINE_VALUES_SQL),
+    ("windowed_text_sink", J.windowed_text_sink, J.WINDOWED_LINE_VALUES_SQL),
+    ("event_time_window_count_job", J.event_time_window_count_job, J.DEDUPLICATED_WINDOW_WORD_COUNTS_SQL),
+    ("windowed_word_count_job", J.windowed_word_count_job, J.STAND_IN_TIME_WINDOW_WORD_COUNTS_SQL),
+    ("document_sink", J.document_sink, J.RECORD_DOCUMENTS_SQL),
 ]
 
 

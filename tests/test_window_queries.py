@@ -5,7 +5,7 @@ from tests.compare import assert_matches_sql
 
 SQL_QUERIES = [
     ("tumbling_window", Wp.tumbling_window, Wp.TUMBLING_WINDOW_SQL),
-    ("windowed_count", Wp.windowed_count, Wp.WINDOWED_COUNT_SQL),
+    ("windowed_count", Wp.windowed_count, Wp.WINDOW_WORD_COUNTS_SQL),
     ("late_line_report", Wp.late_line_report, Wp.LATE_LINE_REPORT_SQL),
     ("window_top_words", Wp.window_top_words, Wp.WINDOW_TOP_WORDS_SQL),
     ("event_time_counts", Wp.event_time_counts, Wp.EVENT_TIME_COUNTS_SQL),
