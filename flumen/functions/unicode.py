@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 
@@ -14,6 +14,24 @@ def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Text made only of ASCII characters is already in every normalization form.
+ASCII_ONLY = r"\A[\x00-\x7F]*\z"
+
+
 def nfc(text: Column) -> Column:
     """``text`` in normalization form NFC (Arrow-batched; null stays null)."""
     return _nfc(text)
+
+
+def nfc_lines(df: DataFrame, col: str = "value") -> DataFrame:
+    """``df`` with ``col`` in NFC, sending only non-ASCII rows through Python.
+
+    ASCII rows pass unchanged inside the JVM; the rest are normalized by the
+    Arrow-batched UDF.  The two branches are a UNION ALL of two filters on
+    the same input.
+    """
+    ascii_only = F.coalesce(F.col(col).rlike(ASCII_ONLY), F.lit(True))
+    others = [c for c in df.columns if c != col]
+    plain = df.where(ascii_only)
+    mixed = df.where(~ascii_only).select(*others, nfc(F.col(col)).alias(col))
+    return plain.select(*others, col).unionByName(mixed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.functions.text import ASCII_LETTERS, UNICODE_WORD, is_blank, words
-from flumen.functions.unicode import nfc
+from flumen.functions.unicode import nfc_lines
 from flumen.operators import checks, sets, sketches, words as W
 from flumen.sources.tables import read_table
 
@@ -114,7 +114,7 @@ CASE_FOLDED_WORD_COUNT_SQL = (
 
 def unicode_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts for text of any script: NFC text, runs of Unicode letters and apostrophes."""
-    lines = text_lines(spark, folder).select(nfc(F.col("value")).alias("value"))
+    lines = nfc_lines(text_lines(spark, folder).select("value"))
     return W.count_words(lines, pattern=UNICODE_WORD)
 
 

@@ -60,12 +60,13 @@ def key_skew_report(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC,
                     k: int = 20) -> DataFrame:
     """The k keys carrying most of a topic's messages, with their share.
 
-    The total is a scalar subquery, evaluated once; the top-k is a per-task
-    top-k plus a merge, so no task holds all keys.
+    The total is a scalar subquery over the per-key counts, whose shuffle
+    Spark reuses for the main plan; the top-k is a per-task top-k plus a
+    merge, so no task holds all keys.
     """
     msgs = distinct_messages(of_topic(_messages(spark, folder), topic), ["key"]).select("key")
-    total = msgs.select(F.count(F.lit(1))).scalar()
     counts = msgs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
     top = counts.orderBy(F.col("n").desc(), F.col("key").asc_nulls_last()).limit(k)
     return top.select("key", "n", (F.col("n") / total).alias("share"))
 
