@@ -25,9 +25,15 @@ def text_scan(spark: SparkSession, path: str | list[str], with_path: bool = Fals
 
 
 def text_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files of ``folder`` as a stream; ``glob`` filters file names."""
+                max_files_per_trigger: int | None = None, recursive: bool = False,
+                line_sep: str | None = "\n") -> DataFrame:
+    """Lines of the text files of ``folder`` as a stream; ``glob`` filters file
+    names, ``recursive`` also reads files in sub-folders."""
     reader = spark.readStream.format("text")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

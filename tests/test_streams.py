@@ -107,3 +107,17 @@ def test_windowed_stream_writes_each_window_folder_once(spark):
     # a rerun from scratch replays every batch into the same folders: nothing is added
     jobs.windowed_count_folders(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp2").awaitTermination()
     assert rows() == first
+
+
+def test_text_files_as_batch_and_stream(spark):
+    from flumen.sources.text import text_scan, text_stream
+    work = scratch_dir(spark, "t-textfiles")
+    spark.createDataFrame([("b a\r",), ("",), ("a",)], "value string").coalesce(1).write.text(f"{work}/in/one")
+    time.sleep(1.1)
+    spark.createDataFrame([("c a",)], "value string").coalesce(1).write.text(f"{work}/in/two")
+    scanned = text_scan(spark, f"{work}/in/*/*.txt", with_path=True).collect()
+    assert sorted(r["value"] for r in scanned) == ["", "a", "b a\r", "c a"]
+    assert {r["path"].rsplit("/", 2)[-2] for r in scanned} == {"one", "two"}
+    lines = text_stream(spark, f"{work}/in", max_files_per_trigger=1, recursive=True)
+    jobs.running_word_counts(lines, f"{work}/out", f"{work}/cp").awaitTermination()
+    assert {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()} == {"a": 3, "b": 1, "c": 1}
