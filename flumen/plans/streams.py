@@ -54,8 +54,9 @@ def stream_to_wide_column_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream person records into the wide-column store; returns its live cells afterwards."""
     store = store_over(spark, folder)
     work = scratch_dir(spark, "cells-stream")
-    _wait(jobs.to_wide_column(topic_stream(spark, folder, PERSON_TOPIC), store,
-                              f"{work}/checkpoint", f"{work}/quarantine"))
+    for q in jobs.to_wide_column(topic_stream(spark, folder, PERSON_TOPIC), store,
+                                 f"{work}/checkpoint", f"{work}/quarantine"):
+        _wait(q)
     return store.live().select(*CELL, "value")
 
 

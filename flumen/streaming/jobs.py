@@ -75,21 +75,34 @@ def console(messages: DataFrame, checkpoint: str, record_dir: str | None = None,
 def to_wide_column(messages: DataFrame, store: CellStore, checkpoint: str,
                    quarantine_dir: str | None = None, trigger: dict | None = None):
     """Person records into the wide-column store: row key the id as written,
-    cells ``info:name`` and ``info:email``; per row key and batch the message
-    with the greatest (offset, partition) wins.  Malformed messages are
-    quarantined with their position and reason."""
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(distinct_messages(df, ["value"])).persist()
-        try:
-            _quarantine(rows, quarantine_dir, batch_id)
-            good = rows.where(F.col("reason").isNull())
-            writes = good.select(F.struct("offset", "partition").alias("_order"),
-                                 F.encode("id", "UTF-8").alias("row_key"),
-                                 person_cells(F.col("name"), F.col("email")).alias("cells"))
-            store.put(writes, order_col="_order", batch_id=batch_id)
-        finally:
-            rows.unpersist()
-    return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
+    cells ``info:name`` and ``info:email``; per row key the message with the
+    greatest (offset, partition) wins, across all micro-batches.
+
+    The winner per row key lives in the streaming state (one row per key,
+    partially aggregated before the state store, so a hot key costs one row
+    per task).  In update mode a batch emits only keys whose winner changed,
+    and those cells are written with a newer version.  Malformed messages
+    are quarantined by a second query with its own checkpoint.  Returns the
+    started queries.
+    """
+    rows = _person_fields(messages)
+    winners = (rows.where(F.col("reason").isNull())
+               .groupBy("id").agg(F.max(F.struct("offset", "partition", "name", "email")).alias("w")))
+
+    def write_cells(df: DataFrame, batch_id: int) -> None:
+        writes = df.select(F.struct("w.offset", "w.partition").alias("_order"),
+                           F.encode("id", "UTF-8").alias("row_key"),
+                           person_cells(F.col("w.name"), F.col("w.email")).alias("cells"))
+        store.put(writes, order_col="_order", batch_id=batch_id)
+
+    queries = [start(winners.writeStream.outputMode("update").foreachBatch(write_cells),
+                     f"{checkpoint}/cells", trigger)]
+    if quarantine_dir:
+        def write_quarantine(df: DataFrame, batch_id: int) -> None:
+            _quarantine(distinct_messages(df, ["value", "reason"]), quarantine_dir, batch_id)
+        bad = rows.where(F.col("reason").isNotNull())
+        queries.append(start(bad.writeStream.foreachBatch(write_quarantine), f"{checkpoint}/quarantine", trigger))
+    return queries
 
 
 def to_relational(messages: DataFrame, table: str, checkpoint: str,

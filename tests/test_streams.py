@@ -69,10 +69,10 @@ def test_wide_column_stream_replay_leaves_same_store(spark):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{work}/in")
     store = CellStore(spark, f"{work}/store")
     src = lambda: spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/in")
-    jobs.to_wide_column(src(), store, f"{work}/cp1", f"{work}/q").awaitTermination()
+    [q.awaitTermination() for q in jobs.to_wide_column(src(), store, f"{work}/cp1", f"{work}/q")]
     first = sorted((bytes(r["row_key"]), r["qualifier"], bytes(r["value"])) for r in store.live().collect())
     assert first == [(b"1", "email", b"x"), (b"1", "name", b"a")]
-    jobs.to_wide_column(src(), store, f"{work}/cp2", f"{work}/q").awaitTermination()
+    [q.awaitTermination() for q in jobs.to_wide_column(src(), store, f"{work}/cp2", f"{work}/q")]
     again = sorted((bytes(r["row_key"]), r["qualifier"], bytes(r["value"])) for r in store.live().collect())
     assert again == first
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{work}/q").collect())
@@ -121,3 +121,24 @@ def test_text_files_as_batch_and_stream(spark):
     lines = text_stream(spark, f"{work}/in", max_files_per_trigger=1, recursive=True)
     jobs.running_word_counts(lines, f"{work}/out", f"{work}/cp").awaitTermination()
     assert {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_wide_column_stream_winner_holds_across_batches(spark):
+    work = scratch_dir(spark, "t-cells-batches")
+    t = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    first = [(b"7", b"7 late-offset x", "user-records", 0, 900, t, 0)]
+    second = [(b"7", b"7 early-offset y", "user-records", 3, 100, t, 0),
+              (b"8", b"8 only z", "user-records", 3, 101, t, 0)]
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{work}/in/part={i}")
+        time.sleep(1.1)
+    store = CellStore(spark, f"{work}/store")
+    src = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1")
+           .option("recursiveFileLookup", "true").parquet(f"{work}/in"))
+    queries = jobs.to_wide_column(src, store, f"{work}/cp")
+    [q.awaitTermination() for q in queries]
+    assert sum(1 for p in queries[0].recentProgress if p["numInputRows"] > 0) == 2
+    live = sorted((bytes(r["row_key"]), r["qualifier"], bytes(r["value"])) for r in store.live().collect())
+    # the message at offset 900 outranks the one at offset 100 that arrived later
+    assert live == [(b"7", "email", b"x"), (b"7", "name", b"late-offset"),
+                    (b"8", "email", b"z"), (b"8", "name", b"only")]
