@@ -14,6 +14,7 @@ from flumen.functions.binary import utf8_text
 from flumen.operators.cells import CELL
 from flumen.operators.checks import bag_differences
 from flumen.plans.cells import store_over
+from flumen.plans.windows import event_time_counts
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sinks.documents import DocumentCollection
@@ -145,3 +146,21 @@ def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON
 TIMED_LINE_WORD_COUNTS_SQL = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(value, "
                                  "'[a-zA-Z'']+')) AS word FROM timed_lines) GROUP BY word")
 NO_DIFFERENCES_SQL = "SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS VARCHAR) AS value WHERE false"
+
+
+def stream_late_drop_report(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+    """Per window: word occurrences counted in batch versus emitted by the
+    watermarked stream, the difference the stream dropped as late, and whether
+    the stream emitted the window at all (windows still open when the input
+    ends are not)."""
+    streamed = stream_windowed_count_job(spark, folder, delay)
+    batch = event_time_counts(spark, folder)
+    keys = ["window_start", "window_end"]
+    b = batch.groupBy(*keys).agg(F.sum("n").alias("batch_words"))
+    s = streamed.groupBy(*keys).agg(F.sum("n").alias("stream_words"))
+    joined = b.join(s, keys, "full")
+    return joined.select(*keys, F.coalesce("batch_words", F.lit(0)).cast("bigint").alias("batch_words"),
+                         F.coalesce("stream_words", F.lit(0)).cast("bigint").alias("stream_words"),
+                         (F.coalesce("batch_words", F.lit(0)) - F.coalesce("stream_words", F.lit(0)))
+                         .cast("bigint").alias("dropped_words"),
+                         F.col("stream_words").isNotNull().alias("emitted"))

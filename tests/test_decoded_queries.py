@@ -152,3 +152,18 @@ def test_quarantine_summary(spark, folder):
         per[(topic, part, reason)] = (n + 1, min(lo, offset), max(hi, offset))
     expected = [(*k, *v) for k, v in per.items()]
     assert_bags_equal(J.quarantine_summary(spark, folder).collect(), expected)
+
+
+def test_stream_late_drop_report(spark, folder):
+    from flumen.plans import windows as Wp
+    rows = S.stream_late_drop_report(spark, folder).collect()
+    batch = {}
+    for r in Wp.event_time_counts(spark, folder).collect():
+        batch[r["window_start"]] = batch.get(r["window_start"], 0) + r["n"]
+    assert {r["window_start"]: r["batch_words"] for r in rows} == batch
+    for r in rows:
+        assert r["dropped_words"] == r["batch_words"] - r["stream_words"] >= 0
+        assert r["emitted"] == (r["stream_words"] > 0)
+    # the latest window is still open when the input ends
+    last = max(rows, key=lambda r: r["window_start"])
+    assert not last["emitted"]
