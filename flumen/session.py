@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every flumen job relies on: UTC event times, adaptive execution
-# (partition coalescing and skew splitting at run time) and Arrow transfer
-# for the few pandas steps.
+# (partition coalescing and skew splitting at run time), Arrow transfer for
+# the few pandas steps, and RocksDB for streaming state (per-key winners,
+# running counts and dedup state live off the JVM heap and spill to disk).
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
