@@ -43,14 +43,32 @@ def tumbling(ts: Column | str, size: str = TEN_MINUTES) -> Column:
     return F.window(c, size)
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_MICROS = 86_400_000_000
+
+
 def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock time of ``ts`` as TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of ``ts`` as TIMESTAMP_NTZ, whatever the session zone.
+
+    Built by interval arithmetic from the epoch (no zone conversion at all),
+    so daylight-saving gaps and repeated hours of the session zone cannot
+    shift it.
+    """
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / F.lit(_DAY_MICROS))
+    seconds = (micros - days * F.lit(_DAY_MICROS)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0),
+                                                   seconds.cast("decimal(18,6)"))
 
 
 def dated_bound(ts: Column) -> Column:
-    """A window bound as UTC text ``yyyyMMdd'T'HHmmss``."""
-    return F.date_format(utc_wall_clock(ts), "yyyyMMdd'T'HHmmss")
+    """A window bound as UTC text ``yyyyMMdd'T'HHmmss``.
+
+    Formatted from the zone-free UTC wall clock's text form; ``date_format``
+    is avoided because it reads its input through the session zone.
+    """
+    text = F.translate(utc_wall_clock(ts).cast("string"), "-:", "")
+    return F.regexp_replace(text, " ", "T")
 
 
 def parse_dated_bound(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flumen.functions.binary import utf8_text
 from flumen.functions.text import is_blank
@@ -245,10 +246,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         utc = (sorted(spark_rows(Wp.tumbling_window(spark, sf0001))),
                sorted(spark_rows(J.windowed_text_sink(spark, sf0001))),
                sorted(spark_rows(Wp.assign_timestamps(spark, sf0001))))
-        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
         other = (sorted(spark_rows(Wp.tumbling_window(spark, sf0001))),
                  sorted(spark_rows(J.windowed_text_sink(spark, sf0001))),
                  sorted(spark_rows(Wp.assign_timestamps(spark, sf0001))))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_dated_bounds_across_daylight_saving_changes(spark):
+    import datetime as dt
+    from flumen.functions.time import dated_bound, parse_dated_bound
+    # instants in and around the 2026 spring-forward and fall-back hours of several zones
+    secs = [0, 1772934600, 1772935200, 1772938800, 1772964000, 1793491200, 1793494800, 1793498400, 4102444800]
+    expected = [dt.datetime.fromtimestamp(s, dt.timezone.utc).strftime("%Y%m%dT%H%M%S") for s in secs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ["America/Los_Angeles", "Europe/London", "Australia/Lord_Howe", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([(s,) for s in secs], "s long").select(
+                "s", dated_bound(F.timestamp_seconds("s")).alias("d"))
+            rows = df.withColumn("back", F.unix_seconds(parse_dated_bound(F.col("d")))).collect()
+            assert [r["d"] for r in rows] == expected, tz
+            assert all(r["back"] == r["s"] for r in rows), tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
