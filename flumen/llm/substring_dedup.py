@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
-from flumen.llm.tables import given_id, keyed, staged
-from flumen.llm.wordscan import Words, _powers, chunks, mix, ngram_hashes
+from flumen.llm.tables import key_of, keyed, staged, text_of
+from flumen.llm.wordscan import Words, chunks, mix, ngram_hashes, powers
 
 GROUP_WORDS = 8
 _PLACE = np.uint64((1 << 28) - 1)
@@ -51,7 +51,7 @@ def _window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     """A hash of the ``window`` words from each position on."""
     if len(words) < window:
         return words[:0]
-    up, down = _powers(1 << max(21, (len(words) + 1).bit_length()))
+    up, down = powers(len(words) + 1)
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:len(words)], out=total[1:])
     return mix((total[window:] - total[:-window]) * down[:len(total) - window])
@@ -59,7 +59,7 @@ def _window_hashes(words: np.ndarray, window: int) -> np.ndarray:
 
 def _digests(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of the word sequence of each text."""
-    up, down = _powers(1 << max(21, (len(words) + 1).bit_length()))
+    up, down = powers(len(words) + 1)
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:len(words)], out=total[1:])
     return mix((total[bounds[1:]] - total[bounds[:-1]]) * down[bounds[:-1]])
@@ -186,8 +186,7 @@ def _count(window: int, flush: int = 20_000_000):
 
 
 def _keep(layout: bool):
-    """Texts without the words of their spans."""
-    schema = pa.schema([("key", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+    """Texts without the words of their spans; the column ``row`` goes along unchanged."""
 
     def kept(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
         words = text.split()
@@ -208,9 +207,10 @@ def _keep(layout: bool):
             for part in chunks(batch):
                 rows = [kept(text.encode(), spans) for text, spans
                         in zip(part["text"].to_pylist(), part["spans"].to_pylist())]
-                yield pa.record_batch([part["key"], pa.array([x[0] for x in rows], pa.binary()).cast(pa.string()),
+                yield pa.record_batch([part["row"], pa.array([x[0] for x in rows], pa.binary()).cast(pa.string()),
                                        pa.array([x[1] for x in rows], pa.int64()),
-                                       pa.array([x[2] for x in rows], pa.int64())], schema=schema)
+                                       pa.array([x[2] for x in rows], pa.int64())],
+                                      names=["row", "text", "n_words", "n_removed"])
 
     return run
 
@@ -241,6 +241,18 @@ def repeated_spans(texts: DataFrame, window: int = 35, hot: int = 4096) -> DataF
     return copies.unionByName(met).unionByName(single)
 
 
+def _without_repeats(docs: DataFrame, carried: list[str], id_col: str, text_col: str, window: int, hot: int,
+                     layout: bool) -> DataFrame:
+    """``row`` (the carried columns), ``text``, ``n_words`` and ``n_removed`` of every row."""
+    spans = (repeated_spans(keyed(docs, id_col, text_col), window, hot).groupBy("key")
+             .agg(F.collect_set(F.struct("first", "past")).alias("spans")))
+    row = F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row")
+    rows = docs.select(key_of(id_col, text_col).alias("key"), text_of(text_col).alias("text"), row)
+    schema = T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("text", T.StringType()),
+                           T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return rows.join(spans, "key", "left").mapInArrow(_keep(layout), schema)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
                    hot: int = 4096, layout: bool = True) -> DataFrame:
     """Remove every word under a ``window`` of words that also starts anywhere else, in any document.
@@ -256,9 +268,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by its text and keeps the null id.  Other columns are not read.  An id
     must not stand for two different texts.
     """
-    texts = keyed(docs, id_col, text_col)
-    spans = (repeated_spans(texts, window, hot).groupBy("key")
-             .agg(F.collect_set(F.struct("first", "past")).alias("spans")))
-    kept = texts.join(spans, "key", "left").mapInArrow(
-        _keep(layout), "key long, text string, n_words long, n_removed long")
-    return kept.select(given_id("key").alias(id_col), "text", "n_words", "n_removed")
+    kept = _without_repeats(docs, [id_col], id_col, text_col, window, hot, layout)
+    return kept.select(f"row.{id_col}", "text", "n_words", "n_removed")
+
+
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
+                 hot: int = 4096) -> DataFrame:
+    """The rows and columns of ``docs``, with ``text_col`` as ``remove_repeats`` leaves it."""
+    others = [c for c in docs.columns if c != text_col]
+    kept = _without_repeats(docs, others, id_col, text_col, window, hot, True)
+    return kept.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c)
+                         for c in docs.columns])

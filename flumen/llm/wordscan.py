@@ -12,7 +12,6 @@ tasks, batches and runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +39,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)])
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _STEP), np.full(size, _STEP_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+_held: list[np.ndarray] = []
+
+
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the hash's step and of its inverse; kept for the next call."""
+    if not _held or len(_held[0]) < size:
+        size = max(CHUNK_BYTES, size) * 9 // 8
+        _held[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size, step)], dtype=np.uint64)
+                    for step in (_STEP, _STEP_INVERSE)]
+    return _held[0], _held[1]
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +104,8 @@ class Words:
         size = len(self.data)
         if not size:
             return np.empty(0, np.uint64)
-        up, down = _powers(1 << max(21, size.bit_length()))
-        values = (_BYTE_VALUES[_LOWER] if self._lower else _BYTE_VALUES)[self.data]
+        up, down = powers(size)
+        values = (BYTE_VALUES[_LOWER] if self._lower else BYTE_VALUES)[self.data]
         values *= up[:size]
         total = np.zeros(size + 1, np.uint64)
         np.cumsum(values, out=total[1:])
