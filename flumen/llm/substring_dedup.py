@@ -160,7 +160,7 @@ def _repeated(table: pa.Table, window: int) -> pa.RecordBatch:
                             ((start + place)[last] + window).astype(np.int32)], schema=_SPANS)
 
 
-def _count(window: int, flush: int = 20_000_000):
+def _count(window: int, flush: int = 3_000_000):
     """Repeated windows per bucket, from rows sorted by bucket.  Buckets are taken together up to some megabytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
