@@ -29,7 +29,7 @@ from flumen.llm.tables import given_id, keyed
 from flumen.llm.wordscan import BYTE_VALUES, chunks, mix, powers, utf8
 
 _BYTE_WEIGHT = -25.0
-_CHUNK_BYTES = 3_500_000  # the more text, the more occurrences share a lattice
+_CHUNK_BYTES = 3_000_000  # the more text, the more occurrences share a lattice
 _BITMAP = np.uint64((1 << 22) - 1)
 
 
@@ -100,15 +100,16 @@ def _lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     """
     sizes = ends - starts
     first = np.cumsum(np.r_[0, sizes + 1])
-    depth = np.arange(first[-1]) - np.repeat(first[:-1], sizes + 1)
+    depth = (np.arange(first[-1]) - np.repeat(first[:-1], sizes + 1)).astype(np.int32)
     last = np.zeros(first[-1], bool)
     last[first[1:] - 1] = True
-    node = np.flatnonzero(~last)
+    node = np.flatnonzero(~last).astype(np.int32)
     place = depth[node]
-    byte, left = np.repeat(starts, sizes) + place, np.repeat(sizes, sizes) - place
+    byte = (np.repeat(starts, sizes) + place).astype(np.int32)
+    left = (np.repeat(sizes, sizes) - place).astype(np.int32)
     total, down = _running(data)
     bare = pieces.bare[data[byte]]
-    begin, length = [node[bare]], [np.ones(bare.sum(), np.int64)]
+    begin, length = [node[bare]], [np.ones(bare.sum(), np.int32)]
     piece, weight = [pieces.byte_ids[data[byte[bare]]]], [np.full(bare.sum(), _BYTE_WEIGHT)]
     for size in range(1, pieces.longest + 1):
         fits = left >= size
@@ -121,13 +122,14 @@ def _lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndar
         known = pieces.hashes[which] == hashes[maybe]
         maybe, which = maybe[known], which[known]
         begin.append(node[maybe])
-        length.append(np.full(len(maybe), size))
+        length.append(np.full(len(maybe), size, np.int32))
         piece.append(pieces.ids[which])
         weight.append(pieces.weights[which] * sharpness)
     begin, length, piece, weight = map(np.concatenate, (begin, length, piece, weight))
     end = begin + length
     by_end = np.argsort(end, kind="stable")
     begin, end, piece, weight = begin[by_end], end[by_end], piece[by_end], weight[by_end]
+    del by_end, node, byte, left, length, total
 
     depth = depth[end]
     by_depth = np.argsort(depth.astype(np.uint16) if depth.max() < 1 << 16 else depth, kind="stable")
@@ -191,8 +193,9 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
     A segmentation is drawn with probability proportional to the product of
     its pieces' weights to the power ``sharpness``; a greater value favours
-    few long pieces.  Returns ``id_col``, ``text`` (as encoded) and ``ids``.
-    ``decode_pieces`` restores the text exactly, whatever was drawn.
+    few long pieces.  Returns ``id_col``, ``ids`` and ``restored``: whether
+    decoding them gave the same text, as it always should.  ``decode_pieces``
+    is the inverse.
 
     A null text counts as empty; an empty text is one space piece.  Repeated
     rows get the same pieces.  A row without an id is drawn by its text and
@@ -203,10 +206,14 @@ def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             for part in chunks(batch, size=_CHUNK_BYTES):
                 ids = sample_pieces(pieces, part["text"], part["key"].to_numpy(), sharpness, seed)
-                yield pa.record_batch([part["key"], part["text"], ids], names=["key", "text", "ids"])
-
-    found = keyed(docs, id_col, text_col).mapInArrow(run, "key long, text string, ids array<int>")
-    return found.select(given_id("key").alias(id_col), "text", "ids")
+                data, offsets = utf8(part["text"])
+                ends = ids.offsets.to_numpy()
+                same = [pieces.decode(ids.values[a:b].to_numpy()) == data[c:d].tobytes()
+                        for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])]
+                yield pa.record_batch([part["key"], ids, pa.array(same)], names=["key", "ids", "restored"])
+
+    found = keyed(docs, id_col, text_col).mapInArrow(run, "key long, ids array<int>, restored boolean")
+    return found.select(given_id("key").alias(id_col), "ids", "restored")
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:

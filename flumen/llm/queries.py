@@ -11,7 +11,7 @@ from flumen.llm.license_scan import scan_licenses
 from flumen.llm.line_dedup import drop_site_boilerplate
 from flumen.llm.ngram_join import near_duplicate_groups
 from flumen.llm.packing import pack_documents
-from flumen.llm.piece_sampling import decode_pieces, encode_texts
+from flumen.llm.piece_sampling import encode_texts
 from flumen.llm.quality_model import judge_quality
 from flumen.llm.quality_rules import judge_documents
 from flumen.llm.sharding import shard_documents
@@ -54,10 +54,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding restores its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_texts(_table(spark, folder, "documents"), model)
-    return decode_pieces(encoded, model).select("doc_id", "ids", F.size("ids").alias("n_pieces"),
-                                                (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = encode_texts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.withColumn("n_pieces", F.size("ids"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,7 +227,8 @@ def repeated_spans(texts: DataFrame, window: int = 35, hot: int = 4096) -> DataF
     copies = whole.join(copies, ["gram", "check", "past"]).select("key", F.lit(0).alias("first"), "past")
 
     parts = runs.where("windows > 0").drop("check")
-    shared = parts.groupBy("gram").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
+    # Staged, so that adaptive execution can split a minimiser that very many runs share.
+    shared = staged(parts.groupBy("gram").agg(F.count(F.lit(1)).alias("count")).where("count > 1"), "shared")
     suspects = (parts.join(shared, "gram").groupBy("key")
                 .agg(F.collect_list(F.struct("gram", "start", "windows", "count")).alias("runs")))
     packed = staged(texts.join(suspects, "key")
@@ -235,7 +236,7 @@ def repeated_spans(texts: DataFrame, window: int = 35, hot: int = 4096) -> DataF
     met = (packed.where("packed is not null").repartition("gram").sortWithinPartitions("gram")
            .mapInArrow(_count(window), "key long, first int, past int"))
     single = packed.where("packed is null").drop("packed")
-    often = single.groupBy("gram").agg(F.count(F.lit(1)).alias("count")).where("count > 1")
+    often = staged(single.groupBy("gram").agg(F.count(F.lit(1)).alias("count")).where("count > 1"), "often")
     single = single.join(often, "gram").select("key", F.col("start").alias("first"),
                                                (F.col("start") + window).alias("past"))
     return copies.unionByName(met).unionByName(single)
