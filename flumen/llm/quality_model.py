@@ -155,13 +155,34 @@ def _score(models, text_col: str, lang_col: str):
     return run
 
 
+def _train(texts: DataFrame, groups: list[str], words: int) -> dict[str, _Language]:
+    """A model per language from trusted ``texts`` (text, lang)."""
+    spark = texts.sparkSession
+    counts = staged(texts.mapInArrow(_count_words(groups), "lang string, word long, n long")
+                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    known = counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").toPandas()
+    types = {row["lang"]: row["count"] for row in counts.groupBy("lang").count().collect()}
+    models = {lang: _Language(own["word"].to_numpy().view(np.uint64), types[lang]) for lang, own in known.groupby("lang")}
+    if models:
+        entries = spark.sparkContext.broadcast(models)
+        pairs = staged(texts.mapInArrow(_count_pairs(entries), "lang string, before int, word int, n long")
+                       .groupBy("lang", "before", "word").agg(F.sum("n").alias("n")), "pairs")
+        table = spark.sql(_KNESER_NEY.format(pairs="{pairs}", entries=words + 1), pairs=pairs).toPandas()
+        for lang, own in table.groupby("lang"):
+            models[lang].fill(own["before"].to_numpy(), own["word"].to_numpy(), own["p"].to_numpy(float),
+                              len(models[lang].hashes) + 1)
+    return models
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", words: int = 1000, languages: int = 8, quantile: float = 0.99) -> DataFrame:
     """Score every document by its perplexity and reject the least likely ones.
 
     ``trusted`` holds the ids (``id_col``) of good documents; all of their
     texts train the model.  A document is kept if its perplexity is at most
-    the ``quantile`` of the trusted documents of its language.  The
+    the ``quantile`` of trusted documents of its language, as measured by a
+    model that has not seen them.  The
     ``languages`` with most trusted documents have models of their own, all
     others share one.
 
@@ -177,39 +198,30 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
     good = docs.join(ids, id_col, "left_semi")
-    texts = good.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    text, half = F.col(text_col), F.pmod(F.xxhash64(text_col), F.lit(2))
     most = good.groupBy(lang_col).count().where(F.col(lang_col).isNotNull()).orderBy(F.desc("count"), lang_col)
     groups = [row[0] for row in most.limit(languages).collect()]
 
-    counts = staged(texts.mapInArrow(_count_words(groups), "lang string, word long, n long")
-                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    known = counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").toPandas()
-    types = {row["lang"]: row["count"] for row in counts.groupBy("lang").count().collect()}
-    models = {lang: _Language(own["word"].to_numpy().view(np.uint64), types[lang]) for lang, own in known.groupby("lang")}
-
-    if models:
-        entries = spark.sparkContext.broadcast(models)
-        pairs = staged(texts.mapInArrow(_count_pairs(entries), "lang string, before int, word int, n long")
-                       .groupBy("lang", "before", "word").agg(F.sum("n").alias("n")), "pairs")
-        table = spark.sql(_KNESER_NEY.format(pairs="{pairs}", entries=words + 1), pairs=pairs).toPandas()
-        for lang, own in table.groupby("lang"):
-            models[lang].fill(own["before"].to_numpy(), own["word"].to_numpy(), own["p"].to_numpy(float),
-                              len(models[lang].hashes) + 1)
     schema = T.StructType([T.StructField("row", T.StructType(docs.schema.fields)), T.StructField("model", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("perplexity", T.DoubleType()),
                            T.StructField("kept", T.BooleanType())])
 
-    def scored(some: DataFrame) -> DataFrame:
-        rows = some.select(F.struct(*[F.col(f"`{c}`") for c in some.columns]).alias("row"))
+    def scored(some: DataFrame, models: dict[str, _Language]) -> DataFrame:
+        rows = some.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
         return rows.mapInArrow(_score(spark.sparkContext.broadcast(models), text_col, lang_col), schema)
 
-    limits = scored(good.select(*docs.columns)).groupBy("model").agg(
+    def trained(some: DataFrame) -> dict[str, _Language]:
+        return _train(some.select(text.alias("text"), F.col(lang_col).alias("lang")), groups, words)
+
+    # A model knows the texts it was trained on, so each half is scored by the other half's model.
+    unseen = [scored(good.where(half == 1 - i), trained(good.where(half == i))) for i in (0, 1)]
+    limits = unseen[0].union(unseen[1]).groupBy("model").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("limit")).collect()
+    models = trained(good)
     for row in limits:
         if row["model"] in models and row["limit"] is not None:
             models[row["model"]].limit = float(np.log(row["limit"]))
-    return scored(docs)
+    return scored(docs, models)
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:
