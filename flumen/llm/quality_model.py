@@ -48,10 +48,10 @@ WITH seen AS (
   SELECT lang, word, (count(*) + 0.5) / (first(pairs) + 0.5 * {entries}) AS p
   FROM {pairs} JOIN discount USING (lang) GROUP BY lang, word
 )
-SELECT lang, before, word, (n - d) / total + rest * p AS p
+SELECT lang, before, word, float((n - d) / total + rest * p) AS p
 FROM cut JOIN context USING (lang, before) JOIN alone USING (lang, word)
-UNION ALL SELECT lang, before, -1, rest FROM context
-UNION ALL SELECT lang, -1, word, p FROM alone
+UNION ALL SELECT lang, before, -1, float(rest) FROM context
+UNION ALL SELECT lang, -1, word, float(p) FROM alone
 """
 
 
@@ -70,14 +70,14 @@ class _Language:
         return np.where(self.hashes[at] == words, at, len(self.hashes))
 
     def fill(self, before: np.ndarray, word: np.ndarray, p: np.ndarray, size: int) -> None:
-        rest, alone = np.ones(size + 1), np.full(size, p[before == -1].min() / 2)
+        rest, alone = np.ones(size + 1, np.float32), np.full(size, p[before == -1].min() / 2)
         rest[before[word == -1]] = p[word == -1]
         alone[word[before == -1]] = p[before == -1]
         table = rest[:, None] * alone
         pair = (before >= 0) & (word >= 0)
         table[before[pair], word[pair]] = p[pair]
         table[:, len(self.hashes)] /= self.others
-        self.table = -np.log(table).astype(np.float32)
+        self.table = np.negative(np.log(table, out=table), out=table)
 
 
 def _texts(part: pa.RecordBatch, groups: list[str]) -> Iterator[tuple[str, np.ndarray, pa.RecordBatch]]:
@@ -97,29 +97,34 @@ def _paths(language: _Language, words: Words, hashes: np.ndarray) -> tuple[np.nd
     return before, word
 
 
+def _number(groups: list[str], name: str) -> np.int32:
+    """A language as a number, which is smaller to ship; the shared model has the last."""
+    return np.int32(groups.index(name) if name in groups else len(groups))
+
+
 def _count_words(groups: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, size=16_000_000):
                 for name, _, rows in _texts(part, groups):
                     words, n = np.unique(Words(rows["text"]).hashes(), return_counts=True)
-                    yield pa.record_batch([pa.array([name] * len(words), pa.string()), words.view(np.int64), n],
+                    yield pa.record_batch([np.full(len(words), _number(groups, name)), words.view(np.int64), n],
                                           names=["lang", "word", "n"])
 
     return run
 
 
-def _count_pairs(models):
+def _count_pairs(models, groups: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, size=16_000_000):
-                for name, _, rows in _texts(part, list(models.value)):
+                for name, _, rows in _texts(part, groups):
                     if name not in models.value:
                         continue
                     words = Words(rows["text"])
                     before, word = _paths(models.value[name], words, words.hashes())
                     pairs, n = np.unique(before << 32 | word, return_counts=True)
-                    yield pa.record_batch([pa.array([name] * len(pairs), pa.string()), (pairs >> 32).astype(np.int32),
+                    yield pa.record_batch([np.full(len(pairs), _number(groups, name)), (pairs >> 32).astype(np.int32),
                                            (pairs & 0xFFFFFFFF).astype(np.int32), n],
                                           names=["lang", "before", "word", "n"])
 
@@ -158,20 +163,23 @@ def _score(models, text_col: str, lang_col: str):
 def _train(texts: DataFrame, groups: list[str], words: int) -> dict[str, _Language]:
     """A model per language from trusted ``texts`` (text, lang)."""
     spark = texts.sparkSession
-    counts = staged(texts.mapInArrow(_count_words(groups), "lang string, word long, n long")
+    counts = staged(texts.mapInArrow(_count_words(groups), "lang int, word long, n long")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    known = counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").toPandas()
-    types = {row["lang"]: row["count"] for row in counts.groupBy("lang").count().collect()}
-    models = {lang: _Language(own["word"].to_numpy().view(np.uint64), types[lang]) for lang, own in known.groupby("lang")}
+    known = counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").toArrow()
+    lang, hashes = known["lang"].to_numpy(), known["word"].to_numpy().view(np.uint64)
+    names = [*groups, ""]
+    models = {names[row["lang"]]: _Language(hashes[lang == row["lang"]], row["count"])
+              for row in counts.groupBy("lang").count().collect()}
     if models:
         entries = spark.sparkContext.broadcast(models)
-        pairs = staged(texts.mapInArrow(_count_pairs(entries), "lang string, before int, word int, n long")
+        pairs = staged(texts.mapInArrow(_count_pairs(entries, groups), "lang int, before int, word int, n long")
                        .groupBy("lang", "before", "word").agg(F.sum("n").alias("n")), "pairs")
-        table = spark.sql(_KNESER_NEY.format(pairs="{pairs}", entries=words + 1), pairs=pairs).toPandas()
-        for lang, own in table.groupby("lang"):
-            models[lang].fill(own["before"].to_numpy(), own["word"].to_numpy(), own["p"].to_numpy(float),
-                              len(models[lang].hashes) + 1)
+        table = spark.sql(_KNESER_NEY.format(pairs="{pairs}", entries=words + 1), pairs=pairs).toArrow()
+        lang, before, word, p = (table[c].to_numpy() for c in ("lang", "before", "word", "p"))
+        for name, model in models.items():
+            own = lang == _number(groups, name)
+            model.fill(before[own], word[own], p[own], len(model.hashes) + 1)
     return models
 
 
