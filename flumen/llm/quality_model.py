@@ -105,7 +105,7 @@ def _number(groups: list[str], name: str) -> np.int32:
 def _count_words(groups: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, size=16_000_000):
+            for part in chunks(batch, size=8_000_000):
                 for name, _, rows in _texts(part, groups):
                     words, n = np.unique(Words(rows["text"]).hashes(), return_counts=True)
                     yield pa.record_batch([np.full(len(words), _number(groups, name)), words.view(np.int64), n],
@@ -117,7 +117,7 @@ def _count_words(groups: list[str]):
 def _count_pairs(models, groups: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, size=16_000_000):
+            for part in chunks(batch, size=8_000_000):
                 for name, _, rows in _texts(part, groups):
                     if name not in models.value:
                         continue
