@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+
+from flumen.session import scratch_dir
 
 
 class BagMismatch(AssertionError):
-    """Raised when a collection differs from the expected bag."""
+    """Raised when a collection differs from the expected bag.
+
+    ``report`` is the folder that holds all differences; ``missing`` and
+    ``surplus`` read its rows one after the other.
+    """
+
+    def __init__(self, spark: SparkSession, report: str):
+        super().__init__(f"collection differs from the expected bag; all differences are in {report}")
+        self.report, self._spark = report, spark
+
+    def _side(self, side: str) -> Iterator[Row]:
+        return self._spark.read.parquet(self.report).where(F.col("side") == side).toLocalIterator()
+
+    @property
+    def missing(self) -> Iterator[Row]:
+        return self._side("missing")
 
-    def __init__(self, missing: list, surplus: list, message: str):
-        super().__init__(message)
-        self.missing = missing
-        self.surplus = surplus
+    @property
+    def surplus(self) -> Iterator[Row]:
+        return self._side("surplus")
 
 
 def bag_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
@@ -28,17 +46,10 @@ def bag_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
     return missing.unionByName(surplus)
 
 
-def assert_same_bag(actual: DataFrame, expected: DataFrame, report_rows: int = 20) -> None:
-    """Fail unless ``actual`` equals ``expected`` as a bag, reporting some differences."""
-    diff = bag_differences(actual, expected).cache()
-    try:
-        if diff.isEmpty():
-            return
-        sample = diff.limit(report_rows).collect()
-        missing = [r for r in sample if r["side"] == "missing"]
-        surplus = [r for r in sample if r["side"] == "surplus"]
-        raise BagMismatch(missing, surplus,
-                          f"collection differs from the expected bag; first differences: "
-                          f"missing={missing} surplus={surplus}")
-    finally:
-        diff.unpersist()
+def assert_same_bag(actual: DataFrame, expected: DataFrame) -> None:
+    """Fail unless ``actual`` equals ``expected`` as a bag, after writing every difference to a report folder."""
+    spark = actual.sparkSession
+    report = scratch_dir(spark, "bag-differences")
+    bag_differences(actual, expected).write.parquet(report)
+    if not spark.read.parquet(report).isEmpty():
+        raise BagMismatch(spark, report)

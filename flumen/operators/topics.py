@@ -121,12 +121,15 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 def resume_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages at or after each partition's committed position (all of an
-    uncommitted partition), one row per position."""
-    resume = latest_committed(commits).select(*PARTITION, F.col("committed").alias("resume_at"))
-    todo = (messages.join(resume, PARTITION, "left")
-            .where(F.col("resume_at").isNull() | (F.col("offset") >= F.col("resume_at")))
-            .drop("resume_at"))
-    return todo.distinct()
+    uncommitted partition), one row per position.
+
+    The resume offsets, one per topic partition, become a filter of the scan,
+    so handled messages are skipped in the files instead of joined."""
+    done = F.lit(False)
+    for row in latest_committed(commits).collect():
+        done = done | ((F.col("topic") == row["topic"]) & (F.col("partition") == row["partition"])
+                       & (F.col("offset") < row["committed"]))
+    return messages.where(~done).distinct()
 
 
 def latest_per_key(messages: DataFrame, key_cols: list[str], payload: list[str]) -> DataFrame:

@@ -102,29 +102,24 @@ def filtered_word_count(lines: DataFrame, pattern: str = DEFAULT_PATTERN,
     return JobResult(kept, counters)
 
 
-def filtered_word_count_job(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Counts of the words of ``text_lines`` matching ``pattern``, with match counters."""
+def filtered_word_count_job(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN,
+                            expected: DataFrame | None = None) -> DataFrame:
+    """Counts of the words of ``text_lines`` matching ``pattern``, with match counters;
+    fails unless they equal ``expected``, where that is given."""
     lines = read_table(spark, folder, "text_lines").select("value")
-    return filtered_word_count(lines, pattern).output
+    return filtered_word_count(lines, pattern, expected).output
 
 
 def windowed_word_count(spark: SparkSession, lines: DataFrame, out_dir: str, size: str = TEN_MINUTES,
-                        shards: int = 3, ts_col: str = "ts", count_blank_lines: bool = True,
-                        rows_per_shard: int | None = 1_000_000) -> JobResult:
+                        shards: int = 3, ts_col: str = "ts", count_blank_lines: bool = True) -> JobResult:
     """Count words per window of ``ts_col`` and write each window's ``'word: n'``
-    lines into its own dated folder, at most ``shards`` files each (fewer for
-    windows under ``rows_per_shard`` lines per shard).  The counts are
-    persisted while written, since sizing the shards reads them twice."""
+    lines into its own dated folder, at most ``shards`` files each."""
     obs = Observation("windowed_word_count") if count_blank_lines else None
     if obs is not None:
         lines = W.observe_blank_lines(lines, obs)
     counts = Wn.windowed_word_counts(lines, ts_col, size)
     formatted = counts.select(*Wn.BOUNDS, F.concat("word", F.lit(": "), F.col("n").cast("string")).alias("line"))
-    formatted = formatted.persist()
-    try:
-        write_windowed_text(formatted, out_dir, col="line", shards=shards, rows_per_shard=rows_per_shard)
-    finally:
-        formatted.unpersist()
+    write_windowed_text(formatted, out_dir, col="line", shards=shards)
     counters = {"emptyLines": int(obs.get["emptyLines"])} if obs is not None else {}
     _report("windowed_word_count", counters)
     return JobResult(parse_count_lines(read_windowed_text(spark, out_dir)), counters)
@@ -173,13 +168,15 @@ def guarded_table_append(counts: DataFrame, table: str, columns: list[tuple[str,
     counts.select(*[n for n, _, _ in columns]).write.insertInto(table)
 
 
-def guarded_table_append_job(spark: SparkSession, folder: str, table: str = "word_counts") -> DataFrame:
+def guarded_table_append_job(spark: SparkSession, folder: str, table: str = "word_counts",
+                             database: str | None = None) -> DataFrame:
     """Append the word counts of ``text_lines`` to a catalog table declared in
-    ``target_columns``; returns the appended rows."""
+    ``target_columns``; returns the table.  ``database`` may hold the table already;
+    without it, the job makes a database of its own."""
     columns = declared_columns(read_table(spark, folder, "target_columns"), table)
     counts = W.count_words(read_table(spark, folder, "text_lines").select("value"))
     location = scratch_dir(spark, "catalog")
-    db = "flumen_" + location.rsplit("-", 1)[-1][:12]
+    db = database or "flumen_" + location.rsplit("-", 1)[-1][:12]
     guarded_table_append(counts, f"{db}.{table}", columns, location)
     return spark.table(f"{db}.{table}")
 
@@ -193,14 +190,12 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
     return text_scan(spark, out)
 
 
-def windowed_text_sink(spark: SparkSession, folder: str, size: str = TEN_MINUTES, shards: int = 3,
-                       rows_per_shard: int | None = 1_000_000) -> DataFrame:
-    """Write timed lines into one dated folder per window (at most three shard
-    files each, fewer for small windows); returns the rows read back with their
-    window bounds.  Sizing the shards adds one pass that reads only the time column."""
+def windowed_text_sink(spark: SparkSession, folder: str, size: str = TEN_MINUTES, shards: int = 3) -> DataFrame:
+    """Write timed lines into one dated folder per window (at most ``shards`` files
+    each); returns the rows read back with their window bounds."""
     lines = Wn.assign_windows(read_table(spark, folder, "timed_lines"), "ts", size, keep=["value"])
     out = scratch_dir(spark, "windowed-text")
-    write_windowed_text(lines, out, col="value", shards=shards, rows_per_shard=rows_per_shard)
+    write_windowed_text(lines, out, col="value", shards=shards)
     return read_windowed_text(spark, out)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from flumen.functions.binary import utf8_text
 from flumen.operators.cells import CELL
-from flumen.operators.checks import bag_differences
+from flumen.operators.checks import assert_same_bag, bag_differences
 from flumen.plans.cells import store_over
 from flumen.plans.windows import event_time_counts
 from flumen.session import scratch_dir
@@ -131,13 +131,15 @@ def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON
     """Differences between the topic decoded as a stream and read at once.
 
     The stream is run twice on one checkpoint; the restart must add nothing.
-    Rows: ``side`` ('stream_only' or 'batch_only') and ``value``; none when equal.
+    Fails when they differ.  Rows: ``side`` ('stream_only' or 'batch_only') and
+    ``value``; none when equal.
     """
     work = scratch_dir(spark, "agreement")
     for _ in range(2):
         _wait(jobs.record_values(topic_stream(spark, folder, topic), f"{work}/out", f"{work}/checkpoint"))
     streamed = spark.read.schema("value string").parquet(f"{work}/out")
     batch = of_topic(messages_from_table(spark, folder), topic).select(utf8_text("value").alias("value"))
+    assert_same_bag(streamed, batch)
     diff = bag_differences(streamed, batch)
     return diff.select(F.when(F.col("side") == "surplus", "stream_only").otherwise("batch_only").alias("side"),
                        "value")

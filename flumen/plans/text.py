@@ -168,15 +168,16 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 UNION_SOURCES_SQL = "SELECT value FROM record_lines UNION ALL SELECT value FROM text_lines"
 
 
-def multiset_check(spark: SparkSession, folder: str) -> DataFrame:
+def multiset_check(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
     """Differences between word counts with and without apostrophes in words.
 
-    ``checks.assert_same_bag`` turns such a report into a job failure; this
-    query returns the report itself.
+    Returns the report, or with ``fail`` writes it and raises if it has rows.
     """
     lines = text_lines(spark, folder)
     actual = W.count_words(lines)
     expected = W.count_words(lines, pattern=ASCII_LETTERS)
+    if fail:
+        checks.assert_same_bag(actual, expected)
     return checks.bag_differences(actual, expected)
 
 

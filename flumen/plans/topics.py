@@ -186,12 +186,13 @@ def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:
     """Messages, distinct keys and tombstones per topic and window of producer time."""
-    msgs = distinct_messages(_messages(spark, folder), ["timestamp", "key", "value"])
+    msgs = _messages(spark, folder).withColumn("tombstone", F.col("value").isNull())
+    msgs = distinct_messages(msgs, ["timestamp", "key", "tombstone"])
     w = tumbling("timestamp", size)
     out = msgs.groupBy("topic", w.alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("key").alias("keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"))
+        F.count_if("tombstone").alias("null_values"))
     return out.select("topic", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "messages", "keys", "null_values")
 
@@ -206,9 +207,16 @@ FROM m GROUP BY ALL
 """
 
 
+def _timed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer time and person id of each well-formed message; ids are parsed before
+    copies are removed, so that no message text is shuffled."""
+    people = _well_formed(_person_messages(spark, folder, dedup=False))
+    return people.select("partition", "offset", "timestamp", "id").distinct()
+
+
 def distinct_ids_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:
     """Well-formed messages and distinct person ids per window of producer time."""
-    people = _well_formed(_person_messages(spark, folder))
+    people = _timed_ids(spark, folder)
     out = people.groupBy(tumbling("timestamp", size).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("distinct_ids"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -222,17 +230,20 @@ def approx_distinct_ids_per_window(spark: SparkSession, folder: str, size: str =
     above; sketches merge map-side, so a window's state stays bounded
     whatever its traffic.
     """
-    people = _well_formed(_person_messages(spark, folder))
+    people = _timed_ids(spark, folder)
     out = people.groupBy(tumbling("timestamp", size).alias("w")).agg(
         distinct_estimate("id").alias("distinct_ids_est"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "distinct_ids_est")
 
 
-def restart_from_commits_job(spark: SparkSession, folder: str) -> DataFrame:
+def restart_from_commits_job(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
     """Messages a restarted consumer must process: those at or after each
-    partition's last committed end offset (a planned, uncommitted batch is read again)."""
+    partition's last committed end offset (a planned, uncommitted batch is read again).
+
+    The new batch is recorded in ``log_dir``, so that the next restart with the
+    same folder goes on after it."""
     work = scratch_dir(spark, "resume")
-    log = ProgressLog(spark, f"{work}/log", history=[table_path(folder, "offset_commits")])
+    log = ProgressLog(spark, log_dir or f"{work}/log", history=[table_path(folder, "offset_commits")])
     todo = resume(_messages(spark, folder), log, f"{work}/staged")
     return todo.select("topic", "partition", "offset", utf8_text("value").alias("value"))

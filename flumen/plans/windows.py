@@ -59,7 +59,7 @@ _DUCK_DELIVERIES = "(SELECT DISTINCT ON (line_id) * FROM timed_lines)"
 def late_line_report(spark: SparkSession, folder: str, size: str = TEN_MINUTES,
                      delay_ms: int = 0) -> DataFrame:
     """Per window: lines, lines a streaming count would drop as late, greatest lateness."""
-    return Wn.late_lines(deliveries(spark, folder), size, delay_ms)
+    return Wn.late_lines(deliveries(spark, folder, ("ts", "arrived_at")), size, delay_ms)
 
 
 LATE_LINE_REPORT_SQL = f"""

@@ -58,7 +58,11 @@ class CellStore:
         return live_cells(self.versions())
 
     def next_version(self) -> dt.datetime:
-        """Write time for the next batch: now, and always after the previous batch."""
+        """Write time for the next batch: now, and always after every version that is stored."""
+        if self._last_version is None:
+            newest = self.versions().agg(F.unix_millis(F.max("version"))).first()[0]
+            if newest is not None:
+                self._last_version = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(milliseconds=newest)
         now = dt.datetime.now(dt.timezone.utc)
         now = now.replace(microsecond=now.microsecond // 1000 * 1000)
         if self._last_version is not None and now <= self._last_version:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
+
+from flumen.sources.tables import is_directory
 
 # Declared SQL types and the Spark type each is stored as.  Character types
 # of any length are stored as STRING so long values are kept whole.
@@ -95,11 +96,8 @@ def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str,
     spark = rows.sparkSession
     pos = list(position)
     new = rows.distinct()
-    try:
-        ledger = spark.read.parquet(ledger_dir).select(*pos)
-        new = new.join(ledger, pos, "left_anti")
-    except AnalysisException:
-        pass
+    if is_directory(spark, ledger_dir):
+        new = new.join(spark.read.parquet(ledger_dir).select(*pos), pos, "left_anti")
     new.write.mode("errorifexists").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     append_by_position(staged.drop(*pos), table)

@@ -24,17 +24,13 @@ def window_folder(start: F.Column, end: F.Column) -> F.Column:
 
 def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards: int = 3,
                         start_col: str = "window_start", end_col: str = "window_end",
-                        rows_per_shard: int | None = None, replace_windows: bool = False) -> None:
+                        replace_windows: bool = False) -> None:
     """Write lines into one folder per window holding at most ``shards`` files.
 
     Input without window bounds is refused.  Rows go to shard
-    ``pmod(xxhash64(line), n)``; one exchange on (window, shard) puts each
-    window-shard in exactly one task, so a window gets at most ``n`` files
-    and empty shards get none.  ``n`` is ``shards``, or with
-    ``rows_per_shard`` one shard per that many rows of the window (at least
-    one, at most ``shards``), so small windows do not scatter into tiny
-    files; the per-window row counts come from a small partial aggregate that
-    adaptive execution broadcasts back.  The exchange keeps
+    ``pmod(xxhash64(line), shards)``; one exchange on (window, shard) puts each
+    window-shard in exactly one task, so a window gets at most ``shards``
+    files and empty shards get none.  The exchange keeps
     ``spark.sql.shuffle.partitions`` writer tasks (an explicit count, which
     adaptive execution does not merge), so many windows are written in
     parallel.  ``replace_windows`` rewrites the folders of the windows
@@ -48,14 +44,7 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
         raise ValueError("shards must be at least 1")
     rows = df.select(window_folder(F.col(start_col), F.col(end_col)).alias(WINDOW_DIR),
                      F.col(col).alias("value"))
-    if rows_per_shard:
-        sizes = rows.groupBy(WINDOW_DIR).agg(
-            F.least(F.lit(shards), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_shard))).cast("int").alias("_n"))
-        rows = rows.join(sizes, WINDOW_DIR)
-        n = F.col("_n")
-    else:
-        n = F.lit(shards)
-    rows = rows.select(WINDOW_DIR, "value", F.pmod(F.xxhash64("value"), n).alias("_shard"))
+    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = rows.repartition(writers, WINDOW_DIR, "_shard").drop("_shard").write.partitionBy(WINDOW_DIR)
     if replace_windows:
@@ -67,7 +56,7 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
 
 def read_windowed_text(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows written by ``write_windowed_text``: window bounds parsed from the folder names."""
-    df = spark.read.schema(f"value string, {WINDOW_DIR} string").text(out_dir)
+    df = spark.read.schema(f"value string, {WINDOW_DIR} string").text(out_dir, lineSep="\n")
     bounds = F.split(F.col(WINDOW_DIR), "-")
     return df.select(parse_dated_bound(F.get(bounds, 0)).alias("window_start"),
                      parse_dated_bound(F.get(bounds, 1)).alias("window_end"), "value")

@@ -2,11 +2,12 @@
 
 Every job keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch.  Sinks run inside ``foreachBatch``:
-each micro-batch is an ordinary DataFrame, deduplicated by log position
-(a redelivered copy inside one batch gives one row) and written with batch
-writers.  Delivery is at least once: a batch replayed after a crash is
-harmless for the wide-column store (same live values) and is skipped by
-the position ledger of ``append_once``.  File-backed outputs (documents,
+each micro-batch is an ordinary DataFrame, written with batch writers.  A
+message that is delivered again, in the same batch or a later one, counts
+once: a ledger beside the checkpoint holds the positions of earlier batches.
+Delivery is at least once: a batch replayed after a crash is harmless for the
+wide-column store (same live values) and is skipped by the position ledger of
+``append_once``.  File-backed outputs (documents,
 cells, quarantine, printed records) are written per micro-batch into
 ``batch_id=<n>`` folders with overwrite, so a replayed batch replaces its
 own earlier attempt; only relational ``insertInto`` appends may repeat it.
@@ -28,6 +29,7 @@ from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.relational import append_by_position
 from flumen.sinks.text import write_windowed_text
 from flumen.sources.kafka import POSITION, distinct_messages
+from flumen.streaming.ledger import first_deliveries, newest_per_key
 from flumen.streaming.runner import start
 
 
@@ -49,6 +51,11 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
 
 
+def _positions(checkpoint: str) -> str:
+    """Where a job keeps the positions it has handled: beside its checkpoint."""
+    return f"{checkpoint.rstrip('/')}-positions"
+
+
 def _quarantine(rows: DataFrame, quarantine_dir: str | None, batch_id: int) -> None:
     if quarantine_dir:
         (rows.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
@@ -62,13 +69,14 @@ def console(messages: DataFrame, checkpoint: str, record_dir: str | None = None,
     ``record_dir`` optionally keeps the printed values as text-valued Parquet.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        values = distinct_messages(df, ["value"]).select(utf8_text("value").alias("value")).persist()
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
         try:
+            values = fresh.select(utf8_text("value").alias("value"))
             print_lines(values, "value")
             if record_dir:
                 values.write.mode("overwrite").parquet(batch_folder(record_dir, batch_id))
         finally:
-            values.unpersist()
+            fresh.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
@@ -116,8 +124,8 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
     spark.table(table).columns
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        msgs = distinct_messages(df, ["value"]).select(*POSITION, utf8_text("value").alias("value"))
-        checked = typed_rows_and_problems(msgs).persist()
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
+        checked = typed_rows_and_problems(fresh.select(*POSITION, utf8_text("value").alias("value"))).persist()
         try:
             if quarantine_dir:
                 (checked.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
@@ -128,6 +136,7 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
             spark.catalog.refreshTable(table)
         finally:
             checked.unpersist()
+            fresh.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
@@ -136,7 +145,8 @@ def to_documents(messages: DataFrame, collection: DocumentCollection, checkpoint
     """Person records into a document collection, one new document per well-formed
     message (id kept as literal text, even empty); others are quarantined."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(distinct_messages(df, ["value"])).persist()
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
+        rows = _person_fields(fresh).persist()
         try:
             bad = F.col("reason").isNotNull() & (F.col("reason") != "empty_id")
             if quarantine_dir:
@@ -145,23 +155,31 @@ def to_documents(messages: DataFrame, collection: DocumentCollection, checkpoint
             collection.insert(rows.where(~bad | F.col("reason").isNull()), batch_id)
         finally:
             rows.unpersist()
+            fresh.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
 def fan_out(messages: DataFrame, store: CellStore, collection: DocumentCollection, checkpoint: str,
             trigger: dict | None = None):
     """Each well-formed person record to both the wide-column store and the
-    document collection; the batch is read once and cached for both writes."""
+    document collection; the batch is read once and cached for both writes.
+
+    An older message of a row key that arrives in a later batch becomes a
+    document, but leaves the newer cells as they are."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _person_fields(distinct_messages(df, ["value"])).where(F.col("reason").isNull()).persist()
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
+        rows = _person_fields(fresh).where(F.col("reason").isNull()).persist()
+        newest = newest_per_key(rows.select("id", "offset", "partition", "name", "email"), "id",
+                                f"{checkpoint.rstrip('/')}-newest", batch_id)
         try:
-            writes = rows.select(F.struct("offset", "partition").alias("_order"),
+            writes = newest.select(F.struct("offset", "partition").alias("_order"),
                                  F.encode("id", "UTF-8").alias("row_key"),
                                  person_cells(F.col("name"), F.col("email")).alias("cells"))
             store.put(writes, order_col="_order", batch_id=batch_id)
             collection.insert(rows, batch_id)
         finally:
-            rows.unpersist()
+            for held in (newest, rows, fresh):
+                held.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
@@ -177,14 +195,16 @@ def merge_with_files(messages: DataFrame, file_lines: DataFrame, checkpoint: str
     merged = topic_values.unionByName(lines)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        from_topic = df.where(F.col("topic").isNotNull()).distinct()
-        values = from_topic.unionByName(df.where(F.col("topic").isNull())).select("value").persist()
+        df = df.persist()  # both branches below read it
+        fresh = first_deliveries(df.where(F.col("topic").isNotNull()), ["value"], _positions(checkpoint), batch_id)
+        values = fresh.select("value").unionByName(df.where(F.col("topic").isNull()).select("value")).persist()
         try:
             print_lines(values, "value")
             if record_dir:
                 values.write.mode("overwrite").parquet(batch_folder(record_dir, batch_id))
         finally:
-            values.unpersist()
+            for held in (values, fresh, df):
+                held.unpersist()
     return start(merged.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
@@ -212,10 +232,9 @@ def windowed_counts(lines: DataFrame, out_dir: str, checkpoint: str, size: str =
 
 def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size: str = TEN_MINUTES,
                            delay: str = "0 seconds", shards: int = 3, ts_col: str = "ts",
-                           dedup_col: str | None = "line_id", trigger: dict | None = None,
-                           rows_per_shard: int | None = 1_000_000):
+                           dedup_col: str | None = "line_id", trigger: dict | None = None):
     """Windowed word counts of a stream written as ``'word: n'`` lines into one
-    dated folder per window (at most ``shards`` files, fewer for small windows),
+    dated folder per window (at most ``shards`` files),
     each window written once its watermark passes.  A replayed batch rewrites
     the same window folders."""
     src = lines.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
@@ -227,12 +246,7 @@ def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size
     def batch(df: DataFrame, batch_id: int) -> None:
         formatted = df.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                               F.concat("word", F.lit(": "), F.col("n").cast("string")).alias("line"))
-        formatted = formatted.persist()
-        try:
-            write_windowed_text(formatted, out_dir, col="line", shards=shards, replace_windows=True,
-                                rows_per_shard=rows_per_shard)
-        finally:
-            formatted.unpersist()
+        write_windowed_text(formatted, out_dir, col="line", shards=shards, replace_windows=True)
     return start(counts.writeStream.outputMode("append").foreachBatch(batch), checkpoint, trigger)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections import defaultdict
+from threading import Event
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
@@ -14,6 +18,7 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     processes everything available in bounded batches and stops, which is
     how a scheduled catch-up run or a test drives a stream.
     """
+    _counters_of(SparkSession.active())
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if query_name:
@@ -30,18 +35,46 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     return q
 
 
-def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Counters a stream gathered with ``DataFrame.observe(name, ...)``, summed over
-    the micro-batches in the query's recent progress."""
-    totals: dict[str, int] = {}
-    for progress in query.recentProgress:
-        observed = getattr(progress, "observedMetrics", None)
-        if observed is None:
-            observed = progress["observedMetrics"] if "observedMetrics" in progress else {}
-        metrics = (observed or {}).get(name)
-        if metrics is None:
-            continue
-        items = metrics.asDict().items() if hasattr(metrics, "asDict") else metrics.items()
-        for key, value in items:
-            totals[key] = totals.get(key, 0) + int(value or 0)
-    return totals
+class _Counters(StreamingQueryListener):
+    """Sums the counters of every micro-batch of a session's streams as they report them."""
+
+    def __init__(self) -> None:
+        self.totals: dict[str, dict[str, dict[str, int]]] = {}
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        run = self.totals.setdefault(str(event.progress.runId), {})
+        for name, row in (event.progress.observedMetrics or {}).items():
+            total = run.setdefault(name, {})
+            for key, value in row.asDict().items():
+                total[key] = total.get(key, 0) + int(value or 0)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+_counters: dict[str, _Counters] = {}
+
+
+def _counters_of(spark: SparkSession) -> _Counters:
+    """The session's counters; listening starts with the first call."""
+    key = spark.sparkContext.applicationId
+    if key not in _counters:
+        _counters[key] = _Counters()
+        spark.streams.addListener(_counters[key])
+    return _counters[key]
+
+
+def observed_totals(query: StreamingQuery, name: str, timeout: float = 60) -> dict[str, int]:
+    """Counters that a stream gathered with ``DataFrame.observe(name, ...)``, summed over all
+    micro-batches of its run.  For a stopped query this waits until its last batch has reported."""
+    counters = _counters_of(SparkSession.active())
+    if not query.isActive and not counters.ended[str(query.runId)].wait(timeout):
+        raise TimeoutError(f"stream {query.runId} has not reported its end")
+    return dict(counters.totals.get(str(query.runId), {}).get(name, {}))
