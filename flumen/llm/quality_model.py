@@ -1,15 +1,22 @@
 """A quality classifier from perplexity: an interpolated modified Kneser-Ney model of trusted text.
 
-The model is trained on the text of all documents labelled good, per
-language.  Documents that it finds more surprising than nearly all trusted
-ones are rejected: symbol noise, shouting, word salad and endless repetition
-of rare words.
-
-The model knows the ``words`` most frequent words of a language; all others
-share one entry, whose probability is spread over the distinct words behind
-it.  Its counts are summed and joined in shards by language and context, and
-the finished tables have at most ``words`` squared entries per language, so
-every task can hold them however large the corpus is.  Text is never shuffled.
+The model is trained on the whole text of all documents labelled good.
+Documents that it finds more surprising than nearly all trusted ones of their
+language are rejected: symbol noise, shouting, word salad and endless
+repetition of rare words.
+
+Every word belongs to its language, so one model holds all languages.  The
+vocabulary is open and the model grows with the corpus; neither the driver
+nor a task ever holds it all.  The surprise of a text is a sum over its words
+and word pairs:
+
+1. Pairs of trusted text are counted in shards.  From the counts, each word
+   and each pair seen at least twice gets a *cost*: what it adds to the
+   surprise of a text, compared with unknown words.
+2. The most frequent entries, up to a fixed number, are sent to every task.
+   They would be the hot keys of a join.  So is a bitmap of fixed size that
+   tells for most unknown words and pairs that the model lacks them.
+3. All others are joined with the model by a shuffle and summed per text.
 """
 
 from __future__ import annotations
@@ -18,218 +25,180 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 from flumen.llm.tables import staged
 from flumen.llm.wordscan import Words, chunks
 
 # Labelled ids up to this many (80 MB) are sent to every task; more are joined by a shuffle.
 SENT_IDS = 10_000_000
-
-# The probability of each seen pair, of each word by itself, and the weight that
-# a context leaves to the latter.  A pair's count is discounted by how often such
-# counts are accidents, told from the numbers of pairs seen one to four times.
-_KNESER_NEY = """
-WITH seen AS (
-  SELECT lang, sum(int(n = 1)) AS n1, sum(int(n = 2)) AS n2, sum(int(n = 3)) AS n3, sum(int(n = 4)) AS n4,
-         count(*) AS pairs FROM {pairs} GROUP BY lang
-), share AS (
-  SELECT *, (n1 + 1) / (n1 + 2 * n2 + 2) AS y FROM seen
-), discount AS (
-  SELECT lang, pairs, greatest(0.1, 1 - 2 * y * n2 / (n1 + 1)) AS d1,
-         greatest(0.1, 2 - 3 * y * n3 / (n2 + 1)) AS d2, greatest(0.1, 3 - 4 * y * n4 / (n3 + 1)) AS d3 FROM share
-), cut AS (
-  SELECT lang, before, word, n, CASE n WHEN 1 THEN d1 WHEN 2 THEN least(2, d2) ELSE least(3, d3) END AS d
-  FROM {pairs} JOIN discount USING (lang)
-), context AS (
-  SELECT lang, before, sum(n) AS total, sum(d) / sum(n) AS rest FROM cut GROUP BY lang, before
+# The bitmap has 2 ** BITMAP_BITS words of 64 bits (16 MB).
+BITMAP_BITS = 21
+_START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
+
+# ``cost`` is the change of surprise by an entry, ``unseen_cost`` the same had it
+# been seen once less, which is how a trusted text is judged.  A pair's count is
+# discounted by how often such counts are accidents; pairs seen once give their
+# whole count to the single words.
+_COSTS = """
+WITH context AS (
+  SELECT before AS gram, sum(n) AS total, sum(CASE n WHEN 1 THEN 1 WHEN 2 THEN {d2} ELSE {d3} END) / sum(n) AS rest
+  FROM {pairs} GROUP BY before
 ), alone AS (
-  SELECT lang, word, (count(*) + 0.5) / (first(pairs) + 0.5 * {entries}) AS p
-  FROM {pairs} JOIN discount USING (lang) GROUP BY lang, word
+  SELECT word AS gram, count(*) AS befores, sum(n) AS n FROM {pairs} GROUP BY word
+), often AS (
+  SELECT before, word, n, n - if(n = 2, {d2}, {d3}) AS sure,
+         CASE n WHEN 2 THEN 0 WHEN 3 THEN 2 - {d2} ELSE n - 1 - {d3} END AS unseen_sure
+  FROM {pairs} WHERE n > 1
+), known AS (
+  SELECT before, word, often.n, sure, unseen_sure, total * rest * (befores + 0.5) / {mass} AS other
+  FROM often JOIN context ON before = context.gram JOIN alone ON word = alone.gram
 )
-SELECT lang, before, word, float((n - d) / total + rest * p) AS p
-FROM cut JOIN context USING (lang, before) JOIN alone USING (lang, word)
-UNION ALL SELECT lang, before, -1, float(rest) FROM context
-UNION ALL SELECT lang, -1, word, float(p) FROM alone
+SELECT shiftleft(before, 1) ^ word AS gram, n, float(-ln(1 + sure / other)) AS cost,
+       float(-ln(1 + unseen_sure / other)) AS unseen_cost FROM known
+UNION ALL
+SELECT gram, coalesce(n, total), float(-ln(2 * coalesce(befores, 0) + 1) - ln(coalesce(rest, 1))),
+       float(-ln(greatest(1, 2 * coalesce(befores, 0) - 1)) - ln(coalesce(rest, 1)))
+FROM context FULL JOIN alone USING (gram)
 """
 
 
-class _Language:
-    """What a task needs to score one language."""
-
-    def __init__(self, hashes: np.ndarray, types: int):
-        self.hashes = np.sort(hashes)
-        self.others = max(1, types - len(hashes))  # distinct words behind the shared entry
-        self.table = np.empty((0, 0), np.float32)
-        self.limit = float("inf")
-
-    def entries(self, words: np.ndarray) -> np.ndarray:
-        """The entry of each word; the last one is shared by all unknown words."""
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at, len(self.hashes))
-
-    def fill(self, before: np.ndarray, word: np.ndarray, p: np.ndarray, size: int) -> None:
-        rest, alone = np.ones(size + 1, np.float32), np.full(size, p[before == -1].min() / 2)
-        rest[before[word == -1]] = p[word == -1]
-        alone[word[before == -1]] = p[before == -1]
-        table = rest[:, None] * alone
-        pair = (before >= 0) & (word >= 0)
-        table[before[pair], word[pair]] = p[pair]
-        table[:, len(self.hashes)] /= self.others
-        self.table = np.negative(np.log(table, out=table), out=table)
-
-
-def _texts(part: pa.RecordBatch, groups: list[str]) -> Iterator[tuple[str, np.ndarray, pa.RecordBatch]]:
-    """The rows of each model language; languages without a model of their own share the one named ''."""
-    lang = np.array([x if x in groups else "" for x in part["lang"].to_pylist()], object)
-    for name in dict.fromkeys(lang.tolist()):
-        rows = np.flatnonzero(lang == name)
-        yield name, rows, part.take(pa.array(rows))
-
-
-def _paths(language: _Language, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entry of each word and of the word before it; each text starts from an entry of its own."""
-    word = language.entries(hashes)
-    before = np.r_[0, word[:-1]] if len(word) else word
-    starts = words.bounds[:-1][words.counts() > 0]
-    before[starts] = len(language.hashes) + 1
-    return before, word
-
-
-def _number(groups: list[str], name: str) -> np.int32:
-    """A language as a number, which is smaller to ship; the shared model has the last."""
-    return np.int32(groups.index(name) if name in groups else len(groups))
+def _sequences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts with a mark before and after each text, the text of each, and words per text."""
+    words = Words(part["text"])
+    count = words.counts()
+    text = np.repeat(np.arange(len(count)), count + 2)
+    ends = np.cumsum(count + 2) - 1
+    starts = ends - count - 1
+    inner = np.ones(len(text), bool)
+    inner[starts] = inner[ends] = False
+    sequence = np.full(len(text), _START)
+    sequence[ends] = _END
+    sequence[inner] = words.hashes()
+    sequence ^= part["lang"].to_numpy().view(np.uint64)[text]
+    full = count[text] > 0
+    return sequence[full], text[full], count
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch, size=8_000_000):
+            sequence, text, _ = _sequences(part)
+            inside = text[1:] == text[:-1]
+            before, word = sequence[:-1][inside], sequence[1:][inside]
+            _, at, n = np.unique(before << np.uint64(1) ^ word, return_index=True, return_counts=True)
+            yield pa.record_batch([before[at].view(np.int64), word[at].view(np.int64), n],
+                                  names=["before", "word", "n"])
+
+
+def _costs_of_texts(frequent, bitmap):
+    """Per text, the cost of its frequent entries; and its other entries, which are still to be joined."""
+    schema = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()),
+                        ("own_cost", pa.float64()), ("own_unseen_cost", pa.float64())])
 
-
-def _count_words(groups: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (held, cost, unseen_cost), bits = frequent.value, bitmap.value
         for batch in batches:
-            for part in chunks(batch, size=8_000_000):
-                for name, _, rows in _texts(part, groups):
-                    words, n = np.unique(Words(rows["text"]).hashes(), return_counts=True)
-                    yield pa.record_batch([np.full(len(words), _number(groups, name)), words.view(np.int64), n],
-                                          names=["lang", "word", "n"])
+            for part in chunks(batch):
+                sequence, text, count = _sequences(part)
+                inside = text[1:] == text[:-1]
+                grams = np.r_[sequence, (sequence[:-1] << np.uint64(1) ^ sequence[1:])[inside]]
+                text = np.r_[text, text[1:][inside]]
+                there = bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
+                grams, text = grams[there], text[there]
+                at = np.searchsorted(held, grams)
+                known = held[np.minimum(at, len(held) - 1)] == grams if len(held) else np.zeros(len(grams), bool)
+                sums = [np.bincount(text[known], x[at[known]], len(count)) for x in (cost, unseen_cost)]
+                key = part["key"].to_numpy()
+                # The join finds nothing for a text's own row; its number there only spreads such rows.
+                yield pa.record_batch([key + np.arange(len(key)), key, part["lang"], count, *sums], schema=schema)
+                rest, owner = grams[~known].view(np.int64), key[text[~known]]
+                none = pa.nulls(len(rest), pa.int64())
+                yield pa.record_batch([rest, owner, none, none, *[none.cast(pa.float64())] * 2], schema=schema)
 
     return run
 
 
-def _count_pairs(models, groups: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, size=8_000_000):
-                for name, _, rows in _texts(part, groups):
-                    if name not in models.value:
-                        continue
-                    words = Words(rows["text"])
-                    before, word = _paths(models.value[name], words, words.hashes())
-                    pairs, n = np.unique(before << 32 | word, return_counts=True)
-                    yield pa.record_batch([np.full(len(pairs), _number(groups, name)), (pairs >> 32).astype(np.int32),
-                                           (pairs & 0xFFFFFFFF).astype(np.int32), n],
-                                          names=["lang", "before", "word", "n"])
-
-    return run
+def _train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word."""
+    pairs = staged(texts.mapInArrow(_count_pairs, "before long, word long, n long")
+                   .groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    seen = pairs.agg(F.count(F.lit(1)).alias("pairs"), *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+    share = (seen.n1 + 1) / (seen.n1 + 2 * seen.n2 + 2)
+    d2 = min(1.9, max(0.1, 2 - 3 * share * seen.n3 / (seen.n2 + 1)))
+    d3 = min(2.9, max(0.1, 3 - 4 * share * seen.n4 / (seen.n3 + 1)))
+    mass = seen.pairs + 0.5 * (pairs.select("word").distinct().count() + 1)
+    sql = _COSTS.format(pairs="{pairs}", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
+    return staged(texts.sparkSession.sql(sql, pairs=pairs), "costs"), float(np.log(2 * mass))
 
 
-def _score(models, text_col: str, lang_col: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch["row"]
-            texts = pa.record_batch([pc.struct_field(row, text_col), pc.struct_field(row, lang_col)],
-                                    names=["text", "lang"])
-            count, surprise = np.zeros(len(row), np.int64), np.full(len(row), np.nan)
-            limit, names, start = np.full(len(row), np.inf), np.full(len(row), "", object), 0
-            for part in chunks(texts):
-                for name, rows, some in _texts(part, list(models.value)):
-                    words = Words(some["text"])
-                    count[start + rows], names[start + rows] = words.counts(), name
-                    if name not in models.value:
-                        continue
-                    model, full = models.value[name], words.counts() > 0
-                    if full.any():
-                        cost = model.table[_paths(model, words, words.hashes())]
-                        total = np.add.reduceat(cost, words.bounds[:-1][full], dtype=np.float64)
-                        surprise[start + rows[full]] = total / words.counts()[full]
-                    limit[start + rows] = model.limit
-                start += part.num_rows
-            yield pa.record_batch([row, pa.array(names, pa.string()), count,
-                                   pa.array(np.exp(surprise), pa.float64(), mask=np.isnan(surprise)),
-                                   (count > 0) & ~(surprise > limit)],
-                                  names=["row", "model", "n_words", "perplexity", "kept"])
-
-    return run
+def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries seen most often, about ``most`` at the most, sorted."""
+    size, least = model.count(), 0
+    if size > most:
+        least = model.agg(F.percentile_approx("n", 1 - most / size, 10_000)).first()[0]
+    found = model.where(F.col("n") > least).select("gram", "cost", "unseen_cost").toArrow()
+    grams = found["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], found["cost"].to_numpy()[order], found["unseen_cost"].to_numpy()[order]
 
 
-def _train(texts: DataFrame, groups: list[str], words: int) -> dict[str, _Language]:
-    """A model per language from trusted ``texts`` (text, lang)."""
-    spark = texts.sparkSession
-    counts = staged(texts.mapInArrow(_count_words(groups), "lang int, word long, n long")
-                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    known = counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").toArrow()
-    lang, hashes = known["lang"].to_numpy(), known["word"].to_numpy().view(np.uint64)
-    names = [*groups, ""]
-    models = {names[row["lang"]]: _Language(hashes[lang == row["lang"]], row["count"])
-              for row in counts.groupBy("lang").count().collect()}
-    if models:
-        entries = spark.sparkContext.broadcast(models)
-        pairs = staged(texts.mapInArrow(_count_pairs(entries, groups), "lang int, before int, word int, n long")
-                       .groupBy("lang", "before", "word").agg(F.sum("n").alias("n")), "pairs")
-        table = spark.sql(_KNESER_NEY.format(pairs="{pairs}", entries=words + 1), pairs=pairs).toArrow()
-        lang, before, word, p = (table[c].to_numpy() for c in ("lang", "before", "word", "p"))
-        for name, model in models.items():
-            own = lang == _number(groups, name)
-            model.fill(before[own], word[own], p[own], len(model.hashes) + 1)
-    return models
+def _bitmap(model: DataFrame) -> np.ndarray:
+    """One bit per entry, at a place that its number gives; its size does not depend on the model's."""
+    found = (model.groupBy(F.shiftrightunsigned("gram", 64 - BITMAP_BITS).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << BITMAP_BITS, np.uint64)
+    bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", words: int = 1000, languages: int = 8, quantile: float = 0.99) -> DataFrame:
+                  lang_col: str = "lang", quantile: float = 0.99, sent: int = 1_000_000) -> DataFrame:
     """Score every document by its perplexity and reject the least likely ones.
 
     ``trusted`` holds the ids (``id_col``) of good documents; all of their
     texts train the model.  A document is kept if its perplexity is at most
-    the ``quantile`` of trusted documents of its language, as measured by a
-    model that has not seen them.  The
-    ``languages`` with most trusted documents have models of their own, all
-    others share one.
+    the ``quantile`` of trusted texts of its language.  A trusted text is
+    scored as if its words and pairs had been seen once less.  ``sent`` is the
+    number of entries that every task holds; it does not change the result.
 
     Returns one row per document: ``row`` (a struct of all columns, whose
-    names thus cannot clash), ``model`` (its language, '' for the shared one),
-    ``n_words``, ``perplexity`` and ``kept``.
+    names thus cannot clash), ``n_words``, ``perplexity`` and ``kept``.
 
     A null, empty or blank text has no perplexity and is rejected.  Where no
     trusted text covers a language, all its documents with words are kept.  A
-    null language takes the shared model.  Repeated rows count repeatedly.
+    null language is a language of its own.  Equal texts of one language get
+    equal results.  Repeated rows stay repeated.
     """
     spark = docs.sparkSession
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    good = docs.join(ids, id_col, "left_semi")
-    text, half = F.col(text_col), F.pmod(F.xxhash64(text_col), F.lit(2))
-    most = good.groupBy(lang_col).count().where(F.col(lang_col).isNotNull()).orderBy(F.desc("count"), lang_col)
-    groups = [row[0] for row in most.limit(languages).collect()]
-
-    schema = T.StructType([T.StructField("row", T.StructType(docs.schema.fields)), T.StructField("model", T.StringType()),
-                           T.StructField("n_words", T.LongType()), T.StructField("perplexity", T.DoubleType()),
-                           T.StructField("kept", T.BooleanType())])
-
-    def scored(some: DataFrame, models: dict[str, _Language]) -> DataFrame:
-        rows = some.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-        return rows.mapInArrow(_score(spark.sparkContext.broadcast(models), text_col, lang_col), schema)
-
-    def trained(some: DataFrame) -> dict[str, _Language]:
-        return _train(some.select(text.alias("text"), F.col(lang_col).alias("lang")), groups, words)
-
-    # A model knows the texts it was trained on, so each half is scored by the other half's model.
-    unseen = [scored(good.where(half == 1 - i), trained(good.where(half == i))) for i in (0, 1)]
-    limits = unseen[0].union(unseen[1]).groupBy("model").agg(
-        F.percentile_approx("perplexity", quantile, 10_000).alias("limit")).collect()
-    models = trained(good)
-    for row in limits:
-        if row["model"] in models and row["limit"] is not None:
-            models[row["model"]].limit = float(np.log(row["limit"]))
-    return scored(docs, models)
+    key = F.xxhash64(text_col, lang_col).alias("key")
+    parts = [key, F.xxhash64(lang_col).alias("lang"), F.col(text_col).alias("text")]
+    good = docs.join(ids, id_col, "left_semi").select(*parts)
+
+    model, unknown = _train(good)
+    run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)), spark.sparkContext.broadcast(_bitmap(model)))
+    entries = docs.select(*parts).mapInArrow(
+        run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")
+    # Copies of a text add up under one key; their number cancels out.
+    sums = (entries.join(model, "gram", "left").groupBy("key").agg(
+        F.max("lang").alias("lang"), F.max("n_words").alias("n_words"),
+        F.sum(F.col("n_words") + 1).alias("steps"),
+        F.sum(F.coalesce("own_cost", "cost")).alias("cost"),
+        F.sum(F.coalesce("own_unseen_cost", "unseen_cost")).alias("unseen_cost")))
+    cost = F.when(F.col("seen"), F.col("unseen_cost")).otherwise(F.col("cost"))
+    surprise = F.when(F.col("n_words") > 0, F.exp(unknown + cost / F.col("steps")))
+    scores = staged(sums.join(good.select("key", F.lit(True).alias("seen")).distinct(), "key", "left")
+                    .select("key", "lang", "n_words", "seen", surprise.alias("perplexity")), "scores")
+    limits = scores.where("seen").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
+    limits = staged(limits, "limits")
+    covered = F.col("limit").isNotNull()
+    verdicts = scores.join(limits, "lang", "left").select(
+        "key", "n_words", F.when(covered, F.col("perplexity")).alias("perplexity"),
+        ((F.col("n_words") > 0) & (~covered | (F.col("perplexity") <= F.col("limit")))).alias("kept"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key)
+    return rows.join(verdicts, "key").drop("key")
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, **options) -> DataFrame:

@@ -173,6 +173,46 @@ def test_quality_model_on_held_out_documents(spark, data_root):
     assert kept[1] > 0.9 and kept[0] < 0.5
 
 
+def _perplexity(text: str, trusted: list[str]) -> float:
+    """Perplexity of a text that is not trusted, straight from the definition."""
+    def pairs(words):
+        return list(zip(["<s>", *words], [*words, "</s>"]))
+
+    counts = Counter(pair for t in trusted for pair in pairs(t.split()))
+    n1, n2, n3, n4 = (sum(n == i for n in counts.values()) for i in (1, 2, 3, 4))
+    y = (n1 + 1) / (n1 + 2 * n2 + 2)
+    d2, d3 = min(1.9, max(0.1, 2 - 3 * y * n3 / (n2 + 1))), min(2.9, max(0.1, 3 - 4 * y * n4 / (n3 + 1)))
+    befores = Counter(word for _, word in counts)
+    total, cut = Counter(), Counter()
+    for (before, _), n in counts.items():
+        total[before] += n
+        cut[before] += {1: 1, 2: d2}.get(n, d3)
+    surprise = []
+    for before, word in pairs(text.split()):
+        n = counts[before, word]
+        p = (befores[word] + 0.5) / (len(counts) + 0.5 * (len(befores) + 1))
+        if total[before]:
+            p = (n - min(n, {1: 1, 2: d2}.get(n, d3)) + cut[before] * p) / total[before]
+        surprise.append(-np.log(p))
+    return float(np.exp(np.mean(surprise)))
+
+
+@pytest.mark.parametrize("sent", [1_000_000, 5])
+def test_perplexity_follows_its_definition(spark, sent):
+    words = "a b c d e f g".split()
+    draw = np.random.default_rng(5)
+    texts = [" ".join(draw.choice(words, 12, p=[.4, .2, .1, .1, .1, .05, .05])) for _ in range(20)]
+    texts += ["a b zz a a b", "zz yy", "b a a a b c", "b a a a b c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang")
+    found = judge_quality(docs, docs.where("doc_id < 10"), sent=sent).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        if row["row"]["doc_id"] >= 10:
+            text = row["row"]["text"]
+            assert row["n_words"] == len(text.split())
+            assert row["perplexity"] == pytest.approx(_perplexity(text, texts[:10]), rel=1e-4)
+
+
 def test_quality_model_without_trusted_text(docs, empty):
     kept = keep_good(docs, empty)
     assert kept.columns == docs.columns
