@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flumen.llm.tables import staged
+from flumen.llm.tables import staged, staged_for
 from flumen.llm.wordscan import Words, chunks
 
 # Labelled ids up to this many (80 MB) are sent to every task; more are joined by a shuffle.
@@ -121,15 +121,16 @@ def _costs_of_texts(frequent, bitmap):
 
 def _train(texts: DataFrame) -> tuple[DataFrame, float]:
     """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word."""
-    pairs = staged(texts.mapInArrow(_count_pairs, "before long, word long, n long")
-                   .groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
-    seen = pairs.agg(F.count(F.lit(1)).alias("pairs"), *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-    share = (seen.n1 + 1) / (seen.n1 + 2 * seen.n2 + 2)
-    d2 = min(1.9, max(0.1, 2 - 3 * share * seen.n3 / (seen.n2 + 1)))
-    d3 = min(2.9, max(0.1, 3 - 4 * share * seen.n4 / (seen.n3 + 1)))
-    mass = seen.pairs + 0.5 * (pairs.select("word").distinct().count() + 1)
-    sql = _COSTS.format(pairs="{pairs}", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
-    return staged(texts.sparkSession.sql(sql, pairs=pairs), "costs"), float(np.log(2 * mass))
+    counted = texts.mapInArrow(_count_pairs, "before long, word long, n long").groupBy("before", "word")
+    with staged_for(counted.agg(F.sum("n").alias("n")), "pairs") as pairs:
+        seen = pairs.agg(F.count(F.lit(1)).alias("pairs"),
+                         *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+        share = (seen.n1 + 1) / (seen.n1 + 2 * seen.n2 + 2)
+        d2 = min(1.9, max(0.1, 2 - 3 * share * seen.n3 / (seen.n2 + 1)))
+        d3 = min(2.9, max(0.1, 3 - 4 * share * seen.n4 / (seen.n3 + 1)))
+        mass = seen.pairs + 0.5 * (pairs.select("word").distinct().count() + 1)
+        sql = _COSTS.format(pairs="{pairs}", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
+        return staged(texts.sparkSession.sql(sql, pairs=pairs), "costs"), float(np.log(2 * mass))
 
 
 def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from flumen.session import scratch_dir
@@ -44,6 +47,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``staged`` for the steps of a ``with`` block: its files are deleted at the end.
+
+    What the block leaves behind must be written or collected, not read from the table later.
+    """
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links`` (``a``, ``b``): root is the least node connected to it.
 
