@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.operators import cells as C
-from flumen.operators.records import to_cells_derived
+from flumen.functions.binary import utf8_bytes, utf8_text
+from flumen.operators.records import split_records, to_cells_derived
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
+from flumen.sources.kafka import messages_from_table, of_topic
 from flumen.sources.tables import read_table, table_path
 
 EMAIL_DOMAIN = "example.test"
@@ -117,3 +119,26 @@ SELECT row_key, family, qualifier,
                 max(version) FILTER (WHERE kind = 'Put') IS NOT NULL) AS live
 FROM cell_versions GROUP BY ALL
 """
+
+
+def store_reconciliation_job(spark: SparkSession, folder: str, topic: str = "user-records") -> DataFrame:
+    """People whose stored cells differ from the newest record in the topic that feeds the store.
+
+    ``status`` is ``missing`` when the store has neither name nor email,
+    ``surplus`` when no record gives the row key, else ``different``.
+    """
+    values = of_topic(messages_from_table(spark, folder), topic).select(
+        "offset", "partition", utf8_text("value").alias("value"))
+    expected = (split_records(values, keep=("offset", "partition")).where(F.col("ok") & (F.col("id") != ""))
+                .groupBy("id").agg(F.max(F.struct("offset", "partition", "name", "email")).alias("last"))
+                .select(utf8_bytes("id").alias("row_key"), utf8_bytes("last.name").alias("expected_name"),
+                        utf8_bytes("last.email").alias("expected_email"), F.lit(True).alias("expected")))
+    versions = read_table(spark, folder, "cell_versions").where("family = 'info' AND qualifier IN ('name', 'email')")
+    stored = C.live_cells(versions).groupBy("row_key").agg(
+        *[F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(f"stored_{q}") for q in ("name", "email")])
+    differs = ~(F.col("expected_name").eqNullSafe(F.col("stored_name"))
+                & F.col("expected_email").eqNullSafe(F.col("stored_email")))
+    status = (F.when(F.col("stored_name").isNull() & F.col("stored_email").isNull(), "missing")
+              .when(F.col("expected").isNull(), "surplus").otherwise("different"))
+    return expected.join(stored, "row_key", "full").where(differs).select(
+        "row_key", status.alias("status"), "expected_name", "expected_email", "stored_name", "stored_email")

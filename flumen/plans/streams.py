@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from flumen.functions.binary import utf8_text
-from flumen.operators.cells import CELL
+from flumen.operators.cells import CELL, cells_to_rows
 from flumen.operators.checks import assert_same_bag, bag_differences
 from flumen.plans.cells import store_over
 from flumen.plans.windows import event_time_counts
@@ -80,6 +80,31 @@ def fan_out_to_two_stores_job(spark: SparkSession, folder: str) -> DataFrame:
     return collection.read()
 
 
+def external_store_delivery_job(spark: SparkSession, folder: str, writers: dict[str, jobs.Writer] | None = None,
+                                work: str | None = None) -> DataFrame | None:
+    """Stream person records into three stores through ``writers`` (``wide_column``, ``relational``, ``documents``).
+
+    Without writers, the stores are tables of files, and what they hold
+    afterwards is returned as (store, id, name, email).
+    """
+    work = work or scratch_dir(spark, "delivery")
+    messages = topic_stream(spark, folder, PERSON_TOPIC)
+    if writers:
+        _wait(jobs.to_external_stores(messages, **writers, checkpoint=f"{work}/checkpoint",
+                                      quarantine_dir=f"{work}/quarantine"))
+        return None
+    store, collection = CellStore(spark, f"{work}/cells"), DocumentCollection(spark, f"{work}/collection")
+    _wait(jobs.to_external_stores(
+        messages, lambda rows, batch: store.put(rows, order_col="_order", batch_id=batch),
+        lambda rows, batch: rows.write.mode("overwrite").parquet(jobs.batch_folder(f"{work}/people", batch)),
+        collection.insert, f"{work}/checkpoint", f"{work}/quarantine"))
+    held = {"wide_column": cells_to_rows(store.versions()), "document": collection.read(),
+            "relational": read_batches(spark, f"{work}/people", "id int, name string, email string")}
+    parts = [rows.select(F.lit(name).alias("store"), F.col("id").cast("string").alias("id"), "name", "email")
+             for name, rows in held.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def merge_stream_and_file_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the person topic's values with the exported record lines read as a
     file stream; every row printed, duplicates kept."""

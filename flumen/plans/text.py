@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flumen.functions.text import ASCII_LETTERS, UNICODE_WORD, is_blank, words
 from flumen.functions.unicode import nfc_lines
 from flumen.operators import checks, sets, sketches, words as W
+from flumen.session import scratch_dir
 from flumen.sources.tables import read_table
 
 DEFAULT_PATTERN = "Flourish|stomach"
@@ -209,3 +210,37 @@ def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 DOCUMENT_WORD_COUNT_SQL = ("SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(text, "
                            "'[a-zA-Z'']+')) AS word FROM documents) GROUP BY word")
+
+
+def text_search_index_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A search index over the text files, written to ``out_dir`` and read back.
+
+    For each word and file: its occurrences, the lines that hold it and its
+    weight, which is its share of the file's words times the logarithm of how
+    rare it is among all files.
+    """
+    out_dir = out_dir or scratch_dir(spark, "search-index")
+    lines = text_lines(spark, folder)
+    per_line = W.tokenize(lines, keep=("path", "line_no")).groupBy("word", "path", "line_no").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_line.groupBy("word", "path").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos")
+    ).write.parquet(f"{out_dir}/postings")
+    postings = spark.read.parquet(f"{out_dir}/postings")
+    files = postings.groupBy("path").agg(F.sum("n").alias("file_words"))
+    spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("word_files"))
+    n_files = lines.select("path").distinct().count()
+    weight = F.col("n") / F.col("file_words") * F.log(F.lit(n_files) / F.col("word_files"))
+    (postings.join(files, "path").join(spread, "word")
+     .select("word", "path", "n", "line_nos", weight.alias("weight")).write.parquet(f"{out_dir}/index"))
+    return spark.read.parquet(f"{out_dir}/index")
+
+
+TEXT_SEARCH_INDEX_SQL = f"""
+WITH postings AS (SELECT word, path, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+                  FROM ({TOKENIZE_SQL}) GROUP BY ALL)
+SELECT word, path, n, line_nos,
+       n / sum(n) OVER (PARTITION BY path)
+       * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM postings
+"""

@@ -8,6 +8,8 @@ from flumen.functions.binary import utf8_text
 from flumen.functions.records import field, has_three_fields, parse_int_id, record_fields
 from flumen.functions.time import TEN_MINUTES, tumbling
 from flumen.operators import topics as ops
+from flumen.operators.history import person_periods
+from flumen.operators.records import to_typed_rows
 from flumen.operators.sketches import distinct_estimate
 from flumen.sinks.console import print_lines
 from flumen.sources.kafka import distinct_messages, messages_from_table, of_topic
@@ -184,6 +186,13 @@ def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
         "id", "name", "email", "partition", "offset")
 
 
+def person_history_job(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC) -> DataFrame:
+    """Per person id, which name and email held from when to when, by producer time."""
+    place = ("timestamp", "offset", "partition")
+    values = of_topic(_messages(spark, folder), topic).select(*place, utf8_text("value").alias("value"))
+    return person_periods(to_typed_rows(values, keep=place))
+
+
 def messages_per_window(spark: SparkSession, folder: str, size: str = TEN_MINUTES) -> DataFrame:
     """Messages, distinct keys and tombstones per topic and window of producer time."""
     msgs = _messages(spark, folder).withColumn("tombstone", F.col("value").isNull())

@@ -15,13 +15,15 @@ own earlier attempt; only relational ``insertInto`` appends may repeat it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from flumen.functions.binary import utf8_text
 from flumen.functions.records import field, has_three_fields, record_fields
 from flumen.functions.text import ASCII_WORD, words
 from flumen.functions.time import TEN_MINUTES, tumbling
-from flumen.operators.records import person_cells, typed_rows_and_problems
+from flumen.operators.records import person_cells, to_typed_rows, typed_rows_and_problems
 from flumen.operators.words import observe_blank_lines
 from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines
@@ -32,6 +34,9 @@ from flumen.sources.kafka import POSITION, distinct_messages
 from flumen.streaming.ledger import first_deliveries, newest_per_key
 from flumen.streaming.runner import start
 
+# Fills a store with the rows of a micro-batch, given the rows and the batch's id.
+Writer = Callable[[DataFrame, int], None]
+
 
 def _person_fields(batch: DataFrame) -> DataFrame:
     """Decoded value, its fields 1-3 and a reason for messages that cannot be stored."""
@@ -159,6 +164,41 @@ def to_documents(messages: DataFrame, collection: DocumentCollection, checkpoint
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 
+def to_external_stores(messages: DataFrame, wide_column: Writer, relational: Writer, documents: Writer,
+                       checkpoint: str, quarantine_dir: str | None = None, trigger: dict | None = None):
+    """Person records into three stores, each through a writer that the caller supplies.
+
+    A writer is called with a DataFrame and the micro-batch's id, once per
+    batch, and again with the same id if the batch is replayed:
+
+    * ``wide_column``: ``_order, row_key, cells``, one row per row key whose
+      newest message arrived in this batch (as ``write_with_client`` takes);
+    * ``relational``: ``id INT, name, email`` (as ``jdbc_append_by_position`` takes);
+    * ``documents``: ``id, name, email`` as text (as ``insert_with_client`` takes).
+
+    Malformed messages reach no store and are set aside in ``quarantine_dir``.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
+        rows = _person_fields(fresh).persist()
+        good = rows.where(F.col("reason").isNull() | (F.col("reason") == "empty_id"))
+        newest = newest_per_key(good.where(F.col("id") != "").select("id", "offset", "partition", "name", "email"),
+                                "id", f"{checkpoint.rstrip('/')}-newest", batch_id)
+        try:
+            if quarantine_dir:
+                (rows.where(F.col("reason") != "empty_id").select(*POSITION, "value", "reason")
+                 .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
+            wide_column(newest.select(F.struct("offset", "partition").alias("_order"),
+                                      F.encode("id", "UTF-8").alias("row_key"),
+                                      person_cells(F.col("name"), F.col("email")).alias("cells")), batch_id)
+            relational(to_typed_rows(good), batch_id)
+            documents(good.select("id", "name", "email"), batch_id)
+        finally:
+            for held in (newest, rows, fresh):
+                held.unpersist()
+    return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
 def fan_out(messages: DataFrame, store: CellStore, collection: DocumentCollection, checkpoint: str,
             trigger: dict | None = None):
     """Each well-formed person record to both the wide-column store and the

@@ -18,6 +18,7 @@ SQL_QUERIES = [
     ("line_stats_per_file", T.line_stats_per_file, T.LINE_STATS_PER_FILE_SQL),
     ("union_sources", T.union_sources, T.UNION_SOURCES_SQL),
     ("multiset_check", T.multiset_check, T.MULTISET_CHECK_SQL),
+    ("text_search_index_job", T.text_search_index_job, T.TEXT_SEARCH_INDEX_SQL),
 ]
 
 
