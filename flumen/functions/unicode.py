@@ -24,14 +24,10 @@ def nfc(text: Column) -> Column:
 
 
 def nfc_lines(df: DataFrame, col: str = "value") -> DataFrame:
-    """``df`` with ``col`` in NFC, sending only non-ASCII rows through Python.
+    """``df`` with ``col`` in NFC, sending only non-ASCII text through Python.
 
-    ASCII rows pass unchanged inside the JVM; the rest are normalized by the
-    Arrow-batched UDF.  The two branches are a UNION ALL of two filters on
-    the same input.
+    The Arrow-batched UDF gets null in place of ASCII text, which stays as it
+    is, so one scan serves both.
     """
-    ascii_only = F.coalesce(F.col(col).rlike(ASCII_ONLY), F.lit(True))
-    others = [c for c in df.columns if c != col]
-    plain = df.where(ascii_only)
-    mixed = df.where(~ascii_only).select(*others, nfc(F.col(col)).alias(col))
-    return plain.select(*others, col).unionByName(mixed)
+    mixed = F.when(~F.col(col).rlike(ASCII_ONLY), F.col(col))
+    return df.withColumn(col, F.coalesce(nfc(mixed), F.col(col)))

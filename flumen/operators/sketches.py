@@ -1,31 +1,25 @@
-"""Approximate word statistics in bounded memory.
-
-``approx_distinct`` uses Spark's Theta sketch aggregate.  ``heavy_hitters``
-builds Misra-Gries frequent-item summaries: each Spark partition reduces its
-words to at most ``m`` counters, and summaries are merged in a tree of
-bounded fan-in (one task per group, never one task for everything).  A
-merged summary undercounts any word by at most ``N / (m + 1)``, N being the
-total number of words, whatever the merge order (Agarwal et al., "Mergeable
-Summaries", PODS 2012).
+"""Approximate word statistics in bounded memory, from Spark's sketch aggregates.
+
+Every task builds one sketch of its rows.  The sketches of a group of tasks
+are merged first, then those of all groups, so that no task merges one sketch
+from every other.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-SUMMARY_SCHEMA = StructType([StructField("grp", LongType()), StructField("word", StringType()),
-                             StructField("c", LongType()), StructField("n_seen", LongType())])
+from pyspark.sql import DataFrame, functions as F
 
+# Groups of tasks whose sketches are merged separately.
+GROUPS = 64
 
 # Theta sketches keep up to 2**14 hashes: exact below 16,384 distinct values,
 # relative standard error about 1 / sqrt(16,384) = 0.8% above.
 LG_NOMINAL_ENTRIES = 14
 
+# A frequent-item sketch that tracks this many words keeps them in a table of
+# 2**17 places, which puts every estimate within 3.5 / 2**17 = 1 / 37,000 of all words.
+TRACKED_WORDS = 98_304
+
 
 def distinct_estimate(col: str, lg_nominal_entries: int = LG_NOMINAL_ENTRIES):
     """Aggregate: estimated distinct values of ``col`` from a Theta sketch.
@@ -37,88 +31,27 @@ def distinct_estimate(col: str, lg_nominal_entries: int = LG_NOMINAL_ENTRIES):
     return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_nominal_entries)).cast("double")
 
 
+def _by_task_group(words_df: DataFrame, col: str) -> DataFrame:
+    return words_df.select(F.col(col).alias("word"), (F.spark_partition_id() % GROUPS).alias("group"))
+
+
 def approx_distinct(words_df: DataFrame, col: str = "word",
                     lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> DataFrame:
     """One row ``distinct_words_est``: estimated number of distinct values of ``col``."""
-    return words_df.agg(distinct_estimate(col, lg_nominal_entries).alias("distinct_words_est"))
-
-
-def _reduce(counts: pd.Series, m: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``m`` counters, all lowered by the (m+1)-th largest."""
-    counts = counts[counts > 0]
-    if len(counts) <= m:
-        return counts
-    top = counts.nlargest(m + 1)
-    cut = int(top.iloc[-1])
-    kept = top.iloc[:m] - cut
-    return kept[kept > 0]
-
-
-def _partition_summaries(m: int, fan_in: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        total = None
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            vc = pdf["word"].value_counts()
-            total = vc if total is None else total.add(vc, fill_value=0)
-            if len(total) > 4 * m:
-                total = _reduce(total, m)
-        if total is None:
-            total = pd.Series(dtype="int64")
-        summary = _reduce(total.astype("int64"), m)
-        yield pd.DataFrame({"grp": pid // fan_in, "word": summary.index.astype(str),
-                            "c": summary.values.astype("int64"), "n_seen": 0}).astype(
-            {"grp": "int64", "c": "int64", "n_seen": "int64"})
-        yield pd.DataFrame({"grp": [pid // fan_in], "word": [None], "c": [0], "n_seen": [seen]})
-    return run
-
-
-def _merge_group(m: int, fan_in: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        grp = int(pdf["grp"].iloc[0])
-        seen = int(pdf["n_seen"].sum())
-        words = pdf[pdf["word"].notna()]
-        merged = _reduce(words.groupby("word")["c"].sum().astype("int64"), m)
-        out = pd.DataFrame({"grp": grp // fan_in, "word": merged.index.astype(str),
-                            "c": merged.values.astype("int64"), "n_seen": 0})
-        tail = pd.DataFrame({"grp": [grp // fan_in], "word": [None], "c": [0], "n_seen": [seen]})
-        return pd.concat([out, tail], ignore_index=True).astype({"grp": "int64", "c": "int64", "n_seen": "int64"})
-    return run
-
-
-def heavy_hitters(words_df: DataFrame, m: int = 10_000, fan_in: int = 64, col: str = "word") -> DataFrame:
-    """A Misra-Gries summary of ``col``: rows ``(word, c, n_total)``.
-
-    ``c`` underestimates a word's true count by at most ``n_total / (m + 1)``;
-    every word whose true count exceeds that bound is present.  Memory per
-    task is O(m * fan_in) rows; the number of merge levels is
-    ``ceil(log_fan_in(partitions))``.
-    """
-    tokens = words_df.select(F.col(col).alias("word"))
-    parts = tokens.rdd.getNumPartitions()
-    level = tokens.mapInPandas(_partition_summaries(m, fan_in), SUMMARY_SCHEMA)
-    groups = max(1, math.ceil(parts / fan_in))
-    while True:
-        level = level.groupBy("grp").applyInPandas(_merge_group(m, fan_in), SUMMARY_SCHEMA)
-        if groups <= 1:
-            break
-        groups = math.ceil(groups / fan_in)
-    total = F.sum("n_seen").over(Window.partitionBy("grp"))
-    return (level.withColumn("n_total", total)
-            .where(F.col("word").isNotNull())
-            .select("word", "c", "n_total"))
-
-
-def approx_top(words_df: DataFrame, k: int = 100, m: int = 10_000, fan_in: int = 64,
-               col: str = "word") -> DataFrame:
-    """Up to ``k`` words with the greatest Misra-Gries estimates, as ``(word, n_est)``.
-
-    Every ``n_est`` is within ``N / (m + 1)`` below the true count, so with
-    ``m = 10,000`` the error stays under ``N / 10,000``.
+    merged = (_by_task_group(words_df, col).groupBy("group")
+              .agg(F.theta_sketch_agg("word", lg_nominal_entries).alias("sketch"))
+              .agg(F.theta_union_agg("sketch", lg_nominal_entries).alias("sketch")))
+    return merged.select(F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("distinct_words_est"))
+
+
+def approx_top(words_df: DataFrame, k: int = 100, tracked: int = TRACKED_WORDS, col: str = "word") -> DataFrame:
+    """Up to ``k`` words with the greatest estimated counts, as ``(word, n_est)``.
+
+    With the default ``tracked``, every estimate is within a ten-thousandth of
+    the number of all words.
     """
-    summary = heavy_hitters(words_df, m, fan_in, col)
-    return (summary.orderBy(F.col("c").desc(), F.col("word").asc()).limit(k)
-            .select("word", F.col("c").alias("n_est")))
+    merged = (_by_task_group(words_df, col).groupBy("group")
+              .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+              .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")))
+    return (merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("top"))
+            .select(F.col("top.item").alias("word"), F.col("top.count").alias("n_est")))

@@ -137,7 +137,7 @@ def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "running-count")
     lines = stream_table(spark, folder, "timed_lines", spark_schema(spark, TIMED_LINES_SCHEMA))
     _wait(jobs.running_word_counts(lines, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.schema("word string, n bigint").parquet(f"{work}/out")
+    return jobs.read_running_counts(spark, f"{work}/out")
 
 
 def topic_word_count_stream(spark: SparkSession, folder: str, topic: str = LOG_TOPIC) -> DataFrame:
@@ -149,7 +149,7 @@ def topic_word_count_stream(spark: SparkSession, folder: str, topic: str = LOG_T
     msgs = topic_stream(spark, folder, topic).dropDuplicates(POSITION)
     lines = msgs.select(utf8_text("value").alias("value"))
     _wait(jobs.running_word_counts(lines, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.schema("word string, n bigint").parquet(f"{work}/out")
+    return jobs.read_running_counts(spark, f"{work}/out")
 
 
 def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC) -> DataFrame:

@@ -200,7 +200,7 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The most frequent words with counts under-estimated by less than N/10,000
     (N the total word count), from mergeable Misra-Gries summaries."""
-    return sketches.approx_top(W.tokenize(text_lines(spark, folder)), k=k, m=10_000)
+    return sketches.approx_top(W.tokenize(text_lines(spark, folder)), k=k)
 
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.functions.binary import utf8_text
 from flumen.functions.records import field, has_three_fields, record_fields
@@ -294,16 +294,22 @@ def running_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, text_co
                         pattern: str = ASCII_WORD, trigger: dict | None = None):
     """A running count of every word, kept in the checkpoint's state store.
 
-    After each batch the full current result is written to ``out_dir``
-    (replacing the previous one), so readers always see counts over all
-    rows arrived so far.
+    Each batch writes only the words whose count it changed, into a folder of
+    its own, so readers never find the table missing; ``read_running_counts``
+    gives the current count of every word.
     """
     counts = (lines.select(F.explode(words(text_col, pattern)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_dir)
-    return start(counts.writeStream.outputMode("complete").foreachBatch(batch), checkpoint, trigger)
+        df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+    return start(counts.writeStream.outputMode("update").foreachBatch(batch), checkpoint, trigger)
+
+
+def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest count of every word; counts only grow, so that is the greatest."""
+    rows = spark.read.schema("word string, n bigint").option("recursiveFileLookup", "true").parquet(out_dir)
+    return rows.groupBy("word").agg(F.max("n").alias("n"))
 
 
 def record_values(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):

@@ -33,15 +33,15 @@ def test_running_count_survives_restart(spark):
     batches = [[(1, t, t, "a b a"), (1, t, t, "a b a")], [(2, t, t, "b c")]]
     _write_files(spark, f"{work}/in", batches[:1], LINES)
     jobs.running_word_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp").awaitTermination()
-    first = {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()}
+    first = {r["word"]: r["n"] for r in jobs.read_running_counts(spark, f"{work}/out").collect()}
     assert first == {"a": 4, "b": 2}
     _write_files(spark, f"{work}/in2", batches[1:], LINES)
     spark.read.parquet(f"{work}/in2").write.mode("append").parquet(f"{work}/in/part=1")
     jobs.running_word_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp").awaitTermination()
-    second = {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()}
+    second = {r["word"]: r["n"] for r in jobs.read_running_counts(spark, f"{work}/out").collect()}
     assert second == {"a": 4, "b": 3, "c": 1}
     jobs.running_word_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp").awaitTermination()
-    assert {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()} == second
+    assert {r["word"]: r["n"] for r in jobs.read_running_counts(spark, f"{work}/out").collect()} == second
 
 
 def test_windowed_stream_emits_closed_windows_and_drops_late_lines(spark):
@@ -120,7 +120,7 @@ def test_text_files_as_batch_and_stream(spark):
     assert {r["path"].rsplit("/", 2)[-2] for r in scanned} == {"one", "two"}
     lines = text_stream(spark, f"{work}/in", max_files_per_trigger=1, recursive=True)
     jobs.running_word_counts(lines, f"{work}/out", f"{work}/cp").awaitTermination()
-    assert {r["word"]: r["n"] for r in spark.read.parquet(f"{work}/out").collect()} == {"a": 3, "b": 1, "c": 1}
+    assert {r["word"]: r["n"] for r in jobs.read_running_counts(spark, f"{work}/out").collect()} == {"a": 3, "b": 1, "c": 1}
 
 
 def test_wide_column_stream_winner_holds_across_batches(spark):
