@@ -1,12 +1,15 @@
 """License notices in documents, by an exact set-similarity join with license templates.
 
-A sentence carries a template's label when it holds at least ``contained`` of
-the template's distinct words.  Template words are put in one order, rarest in
-the whole corpus first.  A sentence that qualifies must hold one of the first
-few of them (prefix filter), must be long enough (length filter), and is given
-up as soon as too many words in that order are missing (positional filter).
-So nearly all text is passed over after one table lookup per word, and no
-qualifying sentence is lost.
+A passage carries a template's label when it holds at least ``contained`` of
+the template's distinct words.  A passage is a sentence of any length, or a
+run of up to twice the template's words, whatever line breaks, comment marks
+and abbreviations stand in it; so notices wrapped over lines are found too.
+
+Template words are put in one order, rarest in the whole corpus first.  A
+passage that qualifies must hold one of the first few of them (prefix filter),
+must be long enough (length filter), and is given up as soon as too many words
+in that order are missing (positional filter).  So nearly all text is passed
+over after one table lookup per word, and no qualifying passage is lost.
 """
 
 from __future__ import annotations
@@ -88,15 +91,42 @@ def _sentence_breaks(words: Words) -> np.ndarray:
     return np.union1d(np.flatnonzero(ends), words.offsets)
 
 
-def _scan(templates: list[tuple[str, list[int], int]], phrases: list[tuple[str, list[int]]]):
-    """``templates``: label, words with the rarest first, and how many of them a sentence must hold."""
+def _held(order: list[int], needed: int, there: set[int]) -> int:
+    """How many words of ``order`` are in ``there``; 0 if fewer than ``needed``."""
+    missing = 0
+    for word in order:
+        missing += word not in there
+        if missing > len(order) - needed:
+            return 0
+    return len(order) - missing
+
+
+def _tightest(words: list[int], template: set[int], size: int, place: int) -> tuple[int, int, int]:
+    """The run of at most ``size`` words around ``place`` that holds most of a template's words, the shortest of these.
+
+    Returns how many it holds, and its first and last word.
+    """
+    latest: dict[int, int] = {}
+    best = (0, 0, 0)
+    for last, word in enumerate(words):
+        if word in template:
+            latest[word] = last
+            near = [at for at in latest.values() if at > last - size]
+            first = min(near)
+            if first <= place <= last and (len(near), first - last) > (best[0], best[1] - best[2]):
+                best = (len(near), first, last)
+    return best
+
+
+def _scan(templates: list[tuple[str, list[int], int, int]], phrases: list[tuple[str, list[int]]]):
+    """``templates``: label, words with the rarest first, how many of them a passage must hold, and a run's most words."""
     kinds = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()),
                                 ("score", pa.float64())]))
     schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()),
                         ("first_word", pa.int64()), ("last_word", pa.int64()), ("base_labels", pa.string()),
                         ("labels", pa.string()), ("score", pa.float64()), ("notices", kinds)])
     by_word: dict[int, list[int]] = {}
-    for i, (_, order, needed) in enumerate(templates):
+    for i, (_, order, needed, _) in enumerate(templates):
         for word in order[:len(order) - needed + 1]:
             by_word.setdefault(word, []).append(i)
     prefixes = _Vocabulary(list(by_word))
@@ -109,26 +139,32 @@ def _scan(templates: list[tuple[str, list[int], int]], phrases: list[tuple[str,
         breaks = _sentence_breaks(words)
         ends = np.searchsorted(words.starts, breaks)
         sentence = np.searchsorted(ends, at, side="right")
+        text = np.searchsorted(words.bounds, at, side="right") - 1
         seen = set()
-        for block, word in zip(sentence.tolist(), prefixes.hashes[which].tolist()):
-            low, high = int(ends[block - 1]) if block else 0, int(ends[block]) if block < len(ends) else len(words)
-            there = None
+        free = [0] * len(templates)  # the first word after each template's last notice
+        for place, block, t, word in zip(at.tolist(), sentence.tolist(), text.tolist(), prefixes.hashes[which].tolist()):
+            start, end = int(words.bounds[t]), int(words.bounds[t + 1])
             for i in by_word[word]:
-                label, order, needed = templates[i]
-                if (block, i) in seen or high - low < needed:
+                label, order, needed, size = templates[i]
+                if place < free[i]:
                     continue
-                seen.add((block, i))
-                there = there or set(hashes[low:high].tolist())
-                missing = 0
-                for other in order:
-                    missing += other not in there
-                    if missing > len(order) - needed:
-                        break
-                else:
-                    text = int(np.searchsorted(words.bounds, low, side="right")) - 1
-                    start = int(words.bounds[text])
-                    found.setdefault(text, []).append(
-                        (label, low - start, high - 1 - start, (len(order) - missing) / len(order)))
+                best = (0, 0, 0)
+                if (block, i) not in seen:
+                    seen.add((block, i))
+                    low = max(free[i], int(ends[block - 1]) if block else 0)
+                    high = int(ends[block]) if block < len(ends) else len(words)
+                    if high - low >= needed:
+                        best = (_held(order, needed, set(hashes[low:high].tolist())), low, high - 1)
+                low, high = max(start, free[i], place - size + 1), min(end, place + size)
+                if best[0] < len(order) and high - low >= needed:
+                    near = hashes[low:high].tolist()
+                    if _held(order, needed, set(near)) > best[0]:
+                        held, first, last = _tightest(near, set(order), size, place - low)
+                        if held >= needed and held > best[0]:
+                            best = (held, low + first, low + last)
+                if best[0]:
+                    free[i] = best[2] + 1
+                    found.setdefault(t, []).append((label, best[1] - start, best[2] - start, best[0] / len(order)))
         return found
 
     def base(words: Words, hashes: np.ndarray) -> dict[int, list[tuple[str, int, int, float]]]:
@@ -182,8 +218,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = keyed(docs, id_col, text_col)
     words = [(label, list(dict.fromkeys(_hashes(text)))) for label, text in templates]
     often = _frequencies(texts, _Vocabulary([w for _, own in words for w in own]))
-    ordered = [(label, sorted(own, key=lambda w: (often.get(w, 0), w)), -int(-contained * len(own) // 1))
-               for label, own in words]
+    ordered = [(label, sorted(own, key=lambda w: (often.get(w, 0), w)), -int(-contained * len(own) // 1),
+                2 * len(_hashes(text))) for (label, own), (_, text) in zip(words, templates)]
     found = texts.mapInArrow(
         _scan(ordered, [(label, _hashes(phrase)) for phrase, label in phrases]),
         "key long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "

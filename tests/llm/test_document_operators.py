@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from flumen.llm.bin_completion import complete_bins, least_bins
 from flumen.llm.fingerprints import compare_with_edits
-from flumen.llm.license_scan import scan_licenses
+from flumen.llm.license_scan import TEMPLATES, scan_licenses
 from flumen.llm.line_dedup import drop_site_boilerplate
 from flumen.llm.packing import pack_documents
 from flumen.llm.piece_sampling import decode_pieces, encode_texts, load_pieces, sample_pieces
@@ -88,6 +89,26 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert scan_licenses(docs).count() == len(TEXTS) + 1 and scan_licenses(empty).count() == 0
 
 
+def test_every_license_template_is_found_plain_and_wrapped(spark):
+    rows = []
+    for label, text in TEMPLATES:
+        wrapped = textwrap.wrap(text, 30)
+        for form in (text, "\n".join(wrapped), "/*\n * " + "\n * ".join(wrapped) + "\n */\nint main() {}"):
+            rows.append((len(rows), f"Some text before.\n\n{form}\n\nSome text after.", label))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    for r in scan_licenses(docs).join(docs, "doc_id").collect():
+        own = [n for n in r["notices"] if n["label"] == r["label"] and n["score"] == 1]
+        assert own and r["label"] in r["labels"].split(","), r["text"]
+
+
+def test_license_words_of_two_texts_or_far_apart_are_no_notice(spark):
+    texts = ["Released under the", "MIT License", "Released under\n" + "other words\n" * 20 + "the MIT License",
+             "Released under the\nMIT License\nReleased under the\nMIT License"]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    found = {r["doc_id"]: [(n["label"], n["first_word"], n["last_word"]) for n in r["notices"]] for r in rows}
+    assert found == {0: [], 1: [], 2: [], 3: [("mit", 0, 4), ("mit", 5, 9)]}
+
+
 def test_sampled_pieces_restore_every_text(docs, empty):
     model = tokenizer_file("piece_bpe_32k.model")
     encoded = encode_texts(docs, model)
