@@ -11,8 +11,10 @@ nor a task ever holds it all.  The surprise of a text is a sum over its words
 and word pairs:
 
 1. Pairs of trusted text are counted in shards.  From the counts, each word
-   and each pair seen at least twice gets a *cost*: what it adds to the
-   surprise of a text, compared with unknown words.
+   and each pair gets a *cost*: what it adds to the surprise of a text,
+   compared with unknown words.  A pair seen once costs trusted texts nothing,
+   as they are judged as if it had been seen once less; so such pairs are left
+   out where a bitmap tells that no other text holds them.
 2. The most frequent entries, up to a fixed number, are sent to every task.
    They would be the hot keys of a join.  So is a bitmap of fixed size that
    tells for most unknown words and pairs that the model lacks them.
@@ -38,21 +40,18 @@ _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 
 # ``cost`` is the change of surprise by an entry, ``unseen_cost`` the same had it
 # been seen once less, which is how a trusted text is judged.  A pair's count is
-# discounted by how often such counts are accidents; pairs seen once give their
-# whole count to the single words.
+# discounted by how often such counts are accidents; the single words get the rest.
 _COSTS = """
 WITH context AS (
-  SELECT before AS gram, sum(n) AS total, sum(CASE n WHEN 1 THEN 1 WHEN 2 THEN {d2} ELSE {d3} END) / sum(n) AS rest
+  SELECT before AS gram, sum(n) AS total, sum(CASE n WHEN 1 THEN {d1} WHEN 2 THEN {d2} ELSE {d3} END) / sum(n) AS rest
   FROM {pairs} GROUP BY before
 ), alone AS (
   SELECT word AS gram, count(*) AS befores, sum(n) AS n FROM {pairs} GROUP BY word
-), often AS (
-  SELECT before, word, n, n - if(n = 2, {d2}, {d3}) AS sure,
-         CASE n WHEN 2 THEN 0 WHEN 3 THEN 2 - {d2} ELSE n - 1 - {d3} END AS unseen_sure
-  FROM {pairs} WHERE n > 1
 ), known AS (
-  SELECT before, word, often.n, sure, unseen_sure, total * rest * (befores + 0.5) / {mass} AS other
-  FROM often JOIN context ON before = context.gram JOIN alone ON word = alone.gram
+  SELECT before, word, used.n, total * rest * (befores + 0.5) / {mass} AS other,
+         used.n - CASE used.n WHEN 1 THEN {d1} WHEN 2 THEN {d2} ELSE {d3} END AS sure,
+         CASE used.n WHEN 1 THEN 0 WHEN 2 THEN 1 - {d1} WHEN 3 THEN 2 - {d2} ELSE used.n - 1 - {d3} END AS unseen_sure
+  FROM {used} AS used JOIN context ON before = context.gram JOIN alone ON word = alone.gram
 )
 SELECT shiftleft(before, 1) ^ word AS gram, n, float(-ln(1 + sure / other)) AS cost,
        float(-ln(1 + unseen_sure / other)) AS unseen_cost FROM known
@@ -91,6 +90,22 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["before", "word", "n"])
 
 
+def _marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each entry's bit is set; true for every entry that the bitmap was made from."""
+    return bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
+
+
+def _used(bitmap):
+    """Pairs seen more than once, and those that the bitmap marks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
+            yield batch.filter(pa.array((batch["n"].to_numpy() > 1) | _marked(bitmap.value, before << np.uint64(1) ^ word)))
+
+    return run
+
+
 def _costs_of_texts(frequent, bitmap):
     """Per text, the cost of its frequent entries; and its other entries, which are still to be joined."""
     schema = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()),
@@ -104,7 +119,7 @@ def _costs_of_texts(frequent, bitmap):
                 inside = text[1:] == text[:-1]
                 grams = np.r_[sequence, (sequence[:-1] << np.uint64(1) ^ sequence[1:])[inside]]
                 text = np.r_[text, text[1:][inside]]
-                there = bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
+                there = _marked(bits, grams)
                 grams, text = grams[there], text[there]
                 at = np.searchsorted(held, grams)
                 known = held[np.minimum(at, len(held) - 1)] == grams if len(held) else np.zeros(len(grams), bool)
@@ -119,18 +134,26 @@ def _costs_of_texts(frequent, bitmap):
     return run
 
 
-def _train(texts: DataFrame) -> tuple[DataFrame, float]:
-    """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word."""
-    counted = texts.mapInArrow(_count_pairs, "before long, word long, n long").groupBy("before", "word")
+def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
+    """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word.
+
+    ``others`` are the texts to judge besides the trusted ``texts``.
+    """
+    kinds = "before long, word long, n long"
+    held = _bitmap(others.mapInArrow(_count_pairs, kinds).selectExpr("shiftleft(before, 1) ^ word AS gram"))
+    used = _used(texts.sparkSession.sparkContext.broadcast(held))
+    counted = texts.mapInArrow(_count_pairs, kinds).groupBy("before", "word")
     with staged_for(counted.agg(F.sum("n").alias("n")), "pairs") as pairs:
         seen = pairs.agg(F.count(F.lit(1)).alias("pairs"),
                          *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
         share = (seen.n1 + 1) / (seen.n1 + 2 * seen.n2 + 2)
+        d1 = min(0.9, max(0.1, 1 - 2 * share * seen.n2 / (seen.n1 + 1)))
         d2 = min(1.9, max(0.1, 2 - 3 * share * seen.n3 / (seen.n2 + 1)))
         d3 = min(2.9, max(0.1, 3 - 4 * share * seen.n4 / (seen.n3 + 1)))
         mass = seen.pairs + 0.5 * (pairs.select("word").distinct().count() + 1)
-        sql = _COSTS.format(pairs="{pairs}", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
-        return staged(texts.sparkSession.sql(sql, pairs=pairs), "costs"), float(np.log(2 * mass))
+        sql = _COSTS.format(pairs="{pairs}", used="{used}", d1=f"{d1:.6f}D", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
+        costs = texts.sparkSession.sql(sql, pairs=pairs, used=pairs.mapInArrow(used, kinds))
+        return staged(costs, "costs"), float(np.log(2 * mass))
 
 
 def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,9 +167,9 @@ def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.n
     return grams[order], found["cost"].to_numpy()[order], found["unseen_cost"].to_numpy()[order]
 
 
-def _bitmap(model: DataFrame) -> np.ndarray:
-    """One bit per entry, at a place that its number gives; its size does not depend on the model's."""
-    found = (model.groupBy(F.shiftrightunsigned("gram", 64 - BITMAP_BITS).alias("place"))
+def _bitmap(entries: DataFrame) -> np.ndarray:
+    """One bit per entry, at a place that its number gives; its size does not depend on theirs."""
+    found = (entries.groupBy(F.shiftrightunsigned("gram", 64 - BITMAP_BITS).alias("place"))
              .agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow())
     bits = np.zeros(1 << BITMAP_BITS, np.uint64)
     bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
@@ -178,7 +201,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     parts = [key, F.xxhash64(lang_col).alias("lang"), F.col(text_col).alias("text")]
     good = docs.join(ids, id_col, "left_semi").select(*parts)
 
-    model, unknown = _train(good)
+    model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
     run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)), spark.sparkContext.broadcast(_bitmap(model)))
     entries = docs.select(*parts).mapInArrow(
         run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")

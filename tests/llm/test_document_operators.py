@@ -202,18 +202,19 @@ def _perplexity(text: str, trusted: list[str]) -> float:
     counts = Counter(pair for t in trusted for pair in pairs(t.split()))
     n1, n2, n3, n4 = (sum(n == i for n in counts.values()) for i in (1, 2, 3, 4))
     y = (n1 + 1) / (n1 + 2 * n2 + 2)
+    d1 = min(0.9, max(0.1, 1 - 2 * y * n2 / (n1 + 1)))
     d2, d3 = min(1.9, max(0.1, 2 - 3 * y * n3 / (n2 + 1))), min(2.9, max(0.1, 3 - 4 * y * n4 / (n3 + 1)))
     befores = Counter(word for _, word in counts)
     total, cut = Counter(), Counter()
     for (before, _), n in counts.items():
         total[before] += n
-        cut[before] += {1: 1, 2: d2}.get(n, d3)
+        cut[before] += {1: d1, 2: d2}.get(n, d3)
     surprise = []
     for before, word in pairs(text.split()):
         n = counts[before, word]
         p = (befores[word] + 0.5) / (len(counts) + 0.5 * (len(befores) + 1))
         if total[before]:
-            p = (n - min(n, {1: 1, 2: d2}.get(n, d3)) + cut[before] * p) / total[before]
+            p = (n - min(n, {1: d1, 2: d2}.get(n, d3)) + cut[before] * p) / total[before]
         surprise.append(-np.log(p))
     return float(np.exp(np.mean(surprise)))
 
