@@ -23,7 +23,7 @@ and word pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ from flumen.llm.wordscan import Words, chunks
 SENT_IDS = 10_000_000
 # The bitmap has 2 ** BITMAP_BITS words of 64 bits (16 MB).
 BITMAP_BITS = 21
+# Tasks hand on their bitmaps in so many compressed sections, which are merged apart from each other.
+SECTIONS = 256
 _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 
 # ``cost`` is the change of surprise by an entry, ``unseen_cost`` the same had it
@@ -79,12 +81,17 @@ def _sequences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return sequence[full], text[full], count
 
 
+def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All words and marks that follow another one, after those that they follow."""
+    sequence, text, _ = _sequences(part)
+    inside = text[1:] == text[:-1]
+    return sequence[:-1][inside], sequence[1:][inside]
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch):
-            sequence, text, _ = _sequences(part)
-            inside = text[1:] == text[:-1]
-            before, word = sequence[:-1][inside], sequence[1:][inside]
+            before, word = _pairs(part)
             _, at, n = np.unique(before << np.uint64(1) ^ word, return_index=True, return_counts=True)
             yield pa.record_batch([before[at].view(np.int64), word[at].view(np.int64), n],
                                   names=["before", "word", "n"])
@@ -140,7 +147,7 @@ def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
     ``others`` are the texts to judge besides the trusted ``texts``.
     """
     kinds = "before long, word long, n long"
-    held = _bitmap(others.mapInArrow(_count_pairs, kinds).selectExpr("shiftleft(before, 1) ^ word AS gram"))
+    held = _bitmap(others, _grams_of_texts)
     used = _used(texts.sparkSession.sparkContext.broadcast(held))
     counted = texts.mapInArrow(_count_pairs, kinds).groupBy("before", "word")
     with staged_for(counted.agg(F.sum("n").alias("n")), "pairs") as pairs:
@@ -167,13 +174,42 @@ def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.n
     return grams[order], found["cost"].to_numpy()[order], found["unseen_cost"].to_numpy()[order]
 
 
-def _bitmap(entries: DataFrame) -> np.ndarray:
+def _grams_of_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for part in chunks(batch):
+        before, word = _pairs(part)
+        yield before << np.uint64(1) ^ word
+
+
+def _grams_of_model(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield batch["gram"].to_numpy().view(np.uint64)
+
+
+def _bitmap(rows: DataFrame, grams_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
     """One bit per entry, at a place that its number gives; its size does not depend on theirs."""
-    found = (entries.groupBy(F.shiftrightunsigned("gram", 64 - BITMAP_BITS).alias("place"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow())
-    bits = np.zeros(1 << BITMAP_BITS, np.uint64)
-    bits[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
+    size = (8 << BITMAP_BITS) // SECTIONS
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << BITMAP_BITS, np.uint64)
+        for batch in batches:
+            for grams in grams_of(batch):
+                place = (grams >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                np.bitwise_or.at(bits, place, np.uint64(1) << (grams & np.uint64(63)))
+        parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(bits, SECTIONS)]
+        yield pa.record_batch([pa.array(range(SECTIONS), pa.int32()), pa.array(parts, pa.binary())],
+                              names=["section", "bits"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        bits = np.zeros(size // 8, np.uint64)
+        for part in table["bits"]:
+            bits |= np.frombuffer(pa.decompress(part.as_buffer(), size, "zstd"), np.uint64)
+        return pa.table({"section": table["section"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    kinds = "section int, bits binary"
+    found = rows.mapInArrow(mark, kinds).groupBy("section").applyInArrow(merge, kinds).toArrow()
+    bits = np.zeros((SECTIONS, size // 8), np.uint64)
+    for section, part in zip(found["section"].to_pylist(), found["bits"]):
+        bits[section] = np.frombuffer(part.as_buffer(), np.uint64)
+    return bits.ravel()
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -202,7 +238,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     good = docs.join(ids, id_col, "left_semi").select(*parts)
 
     model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
-    run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)), spark.sparkContext.broadcast(_bitmap(model)))
+    run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
+                          spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)))
     entries = docs.select(*parts).mapInArrow(
         run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")
     # Copies of a text add up under one key; their number cancels out.
