@@ -8,6 +8,10 @@ are.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 
@@ -27,39 +31,66 @@ def least_bins(counts: np.ndarray, capacity: int) -> int:
     return best
 
 
-def fillings(counts: np.ndarray, room: int, waste: int, most: int = 6) -> list[tuple[int, ...]]:
+def fillings(counts: np.ndarray, room: int, waste: int, most: int = 6, looks: int = 300) -> list[tuple[int, ...]]:
     """Up to ``most`` ways to fill ``room`` with items so that at most ``waste`` stays free, fullest first.
 
-    A filling is left out if one item could take the place of two of its
-    items without using less room: whatever packing it allows, the other
-    filling allows too.
+    A filling has any number of items.  It is left out if one spare item could
+    take the place of two of its items without using less room: whatever
+    packing it allows, the other filling allows too.  ``looks`` bounds the
+    partial fillings that are tried for each size.
     """
+    number = counts.tolist()
+    lengths = [x for x in np.flatnonzero(counts[:room + 1]).tolist() if x]
+    # Bit s of sums[i] tells whether some items of the i least lengths fill s exactly.
+    sums = [1]
+    for length in lengths:
+        reached, left, step = sums[-1], min(number[length], room // length), 1
+        while left:
+            taken = min(step, left)
+            reached |= reached << taken * length
+            left, step = left - taken, 2 * step
+        sums.append(reached & (2 << room) - 1)
+
     found: list[tuple[int, ...]] = []
-    there = counts > 0
     for free in range(min(waste, room) + 1):
         full = room - free
         if full == 0:
             return found + [()]
-        if full < len(counts) and there[full]:
+        if full < len(number) and number[full]:
             # One item that fills the room dominates every other filling of the same size.
             return found + [(full,)]
-        for third in [0, *np.flatnonzero(there[:full // 3 + 1])[:8].tolist()]:
-            rest = full - third
-            high = np.arange((rest + 1) // 2, min(rest, len(counts)))
-            high = high[(high >= third) & there[high] & there[rest - high] & (rest - high >= max(1, third))]
-            for first in high[::-1][:most].tolist():
-                filling = tuple(x for x in (first, rest - first, third) if x)
-                enough = all(counts[x] >= filling.count(x) for x in filling)
-                if enough and not (third and _dominated(there, filling, free)):
-                    found.append(filling)
-                if len(found) >= most:
-                    return found
+        tried = 0
+
+        def complete(upto: int, rest: int, items: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+            """Add items of the ``upto`` least lengths that fill ``rest``, the largest first."""
+            nonlocal tried
+            if not rest:
+                yield items
+                return
+            for i in range(bisect_right(lengths, rest, 0, upto) - 1, -1, -1):
+                if not sums[i + 1] >> rest & 1 or tried >= looks:
+                    return
+                length = lengths[i]
+                for times in range(min(number[length], rest // length), 0, -1):
+                    if sums[i] >> rest - times * length & 1:
+                        tried += 1
+                        more = items + (length,) * times
+                        if not _dominated(number, more, len(items), free):
+                            ways = complete(i, rest - times * length, more)
+                            # One way for each largest item: ways that differ in small items lead to like packings.
+                            yield from ways if items else islice(ways, 1)
+
+        found += islice(complete(len(lengths), full, ()), most - len(found))
+        if len(found) >= most:
+            return found
     return found
 
 
-def _dominated(there: np.ndarray, filling: tuple[int, ...], free: int) -> bool:
-    pairs = [(a, b) for i, a in enumerate(filling) for b in filling[i + 1:]]
-    return any(there[a + b:a + b + free + 1].any() for a, b in pairs)
+def _dominated(number: list[int], items: tuple[int, ...], known: int, free: int) -> bool:
+    """Whether a spare item could replace two of ``items``, at least one of them after the first ``known``."""
+    last = items[-1]
+    pairs = {last + x for x in items[:known]} | ({2 * last} if len(items) - known > 1 else set())
+    return any(number[x] > items.count(x) for pair in pairs for x in range(pair, min(pair + free + 1, len(number))))
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:

@@ -68,6 +68,19 @@ def test_bin_completion_finds_the_fewest_bins(items, bins):
     assert all(sum(filling) <= 10 for filling, _ in plan)
 
 
+def test_bin_completion_fills_bins_with_many_short_items():
+    few = np.bincount([11, 11, 11, 13, 13, 14, 14, 15, 17, 17, 17, 23, 23], minlength=101)
+    many = np.bincount(np.random.default_rng(1).integers(100, 201, 3000), minlength=1025)
+    for counts, capacity in ((few, 100), (many, 1024)):
+        plan = complete_bins(counts, capacity)
+        assert sum(times for _, times in plan) == least_bins(counts, capacity)
+        held = Counter()
+        for filling, times in plan:
+            assert sum(filling) <= capacity
+            held.update({x: n * times for x, n in Counter(filling).items()})
+        assert held == {x: n for x, n in enumerate(counts.tolist()) if n}
+
+
 def test_boilerplate_lines_go_per_site(spark):
     rows = [(i, f"Menu \nstory {i}\n\nshared", "a", i) for i in range(20)]
     rows += [(100 + i, f"story\nMenu {'' if i else 'x'}", "b" if i else None, i) for i in range(3)] + [(200, None, "a", 0)]
