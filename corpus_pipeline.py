@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.llm.line_dedup import drop_site_boilerplate
-from flumen.llm.ngram_join import near_duplicate_groups
+from flumen.llm.ngram_join import linked_keys
 from flumen.llm.packing import pack_documents
 from flumen.llm.quality_model import keep_good
 from flumen.llm.queries import tokenizer_file, trusted_ids
 from flumen.llm.substring_dedup import drop_repeats
-from flumen.llm.tables import staged
+from flumen.llm.tables import key_of, staged
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,11 +30,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    groups = staged(near_duplicate_groups(docs), "groups")
-    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+    """One document of each group of near duplicates: the one with the least id, or any if none has an id."""
+    groups = staged(linked_keys(docs), "groups")
+    if not groups.groupBy("key").count().where("count > 1").isEmpty():
         docs = docs.distinct()  # rows that the table holds more than once
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+        # Documents without ids and with one text share a key; texts without words are no copies.
+        nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        one = docs.where(nameless).groupBy("text").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+        docs = docs.where(~nameless).unionByName(one)
+    others = groups.where("key <> root").select("key")
+    return docs.join(others, key_of("doc_id", "text") == others["key"], "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -258,6 +258,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row with a null id is grouped by its text and has the id null.  Other
     columns are not read.  An id must not stand for two different texts.
     """
+    return linked_keys(docs, id_col, text_col, n, percent, block, block_words).select(
+        given_id("key").alias(id_col), F.col("n").alias("n_shingles"), given_id("root").alias("component_id"))
+
+
+def linked_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
+                percent: int = 80, block: int = 2048, block_words: int = 2_000_000) -> DataFrame:
+    """The groups of ``near_duplicate_groups`` by row keys (``tables.key_of``), which are never null.
+
+    Returns ``key``, ``n`` (n-grams) and ``root`` (the least key in the group) of every row.
+    """
     spark = docs.sparkSession
     texts = keyed(docs, id_col, text_col)
     survey = staged(texts.mapInArrow(_survey(n), "kind int, key long, n long, class long"), "sets")
@@ -299,7 +309,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .groupBy("family", "low", "high").applyInArrow(_family_links(n, percent), "a long, b long"))
     groups = connected(links).withColumnRenamed("node", "first")
 
-    found = (sizes.join(classes, ["class", "n"], "left").join(groups, "first", "left")
-             .withColumn("root", F.coalesce("root", "first", "key")))
-    return found.select(given_id("key").alias(id_col), F.col("n").alias("n_shingles"),
-                        given_id("root").alias("component_id"))
+    return (sizes.join(classes, ["class", "n"], "left").join(groups, "first", "left")
+            .withColumn("root", F.coalesce("root", "first", "key")).select("key", "n", "root"))

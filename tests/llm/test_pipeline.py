@@ -21,6 +21,17 @@ def test_stages_hand_on_documents_and_end_in_sequences(spark, data_root, name):
     assert pieces.select("doc_id").distinct().count() == docs.where("text <> ''").count()
 
 
+def test_near_copies_without_ids_leave_one_document(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in ("road", "hill"))
+    rows = [(None, first, "a"), (None, first + " end", "a"), (7, first + " stop", "a"), (None, second, "a"),
+            (None, second, "b"), (None, second + " end", "a"), (None, "alone", "a"), (None, "", "a"), (None, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    left = [(r["doc_id"], r["text"].split(" ")[0]) for r in kept.collect()]
+    assert sorted(left, key=str) == sorted([(7, "road0"), (None, "hill0"), (None, "alone"), (None, ""), (None, "")], key=str)
+
+
 def test_pipeline_runs_on_an_empty_table(spark, data_root, tmp_path):
     source = os.path.join(data_root, "sf0.001")
     for name in ("documents", "labels"):
