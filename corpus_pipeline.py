@@ -48,8 +48,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the remaining documents with their token ids and places in sequences of 1024 tokens."""
-    return pack_documents(docs.where("text <> ''"), tokenizer_file("byte_bpe_50k.json"), with_ids=True)
+    """Pieces of the remaining documents with their token ids and places in sequences of 1024 tokens.
+
+    A document whose text became empty is its end mark alone.
+    """
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

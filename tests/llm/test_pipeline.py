@@ -18,7 +18,7 @@ def test_stages_hand_on_documents_and_end_in_sequences(spark, data_root, name):
         assert 0 < docs.count() <= before
         before = docs.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert pieces.select("doc_id").distinct().count() == docs.where("text <> ''").count()
+    assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
 def test_near_copies_without_ids_leave_one_document(spark):
@@ -32,6 +32,11 @@ def test_near_copies_without_ids_leave_one_document(spark):
     assert sorted(left, key=str) == sorted([(7, "road0"), (None, "hill0"), (None, "alone"), (None, ""), (None, "")], key=str)
 
 
+def test_documents_with_empty_text_are_packed(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, ""), (3, None)], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {1, 2, 3}
+
+
 def test_pipeline_runs_on_an_empty_table(spark, data_root, tmp_path):
     source = os.path.join(data_root, "sf0.001")
     for name in ("documents", "labels"):
