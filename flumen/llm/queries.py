@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.llm.fingerprints import compare_with_edits
 from flumen.llm.license_scan import scan_licenses
 from flumen.llm.line_dedup import drop_site_boilerplate
+from flumen.llm.minmax_dedup import near_duplicate_classes
 from flumen.llm.ngram_join import near_duplicate_groups
 from flumen.llm.packing import pack_documents
+from flumen.llm.periodic_runs import collapse_runs
 from flumen.llm.piece_sampling import encode_texts
 from flumen.llm.quality_model import judge_quality
 from flumen.llm.quality_rules import judge_documents
 from flumen.llm.sharding import shard_documents
 from flumen.llm.substring_dedup import remove_repeats
+from flumen.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +89,29 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(_table(spark, folder, "documents"), 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document at a similarity of 0.85, and the one that stays."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its runs, the one with the most periods, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs)
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # Runs are sorted by start and period, so that the first one of equal exponent stays.
+    most = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)),
+                       lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    return (found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(line, lambda x: F.concat(x, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding with its error, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

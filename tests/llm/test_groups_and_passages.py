@@ -33,7 +33,7 @@ def corpus():
     return list(enumerate(texts)) + [(3, texts[3])]
 
 
-def expected_groups(rows):
+def expected_groups(rows, percent=80):
     sets = {}
     for key, text in rows:
         words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -46,7 +46,7 @@ def expected_groups(rows):
         for a in sets:
             for b in sets:
                 shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 80 * len(sets[a] | sets[b]) and least[b] < least[a]:
+                if shared and 100 * shared >= percent * len(sets[a] | sets[b]) and least[b] < least[a]:
                     least[a], changed = least[b], True
     return {key: (len(sets[key]), least[key]) for key in sets}
 
