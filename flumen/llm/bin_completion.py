@@ -147,7 +147,7 @@ def _search(counts: np.ndarray, capacity: int, bins: int, steps: int) -> list[tu
     return None
 
 
-def complete_bins(counts: np.ndarray, capacity: int, steps: int = 400) -> list[tuple[tuple[int, ...], int]]:
+def complete_bins(counts: np.ndarray, capacity: int, steps: int = 4000) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[length]`` items of each length into few bins of ``capacity``.
 
     Returns fillings with the number of bins that take them.  The search tries

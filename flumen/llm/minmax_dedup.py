@@ -162,16 +162,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     least = staged(met.groupBy("bucket").agg(F.min("key").alias("family"), F.count(F.lit(1)).alias("met"))
                    .where("met > 1").drop("met"), "buckets")
     members = staged(met.join(least, "bucket").select("key", "n", "family").distinct(), "families")
-    parts = (members.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("words"))
-             .select("family", F.greatest(F.ceil(F.col("members") / block), F.ceil(F.col("words") / block_words))
-                     .cast("int").alias("parts")))
-    members = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    large = staged(members.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("words"))
+                   .select("family", F.greatest(F.ceil(F.col("members") / block), F.ceil(F.col("words") / block_words))
+                           .cast("int").alias("parts")).where("parts > 1"), "large-families")
+    members = (members.join(large, "family", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+               .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     seats = members.withColumn("part", F.explode(F.when(F.col("key") == F.col("family"), every).otherwise(F.array("part"))))
     seats = seats.select("key", "family", "part", F.lit(0).alias("other"), F.lit(False).alias("apart"))
     links = staged(_compare(texts, seats, n, percent), "links")
     groups = connected(links)
-    if not parts.where("parts > 1").isEmpty():
+    if not large.isEmpty():
         more = staged(_compare(texts, _across_parts(members, groups), n, percent), "links")
         groups = connected(links.unionByName(more))
 

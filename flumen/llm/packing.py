@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from flumen.llm.bin_completion import complete_bins
 from flumen.llm.tables import given_id, keyed, numbered, staged
@@ -43,6 +44,23 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _patient(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """The token ids of a text.
+
+    ``byte_bpe`` is fast but gives up on white space of about a million
+    characters; such texts go to the tokenizer that the file was made for.
+    """
+    try:
+        return byte_bpe(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient(path).encode(text, add_special_tokens=False).ids
+
+
 def cut(length: int, capacity: int) -> list[int]:
     """Where the pieces of a document of ``length`` tokens start; only the first may be short."""
     return [0, *range(length % capacity or capacity, length, capacity)]
@@ -52,12 +70,11 @@ def _pieces(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
     names = ["key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(tokenizer)
         for batch in batches:
             for part in chunks(batch):
                 rows, all_ids = [], []
                 for key, text in zip(part["key"].to_pylist(), part["text"].to_pylist()):
-                    ids = np.array(encoding.encode(text, allowed_special="all") + [end_id], "<u4")
+                    ids = np.array(token_ids(tokenizer, text) + [end_id], "<u4")
                     starts = cut(len(ids), capacity)
                     for piece, (start, past) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                         rows.append((key, piece, start, past - start, crc32(ids[start:past].tobytes())))

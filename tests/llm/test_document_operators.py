@@ -59,6 +59,14 @@ def test_packing_holds_every_token_once(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000, "x" * 1_000_000])
+def test_packing_takes_very_long_texts(spark, text):
+    path = tokenizer_file("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    pieces = pack_documents(docs, path, with_ids=True).where("doc_id = 1").orderBy("piece").collect()
+    assert [i for r in pieces for i in r["ids"]] == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [2]
+
+
 @pytest.mark.parametrize("items,bins", [([6, 5, 5, 4, 4, 3, 3], 3), ([10] * 4, 4), ([7, 7, 3, 3, 2, 8], 3), ([], 0)])
 def test_bin_completion_finds_the_fewest_bins(items, bins):
     counts = np.bincount(items, minlength=11) if items else np.zeros(11, int)
