@@ -47,7 +47,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _DAY_MICROS = 86_400_000_000
 
 
-def utc_wall_clock(ts: Column) -> Column:
+def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of ``ts`` as TIMESTAMP_NTZ, whatever the session zone.
 
     Built by interval arithmetic from the epoch (no zone conversion at all),
@@ -61,8 +61,8 @@ def utc_wall_clock(ts: Column) -> Column:
                                                    seconds.cast("decimal(18,6)"))
 
 
-def dated_bound(ts: Column) -> Column:
-    """A window bound as UTC text ``yyyyMMdd'T'HHmmss``.
+def dated_bound(ts: Column | str) -> Column:
+    """A window bound as UTC text ``yyyyMMdd'T'HHmmss``, with any fraction of a second after a point.
 
     Formatted from the zone-free UTC wall clock's text form; ``date_format``
     is avoided because it reads its input through the session zone.
@@ -72,5 +72,7 @@ def dated_bound(ts: Column) -> Column:
 
 
 def parse_dated_bound(text: Column) -> Column:
-    """Inverse of ``dated_bound``: the instant named by UTC text ``yyyyMMdd'T'HHmmss``."""
-    return F.to_timestamp(F.concat(text, F.lit("Z")), "yyyyMMdd'T'HHmmssX")
+    """Inverse of ``dated_bound``: the instant named by UTC text ``yyyyMMdd'T'HHmmss``, with any fraction of a second."""
+    seconds = F.to_timestamp(F.concat(F.substring(text, 1, 15), F.lit("Z")), "yyyyMMdd'T'HHmmssX")
+    fraction = F.concat(F.lit("0"), F.substring(text, 16, 7)).cast("decimal(7,6)")
+    return F.timestamp_micros(F.unix_micros(seconds) + (fraction * 1_000_000).cast("bigint"))

@@ -33,17 +33,19 @@ def resolve_writes(cells: DataFrame, order_col: str | Column = "seq") -> DataFra
     return cells.groupBy(*CELL).agg(F.max_by("value", order).alias("value"))
 
 
-def live_cells(versions: DataFrame) -> DataFrame:
+def live_cells(versions: DataFrame, rank: str | None = None) -> DataFrame:
     """The live value and version of every cell that has one.
 
     One aggregation per cell: the greatest (version, value) Put and the
-    greatest delete version; the Put is live only when strictly newer.
+    greatest delete version; the Put is live only when strictly newer.  With
+    ``rank``, versions of a greater rank are newer whatever their time.
     """
-    kind = F.col("kind")
-    best_put = F.max(F.when(kind == PUT, F.struct("version", "value"))).alias("p")
-    last_delete = F.max(F.when(kind == DELETE, F.col("version"))).alias("d")
+    kind, age = F.col("kind"), [rank, "version"] if rank else ["version"]
+    best_put = F.max(F.when(kind == PUT, F.struct(*age, "value"))).alias("p")
+    last_delete = F.max(F.when(kind == DELETE, F.struct(*age))).alias("d")
     per_cell = versions.groupBy(*CELL).agg(best_put, last_delete)
-    alive = F.col("p").isNotNull() & (F.col("d").isNull() | (F.col("p.version") > F.col("d")))
+    newer = F.struct(*[F.col(f"p.{c}") for c in age]) > F.col("d")
+    alive = F.col("p").isNotNull() & (F.col("d").isNull() | newer)
     return per_cell.where(alive).select(*CELL, F.col("p.value").alias("value"),
                                         F.col("p.version").alias("version"))
 

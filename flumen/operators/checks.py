@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
-from flumen.session import scratch_dir
+from flumen.session import scratch_dir, staged
 
 
 class BagMismatch(AssertionError):
@@ -32,24 +32,48 @@ class BagMismatch(AssertionError):
         return self._side("surplus")
 
 
-def bag_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
+def _differing_buckets(actual: DataFrame, expected: DataFrame, buckets: int) -> DataFrame:
+    """The buckets of rows (by hash) in which the bags differ, from sums that no order of rows changes."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        one, two = F.xxhash64(*df.columns), F.xxhash64(F.lit(1), *df.columns)
+        # Sums of 32 bits each cannot overflow below two billion rows in a bucket.
+        parts = [sign * F.shiftrightunsigned(one, 32), sign * one.bitwiseAND(0xFFFFFFFF),
+                 sign * F.shiftrightunsigned(two, 32), sign * two.bitwiseAND(0xFFFFFFFF)]
+        return df.select(F.pmod(one, F.lit(buckets)).alias("_bucket"), F.lit(sign).alias("s0"),
+                         *[part.alias(f"s{i}") for i, part in enumerate(parts, 1)])
+    sums = [F.sum(f"s{i}").alias(f"s{i}") for i in range(5)]
+    both = signed(actual, 1).unionByName(signed(expected, -1)).groupBy("_bucket").agg(*sums)
+    return both.where(" OR ".join(f"s{i} <> 0" for i in range(5))).select("_bucket")
+
+
+def bag_differences(actual: DataFrame, expected: DataFrame, buckets: int = 4096) -> DataFrame:
     """Rows by multiplicity: ``side='missing'`` for copies only in expected,
     ``'surplus'`` for copies only in actual.  Equal bags give no rows.
 
-    ``exceptAll`` is a shuffle aggregate on the whole row, so it scales with
-    the data and never gathers a bag in one place.
+    One aggregation of both bags finds the buckets of rows that differ; this
+    runs at once.  Only the rows of those buckets are then compared, so equal
+    bags are never shuffled.
     """
     cols = actual.columns
     expected = expected.select(*cols)
+    differing = staged(_differing_buckets(actual, expected, buckets), "differing-buckets")
+    if differing.isEmpty():
+        return actual.where("false").select(F.lit("missing").alias("side"), *cols)
+    actual, expected = (df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+                        .join(differing, "_bucket", "left_semi").select(*cols) for df in (actual, expected))
     missing = expected.exceptAll(actual).select(F.lit("missing").alias("side"), *cols)
     surplus = actual.exceptAll(expected).select(F.lit("surplus").alias("side"), *cols)
     return missing.unionByName(surplus)
 
 
-def assert_same_bag(actual: DataFrame, expected: DataFrame) -> None:
-    """Fail unless ``actual`` equals ``expected`` as a bag, after writing every difference to a report folder."""
+def assert_same_bag(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Fail unless ``actual`` equals ``expected`` as a bag, after writing every difference to a report folder.
+
+    Returns the (empty) report."""
     spark = actual.sparkSession
     report = scratch_dir(spark, "bag-differences")
     bag_differences(actual, expected).write.parquet(report)
-    if not spark.read.parquet(report).isEmpty():
+    written = spark.read.parquet(report)
+    if not written.isEmpty():
         raise BagMismatch(spark, report)
+    return written

@@ -22,10 +22,10 @@ from flumen.operators import checks
 from flumen.operators import windows as Wn
 from flumen.operators import words as W
 from flumen.operators.records import to_documents, to_typed_rows, typed_rows_and_problems
-from flumen.session import scratch_dir
+from flumen.session import scratch_dir, staged
 from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.relational import append_by_position, append_once, create_table, declared_columns
-from flumen.sinks.text import (parse_count_lines, read_windowed_text, write_text,
+from flumen.sinks.text import (add_to_windows, parse_count_lines, read_windowed_text, write_text,
                                write_windowed_text)
 from flumen.sources.kafka import POSITION, distinct_messages, messages_from_table, of_topic
 from flumen.sources.tables import read_table
@@ -146,6 +146,24 @@ def event_time_window_count_job(spark: SparkSession, folder: str, size: str = TE
                                size, shards, count_blank_lines=False).output
 
 
+def late_window_repair_job(spark: SparkSession, folder: str, size: str = TEN_MINUTES, delay_ms: int = 0,
+                           shards: int = 3, work: str | None = None) -> DataFrame:
+    """Publish word counts per window without late lines, then add the late lines to the windows they touch.
+
+    A line is late when it arrives ``delay_ms`` or more after its window
+    ended.  Returns the corrected counts next to the published ones.  Folders
+    of other windows stay as they were published.
+    """
+    work = work or scratch_dir(spark, "window-repair")
+    lines = read_table(spark, folder, "timed_lines").select("line_id", "ts", "arrived_at", "value").distinct()
+    placed = Wn.assign_windows(lines, "ts", size, keep=["arrived_at", "value"])
+    late = F.unix_micros("arrived_at") - F.unix_micros("window_end") >= F.lit(1000 * delay_ms)
+    counts = lambda rows: W.count_words(rows, by=tuple(Wn.BOUNDS))
+    published = counts(placed.where(~late)).select(*Wn.BOUNDS, F.concat_ws(": ", "word", "n").alias("line"))
+    write_windowed_text(published, f"{work}/windows", col="line", shards=shards)
+    return add_to_windows(counts(placed.where(late)), f"{work}/windows", f"{work}/repair", shards)
+
+
 def guarded_table_append(counts: DataFrame, table: str, columns: list[tuple[str, str, bool]],
                          location: str | None = None) -> None:
     """Append rows to catalog table ``table`` (``db.name``), creating the database and
@@ -171,14 +189,14 @@ def guarded_table_append(counts: DataFrame, table: str, columns: list[tuple[str,
 def guarded_table_append_job(spark: SparkSession, folder: str, table: str = "word_counts",
                              database: str | None = None) -> DataFrame:
     """Append the word counts of ``text_lines`` to a catalog table declared in
-    ``target_columns``; returns the table.  ``database`` may hold the table already;
+    ``target_columns``; returns the appended rows.  ``database`` may hold the table already;
     without it, the job makes a database of its own."""
     columns = declared_columns(read_table(spark, folder, "target_columns"), table)
-    counts = W.count_words(read_table(spark, folder, "text_lines").select("value"))
+    counts = staged(W.count_words(read_table(spark, folder, "text_lines").select("value")), "word-counts")
     location = scratch_dir(spark, "catalog")
     db = database or "flumen_" + location.rsplit("-", 1)[-1][:12]
     guarded_table_append(counts, f"{db}.{table}", columns, location)
-    return spark.table(f"{db}.{table}")
+    return counts
 
 
 # ---------------------------------------------------------------- text sinks
@@ -252,9 +270,9 @@ def malformed_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_declared_table(spark: SparkSession, target_columns: DataFrame, table_name: str,
-                          qualified_name: str, location: str) -> None:
+                          qualified_name: str, location: str, by_load: bool = False) -> None:
     """Create catalog table ``qualified_name`` with the columns declared for ``table_name``."""
-    create_table(spark, qualified_name, declared_columns(target_columns, table_name), location)
+    create_table(spark, qualified_name, declared_columns(target_columns, table_name), location, by_load=by_load)
 
 
 def append_person_messages_once(messages: DataFrame, table: str, ledger_dir: str, staging_dir: str) -> None:

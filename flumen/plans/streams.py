@@ -7,21 +7,27 @@ checkpoint folder, and returns the job's output read back from its sink.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from flumen.functions.binary import utf8_text
 from flumen.operators.cells import CELL, cells_to_rows
-from flumen.operators.checks import assert_same_bag, bag_differences
+from flumen.operators.checks import assert_same_bag
 from flumen.plans.cells import store_over
+from flumen.plans.jobs import DEFAULT_PATTERN
 from flumen.plans.windows import event_time_counts
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sinks.documents import DocumentCollection
 from flumen.sinks.text import parse_count_lines, read_windowed_text
-from flumen.sources.kafka import POSITION, messages_from_table, of_topic
+from flumen.sources.kafka import messages_from_table, of_topic
 from flumen.sources.tables import stream_table
 from flumen.streaming import jobs
+from flumen.streaming.counters import counter_totals
+
+log = logging.getLogger("flumen.streams")
 
 PERSON_TOPIC = "user-records"
 LOG_TOPIC = "audit-lines"
@@ -125,7 +131,10 @@ def stream_windowed_count_job(spark: SparkSession, folder: str, delay: str = "0
     Returns the written counts read back from the folders."""
     work = scratch_dir(spark, "windowed-stream")
     lines = stream_table(spark, folder, "timed_lines", spark_schema(spark, TIMED_LINES_SCHEMA))
-    _wait(jobs.windowed_count_folders(lines, f"{work}/out", f"{work}/checkpoint", delay=delay))
+    for query in (jobs.windowed_count_folders(lines, f"{work}/out", f"{work}/checkpoint", delay=delay),
+                  jobs.blank_line_counter(lines, f"{work}/counters", f"{work}/checkpoint-lines")):
+        _wait(query)
+    log.info("windowed stream counters %s", counter_totals(spark, f"{work}/counters"))
     try:
         return parse_count_lines(read_windowed_text(spark, f"{work}/out"))
     except AnalysisException:
@@ -141,15 +150,36 @@ def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_word_count_stream(spark: SparkSession, folder: str, topic: str = LOG_TOPIC) -> DataFrame:
-    """Running word counts over the text values of a log topic read as a stream.
+    """Word counts over the text values of a log topic read as a stream, redelivered copies counted once."""
+    work = scratch_dir(spark, "topic-count")
+    _wait(jobs.message_word_counts(topic_stream(spark, folder, topic), f"{work}/out", f"{work}/checkpoint"))
+    return jobs.read_message_word_counts(spark, f"{work}/out")
 
-    Redelivered copies are removed by position in the streaming state.
+
+def topic_archive_job(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Archive all topics as they stream in, every message once; returns the archive.
+
+    A later run with the same ``archive`` folder goes on where the last one stopped.
     """
-    work = scratch_dir(spark, "topic-count")
-    msgs = topic_stream(spark, folder, topic).dropDuplicates(POSITION)
-    lines = msgs.select(utf8_text("value").alias("value"))
-    _wait(jobs.running_word_counts(lines, f"{work}/out", f"{work}/checkpoint"))
-    return jobs.read_running_counts(spark, f"{work}/out")
+    archive = archive or f"{scratch_dir(spark, 'archive')}/messages"
+    _wait(jobs.archive(messages_from_table(spark, folder, streaming=True), archive, f"{archive}-checkpoint"))
+    return jobs.read_archive(spark, archive)
+
+
+def stream_counters_job(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN,
+                        work: str | None = None) -> DataFrame:
+    """Blank lines and distinct words that match ``pattern`` or not, over text lines arriving as a stream.
+
+    A later run with the same ``work`` folder goes on counting.
+    """
+    work = work or scratch_dir(spark, "counters")
+    lines = stream_table(spark, folder, "text_lines", spark_schema(spark, RECORD_LINES_SCHEMA))
+    for query in (jobs.blank_line_counter(lines, f"{work}/lines", f"{work}/checkpoint-lines"),
+                  jobs.word_match_counter(lines, f"{work}/words", f"{work}/checkpoint-words", pattern)):
+        _wait(query)
+    totals = counter_totals(spark, f"{work}/lines", f"{work}/words")
+    return spark.createDataFrame([(name, totals.get(name, 0)) for name in ("emptyLines", "matchedWords", "unmatchedWords")],
+                                 "counter string, n bigint")
 
 
 def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON_TOPIC) -> DataFrame:
@@ -164,8 +194,7 @@ def stream_batch_agreement(spark: SparkSession, folder: str, topic: str = PERSON
         _wait(jobs.record_values(topic_stream(spark, folder, topic), f"{work}/out", f"{work}/checkpoint"))
     streamed = spark.read.schema("value string").parquet(f"{work}/out")
     batch = of_topic(messages_from_table(spark, folder), topic).select(utf8_text("value").alias("value"))
-    assert_same_bag(streamed, batch)
-    diff = bag_differences(streamed, batch)
+    diff = assert_same_bag(streamed, batch)
     return diff.select(F.when(F.col("side") == "surplus", "stream_only").otherwise("batch_only").alias("side"),
                        "value")
 

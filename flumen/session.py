@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every flumen job relies on: UTC event times, adaptive execution
 # (partition coalescing and skew splitting at run time), Arrow transfer for
@@ -69,6 +69,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/flumen/{name}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder under the shared checkpoint folder, and read back."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Set ``fallback`` as the checkpoint folder only when the session has none."""
     try:

@@ -3,6 +3,8 @@
 ``CellStore`` keeps a store as Parquet cell versions: existing content (any
 number of read-only version folders) plus a folder this store appends new Put
 versions to.  Readers resolve live values with ``operators.cells.live_cells``.
+What the store wrote is newer than its existing content, whatever that is dated;
+the time of its last write is kept beside its folder.  A write thus reads no cells.
 ``write_with_client`` sends resolved cells to an external wide-column
 database through a client the caller supplies, in batches per partition.
 """
@@ -10,6 +12,7 @@ database through a client the caller supplies, in batches per partition.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -18,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from flumen.operators.cells import (CELL, as_put_versions, explode_writes, live_cells,
                                     resolve_writes)
+from flumen.sources.notes import read_note, write_note
 
 VERSION_SCHEMA = ("row_key binary, family string, qualifier string, version timestamp, "
                   "kind string, value binary")
@@ -30,7 +34,6 @@ class CellStore:
         self.spark = spark
         self.write_path = write_path
         self.base_paths = list(base_paths)
-        self._last_version: dt.datetime | None = None
 
     def _written(self) -> DataFrame | None:
         try:
@@ -40,14 +43,14 @@ class CellStore:
             return None
 
     def versions(self) -> DataFrame:
-        """Every stored cell version."""
-        frames = [self.spark.read.parquet(p).select(*CELL, "version", "kind", "value")
+        """Every stored cell version, and whether this store wrote it."""
+        frames = [self.spark.read.parquet(p).select(*CELL, "version", "kind", "value", F.lit(False).alias("written"))
                   for p in self.base_paths]
         written = self._written()
         if written is not None:
-            frames.append(written)
+            frames.append(written.withColumn("written", F.lit(True)))
         if not frames:
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
+            return self.spark.createDataFrame([], f"{VERSION_SCHEMA}, written boolean")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -55,20 +58,14 @@ class CellStore:
 
     def live(self) -> DataFrame:
         """Live cells ``(row_key, family, qualifier, value, version)``."""
-        return live_cells(self.versions())
+        return live_cells(self.versions(), rank="written")
 
     def next_version(self) -> dt.datetime:
-        """Write time for the next batch: now, and always after every version that is stored."""
-        if self._last_version is None:
-            newest = self.versions().agg(F.unix_millis(F.max("version"))).first()[0]
-            if newest is not None:
-                self._last_version = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(milliseconds=newest)
-        now = dt.datetime.now(dt.timezone.utc)
-        now = now.replace(microsecond=now.microsecond // 1000 * 1000)
-        if self._last_version is not None and now <= self._last_version:
-            now = self._last_version + dt.timedelta(milliseconds=1)
-        self._last_version = now
-        return now
+        """Write time for the next batch: now, and always after the store's last write."""
+        clock = f"{self.write_path.rstrip('/')}-clock"
+        millis = max(time.time_ns() // 1_000_000, (read_note(self.spark, clock) or 0) + 1)
+        write_note(self.spark, clock, millis)
+        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(milliseconds=millis)
 
     def put_cells(self, cells: DataFrame, order_col: str = "seq", batch_id: int | None = None) -> None:
         """Apply cell writes ``(order_col, row_key, family, qualifier, value)``.

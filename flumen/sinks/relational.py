@@ -1,16 +1,25 @@
 """Relational sinks: insert by column position into an existing table.
 
-Targets are catalog tables (``insertInto`` binds by position) or JDBC tables.
+Targets are catalog tables (inserts bind by position) or JDBC tables.
 Neither path creates a missing target; both read the target's columns first.
+
+A catalog table may have a partition column ``load`` besides its declared
+columns.  Its rows can be written by load, and writing a load again replaces it:
+a job that stops after its insert and is run again leaves every row once.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flumen.sources.tables import is_directory
+from flumen.sources.kafka import POSITION
+from flumen.sources.notes import read_note, write_note
+from flumen.streaming.ledger import handled_offsets, mark_handled, unhandled
+
+LOAD = "load"
 
 # Declared SQL types and the Spark type each is stored as.  Character types
 # of any length are stored as STRING so long values are kept whole.
@@ -46,23 +55,35 @@ def declared_columns(target_columns: DataFrame, table_name: str) -> list[tuple[s
 
 
 def create_table(spark: SparkSession, table: str, columns: list[tuple[str, str, bool]],
-                 location: str, fmt: str = "parquet") -> None:
-    """Create a catalog table with the declared columns at ``location`` if it is missing."""
+                 location: str, fmt: str = "parquet", by_load: bool = False) -> None:
+    """Create a catalog table with the declared columns at ``location`` if it is missing.
+
+    ``by_load`` adds the partition column ``load``.
+    """
     cols = ", ".join(f"`{n}` {t}" + ("" if nullable else " NOT NULL") for n, t, nullable in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt} LOCATION '{location}'")
+    extra, parts = (f", {LOAD} STRING", f"PARTITIONED BY ({LOAD})") if by_load else ("", "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}{extra}) USING {fmt} {parts} LOCATION '{location}'")
 
 
-def append_by_position(df: DataFrame, table: str) -> None:
+def append_by_position(df: DataFrame, table: str, load: str | None = None) -> None:
     """Insert rows into an existing catalog table, binding values by position.
 
     Fails before writing when the table is missing or its column count
-    differs from the rows'.  No upsert: repeated rows are all kept.
+    differs from the rows'.  No upsert: repeated rows are all kept.  With
+    ``load``, rows that the same load wrote before are replaced, if the table
+    keeps its rows by load.
     """
     spark = df.sparkSession
     target = spark.table(table).columns            # raises if the table is missing
-    if len(target) != len(df.columns):
+    by_load = target[-1] == LOAD and len(target) == len(df.columns) + 1
+    if len(target) - by_load != len(df.columns):
         raise ValueError(f"{table} has {len(target)} columns, rows have {len(df.columns)}")
-    df.toDF(*target).write.insertInto(table)
+    if by_load:
+        kind = "INTO" if load is None else "OVERWRITE"
+        spark.sql(f"INSERT {kind} TABLE {table} PARTITION ({LOAD} = '{load or 'other'}') SELECT * FROM {{rows}}",
+                  rows=df.toDF(*target[:-1]))
+    else:
+        df.toDF(*target).write.insertInto(table)
     spark.catalog.refreshTable(table)
 
 
@@ -81,24 +102,30 @@ def jdbc_append_by_position(df: DataFrame, url: str, table: str,
     df.toDF(*target).write.jdbc(url, table, mode="append", properties=props)
 
 
-def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str,
-                position: tuple[str, ...] = ("topic", "partition", "offset")) -> None:
-    """Append rows to ``table`` so that a row whose ``position`` was written before
-    (in this run or an earlier one) is never written again.
+def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str) -> None:
+    """Append rows to ``table`` so that a message whose ``topic, partition, offset`` was
+    written before (in this run or an earlier one) is never written again.
 
-    The positions already written live in ``ledger_dir``.  New rows are first
-    written to ``staging_dir`` (cutting lineage, so a lost executor cannot
-    change what gets appended), then appended to the table, then recorded in
-    the ledger.  The anti-join against the ledger is a shuffle join keyed by
-    position, so the ledger may grow without bound.  Rows sharing a position
-    must be copies (as redeliveries are); each is written once.
+    New rows are first written to ``staging_dir`` (cutting lineage, so a lost
+    executor cannot change what gets appended), then to the table as one load,
+    and then their positions to ``ledger_dir``.  Loads are numbered by the
+    complete ones.  A run that stops in between is thus repeated under the same
+    number by the next run, and replaces its rows in a table that keeps its
+    rows by load.  Rows sharing a position must be copies (as redeliveries
+    are); each is written once.
     """
     spark = rows.sparkSession
-    pos = list(position)
-    new = rows.distinct()
-    if is_directory(spark, ledger_dir):
-        new = new.join(spark.read.parquet(ledger_dir).select(*pos), pos, "left_anti")
+    ledger = handled_offsets(spark, ledger_dir)
+    number = (read_note(spark, f"{ledger_dir}/complete") or 0)
+    new = unhandled(rows, [c for c in rows.columns if c not in POSITION], ledger, number)
     new.write.mode("errorifexists").parquet(staging_dir)
+    new.unpersist()
     staged = spark.read.parquet(staging_dir)
-    append_by_position(staged.drop(*pos), table)
-    staged.select(*pos).write.mode("append").parquet(ledger_dir)
+    append_by_position(staged.drop(*POSITION), table, load_name(ledger_dir, number))
+    mark_handled(staged, ledger, number)
+    write_note(spark, f"{ledger_dir}/complete", number + 1)
+
+
+def load_name(writer: str, number: int) -> str:
+    """The name of a load: who writes (a ledger or checkpoint folder), and its number."""
+    return f"{sha256(writer.encode()).hexdigest()[:16]}-{number}"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flumen.functions.time import dated_bound, parse_dated_bound
+from flumen.sources.tables import is_directory, is_file
 
 WINDOW_DIR = "window"
 
@@ -54,12 +55,21 @@ def write_windowed_text(df: DataFrame, out_dir: str, col: str = "value", shards:
     writer.text(out_dir)
 
 
+def _window_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    if not is_directory(spark, out_dir):
+        return spark.createDataFrame([], f"value string, {WINDOW_DIR} string")
+    return spark.read.schema(f"value string, {WINDOW_DIR} string").text(out_dir, lineSep="\n")
+
+
+def _bounds() -> list[Column]:
+    """The bounds of a window, from its folder's name."""
+    bounds = F.split(F.col(WINDOW_DIR), "-")
+    return [parse_dated_bound(F.get(bounds, i)).alias(name) for i, name in enumerate(("window_start", "window_end"))]
+
+
 def read_windowed_text(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows written by ``write_windowed_text``: window bounds parsed from the folder names."""
-    df = spark.read.schema(f"value string, {WINDOW_DIR} string").text(out_dir, lineSep="\n")
-    bounds = F.split(F.col(WINDOW_DIR), "-")
-    return df.select(parse_dated_bound(F.get(bounds, 0)).alias("window_start"),
-                     parse_dated_bound(F.get(bounds, 1)).alias("window_end"), "value")
+    return spark.read.schema(f"value string, {WINDOW_DIR} string").text(out_dir, lineSep="\n").select(*_bounds(), "value")
 
 
 def parse_count_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -68,3 +78,30 @@ def parse_count_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     m = F.regexp_extract(text, r"\A(.*): ([0-9]+)\z", 1)
     n = F.regexp_extract(text, r"\A(.*): ([0-9]+)\z", 2)
     return lines.select(*[c for c in lines.columns if c != col], m.alias("word"), n.cast("bigint").alias("n"))
+
+
+def add_to_windows(added: DataFrame, out_dir: str, staging_dir: str, shards: int = 3) -> DataFrame:
+    """Add word counts ``(window_start, window_end, word, n)`` to the published folders of their windows.
+
+    Only the folders of these windows are read and replaced.  Returns each
+    word whose count rises, with ``n_published`` (0 if it was absent) and
+    ``n_corrected``.  The new content is written to ``staging_dir`` first: a
+    run that stops while it replaces folders is completed by calling this
+    again with the same ``staging_dir``, and adds nothing twice.
+    """
+    spark, window = added.sparkSession, window_folder(F.col("window_start"), F.col("window_end"))
+    if not is_file(spark, f"{staging_dir}/corrected/_SUCCESS"):
+        (added.select(window.alias(WINDOW_DIR), "word", F.col("n").alias("n_added")).where("n_added > 0")
+         .write.mode("overwrite").parquet(f"{staging_dir}/added"))
+        # The condition holds for all rows; with it Spark reads only the folders that the join needs.
+        added = spark.read.parquet(f"{staging_dir}/added").where("n_added > 0")
+        touched = added.select(WINDOW_DIR).distinct()
+        published = parse_count_lines(_window_lines(spark, out_dir).join(touched, WINDOW_DIR, "left_semi"))
+        count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+        (published.join(added, [WINDOW_DIR, "word"], "full")
+         .select(WINDOW_DIR, "word", count("n").alias("n_published"), (count("n") + count("n_added")).alias("n_corrected"))
+         .write.mode("overwrite").parquet(f"{staging_dir}/corrected"))
+    corrected = spark.read.parquet(f"{staging_dir}/corrected").select(*_bounds(), "word", "n_published", "n_corrected")
+    lines = corrected.select("window_start", "window_end", F.concat_ws(": ", "word", "n_corrected").alias("line"))
+    write_windowed_text(lines, out_dir, col="line", shards=shards, replace_windows=True)
+    return corrected.where("n_corrected > n_published")

@@ -15,14 +15,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _on_storage(spark: SparkSession, path: str):
+    """The cluster's file system and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _on_storage(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _on_storage(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``; none if it does not exist."""
+    fs, hpath = _on_storage(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(hpath) if x.isDirectory()] if fs.exists(hpath) else []
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the table's files as a stream (new files are picked up as they land).

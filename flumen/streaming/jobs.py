@@ -5,12 +5,10 @@ after the last committed micro-batch.  Sinks run inside ``foreachBatch``:
 each micro-batch is an ordinary DataFrame, written with batch writers.  A
 message that is delivered again, in the same batch or a later one, counts
 once: a ledger beside the checkpoint holds the positions of earlier batches.
-Delivery is at least once: a batch replayed after a crash is harmless for the
-wide-column store (same live values) and is skipped by the position ledger of
-``append_once``.  File-backed outputs (documents,
-cells, quarantine, printed records) are written per micro-batch into
-``batch_id=<n>`` folders with overwrite, so a replayed batch replaces its
-own earlier attempt; only relational ``insertInto`` appends may repeat it.
+Delivery is at least once: a batch replayed after a crash replaces its own
+earlier attempt.  File-backed outputs (documents, cells, quarantine, printed
+records) have a ``batch_id=<n>`` folder per micro-batch, relational tables a
+``load`` partition; a table without that column may get a replayed batch twice.
 """
 
 from __future__ import annotations
@@ -20,18 +18,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flumen.functions.binary import utf8_text
-from flumen.functions.records import field, has_three_fields, record_fields
+from flumen.functions.records import field, has_three_fields, parse_int_id, record_fields
 from flumen.functions.text import ASCII_WORD, words
-from flumen.functions.time import TEN_MINUTES, tumbling
-from flumen.operators.records import person_cells, to_typed_rows, typed_rows_and_problems
-from flumen.operators.words import observe_blank_lines
+from flumen.functions.time import TEN_MINUTES, tumbling, utc_wall_clock
+from flumen.operators.records import person_cells, record_problem, to_typed_rows, typed_rows_and_problems
+from flumen.operators.words import blank_line_count, count_words, match_counts
 from flumen.sinks.cells import CellStore
 from flumen.sinks.console import print_lines
 from flumen.sinks.documents import DocumentCollection
-from flumen.sinks.relational import append_by_position
+from flumen.sinks.keyed import DELETED, KeyedTable
+from flumen.sinks.relational import append_by_position, load_name
 from flumen.sinks.text import write_windowed_text
-from flumen.sources.kafka import POSITION, distinct_messages
-from flumen.streaming.ledger import first_deliveries, newest_per_key
+from flumen.sources.kafka import MESSAGE_SCHEMA, POSITION
+from flumen.sources.tables import is_directory
+from flumen.streaming.counters import add_counts
+from flumen.streaming.ledger import BatchTables, first_deliveries, newest_per_key
 from flumen.streaming.runner import start
 
 # Fills a store with the rows of a micro-batch, given the rows and the batch's id.
@@ -111,13 +112,92 @@ def to_wide_column(messages: DataFrame, store: CellStore, checkpoint: str,
     queries = [start(winners.writeStream.outputMode("update").foreachBatch(write_cells),
                      f"{checkpoint}/cells", trigger)]
     if quarantine_dir:
-        def write_quarantine(df: DataFrame, batch_id: int) -> None:
-            _quarantine(distinct_messages(df, ["value", "reason"]), quarantine_dir, batch_id)
-        bad = rows.where(F.col("reason").isNotNull())
-        queries.append(start(bad.writeStream.foreachBatch(write_quarantine), f"{checkpoint}/quarantine", trigger))
+        queries.append(_quarantine_stream(rows, quarantine_dir, f"{checkpoint}/quarantine", trigger))
     return queries
 
 
+def _quarantine_stream(rows: DataFrame, quarantine_dir: str, checkpoint: str, trigger: dict | None):
+    """Set aside the messages that have a ``reason``, each one once."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(df, ["value", "reason"], _positions(checkpoint), batch_id)
+        try:
+            _quarantine(fresh, quarantine_dir, batch_id)
+        finally:
+            fresh.unpersist()
+    return start(rows.where(F.col("reason").isNotNull()).writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def _person_changes(messages: DataFrame) -> DataFrame:
+    """Each message as a person's new row or deletion, or with a reason why it is neither."""
+    text, gone = utf8_text("value"), F.col("value").isNull()
+    parts, key = record_fields(text), parse_int_id(utf8_text("key"))
+    reason = F.when(gone, F.when(key.isNull(), F.lit("no_id"))).otherwise(record_problem(text, parts))
+    return messages.select(*POSITION, text.alias("value"),
+                           F.when(gone, key).otherwise(parse_int_id(field(parts, 0))).alias("id"),
+                           field(parts, 1).alias("name"), field(parts, 2).alias("email"),
+                           gone.alias(DELETED), reason.alias("reason"))
+
+
+def to_current_people(messages: DataFrame, people: KeyedTable, checkpoint: str,
+                      quarantine_dir: str | None = None, trigger: dict | None = None):
+    """Keep a table of people current: the newest record of an id replaces its rows, a
+    message without a value deletes them.
+
+    Per id the message with the greatest (offset, partition) wins, across all
+    micro-batches; the streaming state holds one winner per id.  A batch
+    changes the table in one step, and a replayed batch is left out.  Messages
+    that are neither a record nor a deletion are set aside by a second query
+    with its own checkpoint.  Returns the started queries.
+    """
+    rows = _person_changes(messages)
+    winners = (rows.where(F.col("reason").isNull()).groupBy("id")
+               .agg(F.max(F.struct("offset", "partition", DELETED, "name", "email")).alias("last")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        changes = df.select("id", "last.name", "last.email", f"last.{DELETED}").persist()
+        try:
+            people.apply(changes, checkpoint, batch_id)
+        finally:
+            changes.unpersist()
+
+    queries = [start(winners.writeStream.outputMode("update").foreachBatch(batch), f"{checkpoint}/people", trigger)]
+    if quarantine_dir:
+        queries.append(_quarantine_stream(rows, quarantine_dir, f"{checkpoint}/quarantine", trigger))
+    return queries
+
+
+ARCHIVED = ["topic", "partition", "offset", "day", "key", "value", "timestamp", "timestampType"]
+
+
+def archive(messages: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None):
+    """Every message once and byte for byte into Parquet files, in a folder per topic and UTC day.
+
+    A late message goes to the folder of its own day.  ``read_archive`` gives
+    the messages back in the layout of their topic.
+    """
+    columns = [c for c in MESSAGE_SCHEMA.names if c not in POSITION]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(df, columns, _positions(checkpoint), batch_id)
+        try:
+            dated = fresh.select("*", utc_wall_clock(F.col("timestamp")).cast("date").alias("day"), F.lit(batch_id).alias("batch_id"))
+            # A rebalanced write gives a large day several files and small days one.
+            (dated.hint("rebalance", "topic", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("topic", "day", "batch_id").parquet(folder))
+        finally:
+            fresh.unpersist()
+    return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived messages, with the ``day`` of each."""
+    kinds = {f.name: f.dataType.simpleString() for f in MESSAGE_SCHEMA} | {"day": "date"}
+    schema = ", ".join(f"{c} {kinds[c]}" for c in ARCHIVED)
+    if not is_directory(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(folder).select(*ARCHIVED)
+
+
 def to_relational(messages: DataFrame, table: str, checkpoint: str,
                   quarantine_dir: str | None = None, trigger: dict | None = None):
     """Person records into relational ``table`` as typed rows bound by position.
@@ -137,8 +217,8 @@ def to_relational(messages: DataFrame, table: str, checkpoint: str,
                  .write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id)))
             good = checked.where(F.col("reason").isNull()).select(
                 F.col("_id").alias("id"), F.col("_name").alias("name"), F.col("_email").alias("email"))
-            append_by_position(good, table)
-            spark.catalog.refreshTable(table)
+            append_by_position(good, table, load_name(checkpoint, batch_id))
+            spark.catalog.refreshTable(table)  # the batch runs in a session of its own
         finally:
             checked.unpersist()
             fresh.unpersist()
@@ -255,11 +335,9 @@ def windowed_counts(lines: DataFrame, out_dir: str, checkpoint: str, size: str =
     (greatest time seen minus ``delay``) passes its end; later lines are dropped.
 
     Redeliveries sharing ``dedup_col`` are removed within the watermark, so
-    the deduplication state is bounded too.  Blank input lines are counted
-    as the ``emptyLines`` counter of observation ``"windowed_counts"``
-    (sum it with ``runner.observed_totals``).
+    the deduplication state is bounded too.  ``blank_line_counter`` counts the
+    blank lines among the same input.
     """
-    lines = observe_blank_lines(lines, "windowed_counts")
     src = lines.where(F.col(ts_col).isNotNull()).withWatermark(ts_col, delay)
     if dedup_col:
         src = src.dropDuplicatesWithinWatermark([dedup_col])
@@ -290,6 +368,32 @@ def windowed_count_folders(lines: DataFrame, out_dir: str, checkpoint: str, size
     return start(counts.writeStream.outputMode("append").foreachBatch(batch), checkpoint, trigger)
 
 
+def blank_line_counter(lines: DataFrame, counters: str, checkpoint: str, text_col: str = "value",
+                       trigger: dict | None = None):
+    """Count the blank lines of a stream as ``emptyLines`` in the counters file ``counters``."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        add_counts(df.sparkSession, counters, batch_id, blank_line_count(df, text_col).first().asDict())
+    return start(lines.select(text_col).writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def word_match_counter(lines: DataFrame, counters: str, checkpoint: str, word_pattern: str, text_col: str = "value",
+                       pattern: str = ASCII_WORD, trigger: dict | None = None):
+    """Count the distinct words of a stream that match ``word_pattern`` as a whole, and the others.
+
+    A word counts once, in the batch that brings it first; the streaming state
+    holds the words seen.  The counters are ``matchedWords`` and ``unmatchedWords``.
+    """
+    found = lines.select(F.explode(words(text_col, pattern)).alias("word")).dropDuplicates(["word"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        add_counts(df.sparkSession, counters, batch_id, match_counts(df, word_pattern).first().asDict())
+    return start(found.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def _count_tables(spark: SparkSession, out_dir: str, merge=F.max) -> BatchTables:
+    return BatchTables(spark, out_dir, "word string, n bigint", lambda rows: rows.groupBy("word").agg(merge("n").alias("n")))
+
+
 def running_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, text_col: str = "value",
                         pattern: str = ASCII_WORD, trigger: dict | None = None):
     """A running count of every word, kept in the checkpoint's state store.
@@ -302,14 +406,36 @@ def running_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, text_co
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        tables = _count_tables(df.sparkSession, out_dir)
+        tables.before(batch_id)  # merges old batches from time to time
+        tables.write(df, batch_id)
     return start(counts.writeStream.outputMode("update").foreachBatch(batch), checkpoint, trigger)
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest count of every word; counts only grow, so that is the greatest."""
-    rows = spark.read.schema("word string, n bigint").option("recursiveFileLookup", "true").parquet(out_dir)
-    return rows.groupBy("word").agg(F.max("n").alias("n"))
+    return _count_tables(spark, out_dir).read()
+
+
+def message_word_counts(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Word counts over the text values of a topic, each message once however often it comes.
+
+    Each batch writes the counts of its own new messages;
+    ``read_message_word_counts`` adds them up.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
+        try:
+            tables = _count_tables(df.sparkSession, out_dir, F.sum)
+            tables.before(batch_id)
+            tables.write(count_words(fresh.select(utf8_text("value").alias("value"))), batch_id)
+        finally:
+            fresh.unpersist()
+    return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
+
+
+def read_message_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _count_tables(spark, out_dir, F.sum).read()
 
 
 def record_values(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):

@@ -1,52 +1,130 @@
-"""What earlier micro-batches of a stream have handled, kept as tables on shared storage.
+"""What earlier micro-batches of a stream have handled, kept on shared storage.
 
-Each batch has a folder of its own, and only the folders of earlier batches
-are consulted.  A replayed batch thus ignores its own first attempt and
-replaces it.
+Handled messages are not listed one by one.  Each range of 32,768 offsets of a
+topic partition is one row with a bit per offset, so that a log of a billion
+messages takes about 30,000 rows, and most of these hold equal bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flumen.sources.kafka import POSITION, distinct_messages
-from flumen.sources.tables import is_directory
+from flumen.sources.tables import folder_names, is_directory
 
+# So many batches leave a folder each before these are merged into one.
+MERGE_EVERY = 16
 
-def _earlier(df: DataFrame, folder: str, schema: str, batch_id: int) -> DataFrame:
-    spark = df.sparkSession
-    if not is_directory(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(folder).where(F.col("batch_id") < batch_id)
 
+class BatchTables:
+    """Rows that each micro-batch leaves for later ones and for readers.
 
-def first_deliveries(df: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
-    """The messages of a micro-batch that no earlier batch had, one row per position.
+    A batch writes a folder of its own, which a replay replaces.  Every
+    ``MERGE_EVERY`` batches all rows so far are merged into one table, so that a
+    batch or reader opens a limited number of folders however long the stream
+    has run.  A batch sees only what earlier batches left, so a replayed one
+    ignores its own first attempt.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.folder, self.schema, self.merge = spark, folder.rstrip("/"), schema, merge
+
+    def _read(self, names: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in names]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _names(self, base: int, end: int) -> list[str]:
+        names = [f"before={base}"] * (base > 0) + [f"batch_id={i}" for i in range(base, end)]
+        return [name for name in names if is_directory(self.spark, f"{self.folder}/{name}/")]
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The merged rows of all batches before ``batch_id``."""
+        base = batch_id - batch_id % MERGE_EVERY
+        if base == batch_id > 0:
+            merged = self.merge(self._read(self._names(base - MERGE_EVERY, base)))
+            merged.write.mode("overwrite").parquet(f"{self.folder}/before={base}")
+            return self._read([f"before={base}"])
+        return self.merge(self._read(self._names(base, batch_id)))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The merged rows of all batches."""
+        batches = [int(name.split("=")[1]) for name in folder_names(self.spark, self.folder) if name.startswith("batch_id=")]
+        last = max(batches, default=-1)
+        # The table before the last batch's stretch was complete when that batch began.
+        base = last - last % MERGE_EVERY if last >= 0 else 0
+        return self.merge(self._read(self._names(base, last + 1)))
+
+
+def _bit(seen: Column, offset: Column) -> Column:
+    """Whether the bit of ``offset`` is set in its range's ``seen``."""
+    place = F.bitmap_bit_position(offset)
+    byte = F.conv(F.hex(F.substring(seen, F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (place % 8).cast("int")) == 1
+
+
+RANGE = ["topic", "partition", "range"]
+
+
+def handled_offsets(spark: SparkSession, folder: str) -> BatchTables:
+    """The ledger of handled messages in ``folder``: ``topic``, ``partition``, ``range`` and the bits ``seen``."""
+    return BatchTables(spark, folder, "topic string, partition int, range bigint, seen binary",
+                       lambda rows: rows.groupBy(*RANGE).agg(F.bitmap_or_agg("seen").alias("seen")))
+
+
+def unhandled(df: DataFrame, columns: list[str], ledger: BatchTables, batch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier batch handled, one row per position.
 
     The result is persisted, so that the source is read once; the caller
-    unpersists it.  Only positions within the batch's range of offsets are
-    read back, which skips nearly all files of a log that is read in order.
+    unpersists it.  Of the ledger, only ranges that the batch touches are used.
     """
-    batch = distinct_messages(df, columns).persist()
-    ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-    seen = _earlier(df, folder, "topic string, partition int, offset bigint", batch_id)
+    batch = distinct_messages(df, columns).withColumn("range", F.bitmap_bucket_number("offset")).persist()
+    ends = batch.agg(F.min("range").alias("low"), F.max("range").alias("high")).first()
+    seen = ledger.before(batch_id)
     if ends["low"] is not None:
-        seen = seen.where(F.col("offset").between(ends["low"], ends["high"]))
-    fresh = batch.join(seen.select(*POSITION), POSITION, "left_anti").persist()
-    fresh.select(*POSITION).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        seen = seen.where(F.col("range").between(ends["low"], ends["high"]))
+    known = F.col("seen").isNotNull() & _bit(F.col("seen"), F.col("offset"))
+    fresh = batch.join(seen, RANGE, "left").where(~known).drop("seen", "range").select(*batch.columns[:-1]).persist()
+    fresh.count()
     batch.unpersist()
     return fresh
 
 
+def mark_handled(messages: DataFrame, ledger: BatchTables, batch_id: int) -> None:
+    """Enter the positions of ``messages`` as handled by a batch."""
+    ledger.write(messages.withColumn("range", F.bitmap_bucket_number("offset")).groupBy(*RANGE)
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("seen")), batch_id)
+
+
+def first_deliveries(df: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
+    """``unhandled`` messages of a micro-batch, entered as handled at once.
+
+    For sinks that replace a replayed batch's output: the replay gets the
+    same messages again.
+    """
+    ledger = handled_offsets(df.sparkSession, folder)
+    fresh = unhandled(df, columns, ledger, batch_id)
+    mark_handled(fresh, ledger, batch_id)
+    return fresh
+
+
 def newest_per_key(rows: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:
     """Of each ``key`` the row with the greatest (offset, partition), unless an earlier batch had a greater one."""
-    others = [c for c in rows.columns if c not in ("offset", "partition")]
-    best = (rows.groupBy(key).agg(F.max(F.struct("offset", "partition", *[c for c in others if c != key])).alias("row"))
+    others = [c for c in rows.columns if c not in ("offset", "partition", key)]
+    best = (rows.groupBy(key).agg(F.max(F.struct("offset", "partition", *others)).alias("row"))
             .select(key, "row.*"))
-    before = (_earlier(rows, folder, f"{key} string, partition int, offset bigint", batch_id)
-              .groupBy(key).agg(F.max(F.struct("offset", "partition")).alias("_before")))
+    order = F.max(F.struct("offset", "partition")).alias("last")
+    tables = BatchTables(rows.sparkSession, folder, f"{key} string, partition int, offset bigint",
+                         lambda held: held.groupBy(key).agg(order).select(key, "last.partition", "last.offset"))
+    before = tables.before(batch_id).select(key, F.struct("offset", "partition").alias("_before"))
     newest = (best.join(before, key, "left")
               .where(F.col("_before").isNull() | (F.struct("offset", "partition") > F.col("_before")))
               .drop("_before").persist())
-    newest.select(key, "partition", "offset").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    tables.write(newest.select(key, "partition", "offset"), batch_id)
     return newest

@@ -9,7 +9,8 @@ from flumen.plans import chain
 from flumen.session import scratch_dir
 from flumen.sinks.cells import CellStore
 from flumen.sources.kafka import MESSAGE_SCHEMA
-from flumen.streaming import jobs, runner
+from flumen.streaming import jobs
+from flumen.streaming.counters import counter_totals
 
 UTC = dt.timezone.utc
 LINES = "line_id bigint, ts timestamp, arrived_at timestamp, value string"
@@ -54,7 +55,8 @@ def test_windowed_stream_emits_closed_windows_and_drops_late_lines(spark):
     _write_files(spark, f"{work}/in", batches, LINES)
     q = jobs.windowed_counts(_stream(spark, f"{work}/in", LINES), f"{work}/out", f"{work}/cp")
     q.awaitTermination()
-    assert runner.observed_totals(q, "windowed_counts") == {"emptyLines": 1}
+    jobs.blank_line_counter(_stream(spark, f"{work}/in", LINES), f"{work}/counters", f"{work}/cp2").awaitTermination()
+    assert counter_totals(spark, f"{work}/counters") == {"emptyLines": 1}
     got = sorted((r["window_start"].minute, r["word"], r["n"]) for r in spark.read.parquet(f"{work}/out").collect())
     # a row is late against the previous batch's watermark: the line at 00:03 arrives after 00:31
     # was seen and is dropped; [00:30, 00:40) is still open when the input ends
