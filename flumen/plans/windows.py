@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from flumen.functions.time import TEN_MINUTES, stand_in_time, to_epoch_ms
 from flumen.operators import windows as Wn
-from flumen.operators.words import top_words_per_group
+from flumen.operators.words import count_words, top_words_per_group
 from flumen.sources.tables import read_table
 
 DEFAULT_START = "2026-03-02T00:00:00Z"
@@ -111,3 +111,24 @@ SELECT path, line_no, value,
                          % 3600000) * 1000) AS ts
 FROM text_lines
 """
+
+
+def trending_words_job(spark: SparkSession, folder: str, size: str = TEN_MINUTES, back: int = 6, least: int = 5,
+                       factor: float = 3) -> DataFrame:
+    """Words that a window uses at least ``factor`` times as often as the ``back`` windows before it did on average.
+
+    A word needs ``least`` occurrences in the window.  Windows without ``back``
+    windows of history are left out; every line counts once, however late.
+    """
+    lines = Wn.assign_windows(deliveries(spark, folder, ("ts", "value")), "ts", size, keep=["value"])
+    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
+    counts = count_words(lines, by=tuple(Wn.BOUNDS)).withColumns({"start": start, "step": end - start})
+    bounds = lines.agg(F.min("window_start").alias("first"), F.max(end - start).alias("step")).first()
+    if bounds["step"] is None:
+        return counts.select("window_start", "word", "n", F.col("n").alias("n_before"))
+    # A word has at most one row per window, so that even a frequent one is a small group.
+    before = Window.partitionBy("word").orderBy("start").rangeBetween(-back * bounds["step"], -1)
+    found = counts.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    history = start - F.unix_micros(F.lit(bounds["first"])) >= F.lit(back * bounds["step"])
+    return (found.where(history & (F.col("n") >= least) & (F.col("n") * back >= F.col("n_before") * factor))
+            .select("window_start", "word", "n", "n_before"))
