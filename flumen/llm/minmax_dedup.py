@@ -8,13 +8,11 @@
 2. Signatures are cut into bands.  Sets that agree in a whole band meet in a
    bucket, and each joins the *family* of the least set there.  With the default
    bands, a pair at a similarity of 0.85 meets nowhere once in 10^10 times.
-3. The texts of a family meet in one task, or in several of bounded size with
-   the family's least text in each.  One set after the other is compared with
-   all others there, but only as long as it stands outside the group that
-   most belong to.  A family of near copies thus needs few comparisons.
-4. Where a family of several tasks did not become one group, its members
-   outside the largest group are compared with those of the other tasks too.
-5. Links are joined to connected groups.
+3. The texts of a family meet in one task, or in several of bounded size (see
+   ``families``).  One set after the other is compared with all others there,
+   but only as long as it stands outside the group that most belong to.  A
+   family of near copies thus needs few comparisons.
+4. Links are joined to connected groups.
 """
 
 from __future__ import annotations
@@ -25,8 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from flumen.llm.families import connected_members
 from flumen.llm.ngram_join import shingle_sets
-from flumen.llm.tables import connected, given_id, keyed, staged
+from flumen.llm.tables import given_id, keyed, staged
 from flumen.llm.wordscan import chunks, mix, ngram_hashes
 
 
@@ -65,10 +64,10 @@ def _survey(n: int, permutations: int, band: int):
     return run
 
 
-def group_sets(sets: list[np.ndarray], percent: int, first: list[int] | None = None) -> np.ndarray:
+def group_sets(sets: list[np.ndarray], percent: int, apart: np.ndarray | None = None) -> np.ndarray:
     """For each set, the first index of the group that links connect it to.
 
-    ``first`` names the sets that are compared with all others; without it,
+    The sets marked in ``apart`` are compared with all others.  Without it,
     those are the sets outside the largest group so far, beginning with the
     first one.  Two sets outside the group that remains are then always
     compared, and two sets inside it need not be.
@@ -77,9 +76,9 @@ def group_sets(sets: list[np.ndarray], percent: int, first: list[int] | None = N
     starts = np.cumsum(np.r_[0, sizes[:-1]])
     grams, rank = np.unique(np.concatenate(sets), return_inverse=True)
     group, compared = np.arange(count), np.zeros(count, bool)
-    waiting = list(first) if first is not None else []
+    waiting = [] if apart is None else np.flatnonzero(apart).tolist()
     while True:
-        if first is None:
+        if apart is None:
             largest = np.bincount(group).argmax()
             outside = np.flatnonzero(~compared & (group != largest)) if compared.any() else np.array([0])
             if not len(outside):
@@ -98,44 +97,6 @@ def group_sets(sets: list[np.ndarray], percent: int, first: list[int] | None = N
             group[np.isin(group, merged)] = merged[0]
 
 
-def _links(n: int, percent: int):
-    """Links between the texts of one task that connect them as all their links would."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def run(table: pa.Table) -> pa.Table:
-        sets = [x for batch in table.combine_chunks().to_batches() for part in chunks(batch)
-                for x in shingle_sets(part["text"], n)]
-        keys, apart = table["key"].to_numpy(), table["apart"].to_numpy(zero_copy_only=False)
-        group = group_sets(sets, percent, np.flatnonzero(apart).tolist() if apart.any() else None)
-        linked = group != np.arange(len(keys))
-        return pa.table([keys[linked], keys[group[linked]]], schema=schema)
-
-    return run
-
-
-def _compare(texts: DataFrame, seats: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links within each (family, part, other) of ``seats``, which also has ``key`` and ``apart``."""
-    held = seats.groupBy("key").agg(F.collect_set(F.struct("family", "part", "other", "apart")).alias("seats"))
-    return (texts.join(held, "key").dropDuplicates(["key"]).select("key", "text", F.inline("seats"))
-            .groupBy("family", "part", "other").applyInArrow(_links(n, percent), "a long, b long"))
-
-
-def _across_parts(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Seats that compare members outside a family's largest group with all parts of the family."""
-    placed = staged(members.where("parts > 1").join(groups.withColumnRenamed("node", "key"), "key", "left")
-                    .withColumn("root", F.coalesce("root", "key")), "placed")
-    sizes = placed.groupBy("family", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("family").agg(F.max(F.struct("n", "root"))["root"].alias("largest"),
-                                          F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    split = placed.join(largest, "family")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    outside = (split.where("root <> largest").select("key", "family", F.col("part").alias("other"), every.alias("part"))
-               .where("part <> other"))
-    pairs = outside.select("family", "part", "other").distinct()
-    inside = split.select("key", "family", "part").join(pairs, ["family", "part"])
-    return outside.withColumn("apart", F.lit(True)).unionByName(inside.withColumn("apart", F.lit(False)))
-
-
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                            percent: int = 85, permutations: int = 64, band: int = 4, block: int = 2048,
                            block_words: int = 2_000_000) -> DataFrame:
@@ -162,19 +123,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     least = staged(met.groupBy("bucket").agg(F.min("key").alias("family"), F.count(F.lit(1)).alias("met"))
                    .where("met > 1").drop("met"), "buckets")
     members = staged(met.join(least, "bucket").select("key", "n", "family").distinct(), "families")
-    large = staged(members.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("words"))
-                   .select("family", F.greatest(F.ceil(F.col("members") / block), F.ceil(F.col("words") / block_words))
-                           .cast("int").alias("parts")).where("parts > 1"), "large-families")
-    members = (members.join(large, "family", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-               .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    seats = members.withColumn("part", F.explode(F.when(F.col("key") == F.col("family"), every).otherwise(F.array("part"))))
-    seats = seats.select("key", "family", "part", F.lit(0).alias("other"), F.lit(False).alias("apart"))
-    links = staged(_compare(texts, seats, n, percent), "links")
-    groups = connected(links)
-    if not large.isEmpty():
-        more = staged(_compare(texts, _across_parts(members, groups), n, percent), "links")
-        groups = connected(links.unionByName(more))
+    groups = connected_members(texts, members, lambda column: shingle_sets(column, n),
+                               lambda sets, apart: group_sets(sets, percent, apart), block, block_words)
 
     named = (classes.join(groups, classes["key"] == groups["node"], "left")
              .withColumn("root", F.coalesce("root", "key")).where("copies > 1 or root <> key").select("class", "n", "root"))

@@ -20,7 +20,7 @@ all pairs:
 5. Links between families are joined to connected groups.
 
 A family larger than ``block`` members or ``block_words`` words is compared in
-pairs of blocks, so that memory stays bounded and no pair is lost.
+several tasks, so that memory stays bounded and no link is lost (``families``).
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from flumen.llm.tables import connected, given_id, keyed, staged
+from flumen.llm.families import connected_members
+from flumen.llm.tables import given_id, keyed, staged
 from flumen.llm.wordscan import Words, chunks, mix, ngram_hashes
 
 # An n-gram is frequent from this share of all documents on; frequent n-grams
@@ -227,23 +228,6 @@ def linked_groups(sets: list[np.ndarray], percent: int, side: np.ndarray | None
     return group
 
 
-def _family_links(n: int, percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def run(table: pa.Table) -> pa.Table:
-        keys, sets = table["key"].to_numpy(), []
-        for batch in table.combine_chunks().to_batches():
-            for part in chunks(batch):
-                sets += shingle_sets(part["text"], n)
-        side = table["side"].to_numpy()
-        apart = table["low"][0].as_py() != table["high"][0].as_py()
-        group = linked_groups(sets, percent, side if apart else None)
-        linked = group != np.arange(len(keys))
-        return pa.table([keys[linked], keys[group[linked]]], schema=schema)
-
-    return run
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                           percent: int = 80, block: int = 2048, block_words: int = 2_000_000) -> DataFrame:
     """Group documents whose word n-gram sets are linked, directly or through others.
@@ -293,21 +277,9 @@ def linked_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .select(F.col("first").alias("key"), "n", "anchor")
               .join(first_of.select(F.col("key").alias("anchor"), F.col("first").alias("family")), "anchor")
               .select("key", "n", "family").distinct())
-    attend = staged(attend, "families")
-    blocks = (attend.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("words"))
-              .where("members > 1")
-              .select("family", F.greatest(F.ceil(F.col("members") / block),
-                                           F.ceil(F.col("words") / block_words)).cast("int").alias("blocks")))
-    side = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    seats = (attend.join(blocks, "family").withColumn("side", side)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "family", "side", F.least("side", "other").alias("low"),
-                     F.greatest("side", "other").alias("high"))
-             .groupBy("key").agg(F.collect_list(F.struct("family", "side", "low", "high")).alias("seats")))
-    links = (texts.join(seats, "key").dropDuplicates(["key"])
-             .select("key", "text", F.inline("seats"))
-             .groupBy("family", "low", "high").applyInArrow(_family_links(n, percent), "a long, b long"))
-    groups = connected(links).withColumnRenamed("node", "first")
+    groups = connected_members(texts, staged(attend, "families"), lambda column: shingle_sets(column, n),
+                               lambda sets, apart: linked_groups(sets, percent, apart), block, block_words)
+    groups = groups.withColumnRenamed("node", "first")
 
     return (sizes.join(classes, ["class", "n"], "left").join(groups, "first", "left")
             .withColumn("root", F.coalesce("root", "first", "key")).select("key", "n", "root"))

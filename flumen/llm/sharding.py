@@ -23,6 +23,16 @@ def _digit(value: Column, shift: int) -> Column:
     return F.pmod(F.shiftright(value, shift), F.lit(_DIGIT)).cast("int")
 
 
+def _place(axis: Column) -> Column:
+    """A document's coordinates: that on its cell's axis, then the digits that break ties."""
+    return F.array(F.when(axis == "length", F.col("length")).otherwise(F.col("group")), *_TIES)
+
+
+def _with_cells(rows: DataFrame, cells: list[tuple], schema: str) -> DataFrame:
+    """``rows`` of the given cells, with what the driver knows of each (one small row per cell)."""
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(cells, f"cell int, {schema}")), "cell")
+
+
 def _medians(rows: DataFrame, cells: dict[int, int], axes: dict[int, str], tolerance: float) -> dict[int, list[int]]:
     """For each cell, the least (coordinate, *ties) of its right part, cut off where it is exact enough."""
     weight = {r["cell"]: int(r["w"]) for r in rows.groupBy("cell").agg(F.sum("size").alias("w")).collect()}
@@ -32,26 +42,17 @@ def _medians(rows: DataFrame, cells: dict[int, int], axes: dict[int, str], toler
     for level in range(1 + len(_TIES)):
         if not open_cells:
             break
-        digit, within = F.lit(None).cast("int"), F.lit(False)
-        goal = F.lit(None).cast("double")
-        for cell in open_cells:
-            here = F.col("cell") == cell
-            names = [axes[cell], *_TIES]
-            for name, value in zip(names, found[cell]):
-                here = here & (F.col(name) == value)
-            within = within | here
-            digit = F.when(F.col("cell") == cell, F.col(names[level])).otherwise(digit)
-            share = (cells[cell] + 1) // 2 / cells[cell]
-            goal = F.when(F.col("cell") == cell, F.lit(float(weight[cell] * share - before[cell]))).otherwise(goal)
-        sums = rows.where(within).groupBy("cell", digit.alias("digit")).agg(F.sum("size").alias("w"))
+        goals = {cell: weight[cell] * ((cells[cell] + 1) // 2 / cells[cell]) - before[cell] for cell in open_cells}
+        asked = [(cell, axes[cell], found[cell], float(goals[cell])) for cell in open_cells]
+        here = _with_cells(rows, asked, "axis string, known array<int>, goal double").withColumn("place", _place(F.col("axis")))
+        sums = (here.where(F.slice("place", 1, level) == F.col("known")).groupBy("cell", F.get("place", F.lit(level)).alias("digit"))
+                .agg(F.sum("size").alias("w"), F.first("goal").alias("goal")))
         running = F.sum("w").over(Window.partitionBy("cell").orderBy("digit"))
-        at = (sums.withColumn("upto", running).where(F.col("upto") >= goal)
+        at = (sums.withColumn("upto", running).where(F.col("upto") >= F.col("goal"))
               .groupBy("cell").agg(F.min(F.struct("digit", "w", "upto")).alias("at")))
         for row in at.select("cell", "at.*").collect():
             cell, value, heavy = row["cell"], row["digit"], int(row["w"])
-            lower = int(row["upto"]) - heavy
-            share = (cells[cell] + 1) // 2 / cells[cell]
-            left = weight[cell] * share - before[cell]
+            lower, left = int(row["upto"]) - heavy, goals[cell]
             if heavy <= tolerance * weight[cell] or level == len(_TIES):
                 # The whole value goes to the side that it brings closer to the goal.
                 found[cell].append(value + (row["upto"] - left <= left - lower))
@@ -62,9 +63,9 @@ def _medians(rows: DataFrame, cells: dict[int, int], axes: dict[int, str], toler
     return found
 
 
-def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
-                    group_col: str = "lang", tolerance: float = 0.002) -> DataFrame:
-    """Deal documents into ``shards`` of near equal bytes.
+def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None, id_col: str = "doc_id", text_col: str = "text", group_col: str = "lang",
+                    tolerance: float = 0.002) -> DataFrame:
+    """Deal documents into shards of near equal bytes: ``shards`` of them, or as many as hold ``target_bytes`` each.
 
     The dimensions are a document's length and its ``group_col``.  A
     document's size is its UTF-8 bytes plus one for its end.  Equal texts stay
@@ -84,20 +85,29 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     rows = staged(rows.select("key", "size", "text_crc32", "length", "group", _digit(F.col("hash"), 0).alias(_TIES[0]),
                               _digit(F.col("hash"), 12).alias(_TIES[1]), _digit(F.xxhash64("key"), 0).alias(_TIES[2]),
                               F.lit(0).alias("cell")), "sizes")
+    if shards is None:
+        if not target_bytes:
+            raise ValueError("either a number of shards or their size is needed")
+        shards = max(1, -(-int(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     cells = {0: shards}
     while any(count > 1 for count in cells.values()):
         whole = {cell: count for cell, count in cells.items() if count > 1}
         axes = _widest(rows)
         whole = {cell: count for cell, count in whole.items() if cell in axes}
-        cuts = _medians(rows.where(F.col("cell").isin(list(whole))), whole, axes, tolerance)
-        cell, cells = F.col("cell"), {c: 1 for c, count in cells.items() if count == 1}
+        if not whole:
+            break
+        cuts = _medians(rows, whole, axes, tolerance)
+        cells = {c: 1 for c, count in cells.items() if count == 1}
+        asked = []
         for low, count in whole.items():
-            names = [axes[low], *_TIES][:len(cuts[low])]
-            right = F.struct(*names) >= F.struct(*[F.lit(v).alias(n) for n, v in zip(names, cuts[low])])
             half = (count + 1) // 2
-            cell = F.when((F.col("cell") == low) & right, F.lit(low + half)).otherwise(cell)
+            asked.append((low, axes[low], cuts[low], half))
             cells |= {low: half, low + half: count - half}
-        rows = staged(rows.withColumn("cell", cell), "cells")
+        done = rows.join(F.broadcast(rows.sparkSession.createDataFrame([(x[0],) for x in asked], "cell int")), "cell", "left_anti")
+        halved = _with_cells(rows, asked, "axis string, cut array<int>, half int")
+        right = F.slice(_place(F.col("axis")), F.lit(1), F.size("cut")) >= F.col("cut")
+        halved = halved.withColumn("cell", F.col("cell") + F.when(right, F.col("half")).otherwise(0)).select(*rows.columns)
+        rows = staged(done.select(*rows.columns).unionByName(halved), "cells")
     placed = numbered(rows.select("key", "size", "text_crc32", F.col("cell").alias("shard")), ["shard"],
                       ["key", "text_crc32"], "slot")
     return placed.select(given_id("key").alias(id_col), "size", "text_crc32", "shard", F.col("slot").cast("long"))

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from flumen.session import scratch_dir
+from flumen.operators.groups import connected
+from flumen.session import scratch_dir, staged
+
+__all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "staged", "staged_for", "text_of"]
 
 MADE_KEYS = 1 << 62
 
@@ -36,17 +39,6 @@ def given_id(key: str) -> Column:
     return F.when(F.col(key) < MADE_KEYS, F.col(key))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: later steps reread files that every executor can
-    reach, also after an executor is lost, and the planner knows their size.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def staged_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``staged`` for the steps of a ``with`` block: its files are deleted at the end.
@@ -60,30 +52,6 @@ def staged_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``links`` (``a``, ``b``): root is the least node connected to it.
-
-    Each round hangs every node's neighbours under the least of them (large
-    star, then small star), which roughly halves the depth of the trees.  Both
-    steps aggregate before they shuffle, so a node with very many links is no
-    hot spot.  Rounds end when a round changes nothing.
-    """
-    edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a <> b").distinct(), "links")
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                 .union(low).where("a <> b").distinct())
-        after = staged(small, "links")
-        if after.count() == edges.count() and after.join(edges, ["a", "b"], "left_anti").isEmpty():
-            return after.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                after.select("b", "b").distinct())
-        edges = after
-
-
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str, block_rows: int = 2048) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each ``group``, without gathering a group in one task.
 

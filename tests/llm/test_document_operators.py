@@ -277,4 +277,8 @@ def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     assert sorted(size) == list(range(5)) and max(size.values()) < 1.05 * min(size.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(found) == len(rows)
     assert sum(len(h) > 1 for h in homes.values()) < 20
+    many = Counter()
+    for r in shard_documents(table, target_bytes=sum(size.values()) // 1000).collect():
+        many[r["shard"]] += r["size"]
+    assert set(many) <= set(range(1001)) and len(many) > 900 and sum(many.values()) == sum(size.values())
     assert shard_documents(docs, 3).count() == len(TEXTS) + 1 and shard_documents(empty, 3).count() == 0
