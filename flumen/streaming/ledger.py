@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flumen.sources.kafka import POSITION, distinct_messages
+from flumen.sources.kafka import distinct_messages
 from flumen.sources.tables import folder_names, is_directory
 
 # So many batches leave a folder each before these are merged into one.
