@@ -9,7 +9,9 @@ reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flumen.llm.tables import given_id, key_of, numbered, staged, text_of
 
@@ -28,9 +30,10 @@ def _place(axis: Column) -> Column:
     return F.array(F.when(axis == "length", F.col("length")).otherwise(F.col("group")), *_TIES)
 
 
-def _with_cells(rows: DataFrame, cells: list[tuple], schema: str) -> DataFrame:
-    """``rows`` of the given cells, with what the driver knows of each (one small row per cell)."""
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(cells, f"cell int, {schema}")), "cell")
+def _table(spark: SparkSession, cells: list[dict], schema: str) -> DataFrame:
+    """What the driver knows of each cell, one small row per cell, from a single literal."""
+    held = F.from_json(F.lit(json.dumps(cells)), f"array<struct<cell int, {schema}>>")
+    return F.broadcast(spark.range(1).select(F.inline(held)))
 
 
 def _medians(rows: DataFrame, cells: dict[int, int], axes: dict[int, str], tolerance: float) -> dict[int, list[int]]:
@@ -43,8 +46,9 @@ def _medians(rows: DataFrame, cells: dict[int, int], axes: dict[int, str], toler
         if not open_cells:
             break
         goals = {cell: weight[cell] * ((cells[cell] + 1) // 2 / cells[cell]) - before[cell] for cell in open_cells}
-        asked = [(cell, axes[cell], found[cell], float(goals[cell])) for cell in open_cells]
-        here = _with_cells(rows, asked, "axis string, known array<int>, goal double").withColumn("place", _place(F.col("axis")))
+        asked = _table(rows.sparkSession, [{"cell": cell, "axis": axes[cell], "known": found[cell], "goal": float(goals[cell])}
+                                           for cell in open_cells], "axis string, known array<int>, goal double")
+        here = rows.join(asked, "cell").withColumn("place", _place(F.col("axis")))
         sums = (here.where(F.slice("place", 1, level) == F.col("known")).groupBy("cell", F.get("place", F.lit(level)).alias("digit"))
                 .agg(F.sum("size").alias("w"), F.first("goal").alias("goal")))
         running = F.sum("w").over(Window.partitionBy("cell").orderBy("digit"))
@@ -101,13 +105,12 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
         asked = []
         for low, count in whole.items():
             half = (count + 1) // 2
-            asked.append((low, axes[low], cuts[low], half))
+            asked.append({"cell": low, "axis": axes[low], "cut": cuts[low], "half": half})
             cells |= {low: half, low + half: count - half}
-        done = rows.join(F.broadcast(rows.sparkSession.createDataFrame([(x[0],) for x in asked], "cell int")), "cell", "left_anti")
-        halved = _with_cells(rows, asked, "axis string, cut array<int>, half int")
+        halved = rows.join(_table(rows.sparkSession, asked, "axis string, cut array<int>, half int"), "cell", "left")
+        # A cell that is not cut has none of the three, and its rows stay.
         right = F.slice(_place(F.col("axis")), F.lit(1), F.size("cut")) >= F.col("cut")
-        halved = halved.withColumn("cell", F.col("cell") + F.when(right, F.col("half")).otherwise(0)).select(*rows.columns)
-        rows = staged(done.select(*rows.columns).unionByName(halved), "cells")
+        rows = staged(halved.withColumn("cell", F.col("cell") + F.when(right, F.col("half")).otherwise(0)).select(*rows.columns), "cells")
     placed = numbered(rows.select("key", "size", "text_crc32", F.col("cell").alias("shard")), ["shard"],
                       ["key", "text_crc32"], "slot")
     return placed.select(given_id("key").alias(id_col), "size", "text_crc32", "shard", F.col("slot").cast("long"))
