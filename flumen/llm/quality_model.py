@@ -198,11 +198,12 @@ def _bitmap(rows: DataFrame, grams_of: Callable[[pa.RecordBatch], Iterator[np.nd
         yield pa.record_batch([pa.array(range(SECTIONS), pa.int32()), pa.array(parts, pa.binary())],
                               names=["section", "bits"])
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size // 8, np.uint64)
-        for part in table["bits"]:
-            bits |= np.frombuffer(pa.decompress(part.as_buffer(), size, "zstd"), np.uint64)
-        return pa.table({"section": table["section"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+        for batch in parts:
+            for part in batch["bits"]:
+                bits |= np.frombuffer(pa.decompress(part.as_buffer(), size, "zstd"), np.uint64)
+        yield pa.record_batch([batch["section"][:1], pa.array([bits.tobytes()], pa.binary())], names=["section", "bits"])
 
     kinds = "section int, bits binary"
     found = rows.mapInArrow(mark, kinds).groupBy("section").applyInArrow(merge, kinds).toArrow()
