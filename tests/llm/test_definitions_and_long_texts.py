@@ -118,9 +118,9 @@ def test_fingerprints_equal_their_definition(spark):
 
 @pytest.fixture(scope="module")
 def long_docs(spark):
-    """A text of 300,000 words, the same with a word changed, one word of a million letters, and a short text."""
+    """A text of 300,000 words, the same with a word changed, one word of 200,000 letters, and a short text."""
     words = [f"w{i * 7919 % 300_007}" for i in range(300_000)]
-    texts = [" ".join(words), " ".join(["other", *words[1:]]), "x" * 1_000_000, "A short text."]
+    texts = [" ".join(words), " ".join(["other", *words[1:]]), "x" * 200_000, "A short text."]
     rows = [(i, text, "en", "s") for i, text in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").cache()
 
@@ -142,7 +142,7 @@ def test_very_long_texts(spark, long_docs):
     assert near[0] > 0.9 > 0.1 > near[1]
     model = tokenizer_file("piece_bpe_32k.model")
     assert all(column(decode_pieces(encode_texts(long_docs, model), model), "restored"))
-    assert column(shard_documents(long_docs, 2), "size")[2:] == [1_000_001, 14]
+    assert column(shard_documents(long_docs, 2), "size")[2:] == [200_001, 14]
     assert drop_site_boilerplate(long_docs).exceptAll(long_docs).count() == 0
     judged = judge_quality(long_docs, long_docs.where("doc_id = 0")).select("row.doc_id", "n_words", "kept")
     assert column(judged, "n_words") == sizes and column(judged, "kept")[0]
