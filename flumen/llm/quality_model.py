@@ -10,8 +10,8 @@ vocabulary is open and the model grows with the corpus; neither the driver
 nor a task ever holds it all.  The surprise of a text is a sum over its words
 and word pairs:
 
-1. Pairs of trusted text are counted in shards.  From the counts, each word
-   and each pair gets a *cost*: what it adds to the surprise of a text,
+1. Pairs of trusted text are counted in shards, dealt by hash; each hands on
+   sums per word and the pairs that are needed.  From these, each word and pair gets a *cost*: what it adds to the surprise of a text,
    compared with unknown words.  A pair seen once costs trusted texts nothing,
    as they are judged as if it had been seen once less; so such pairs are left
    out where a bitmap tells that no other text holds them.
@@ -24,12 +24,13 @@ and word pairs:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flumen.llm.tables import staged, staged_for
+from flumen.llm.tables import shuffles_freed, staged, staged_for
 from flumen.llm.wordscan import Words, chunks
 
 # Labelled ids up to this many (80 MB) are sent to every task; more are joined by a shuffle.
@@ -40,28 +41,33 @@ BITMAP_BITS = 21
 SECTIONS = 256
 _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 
+# Pairs of so many bytes of trusted text are counted by one task at a time, and a
+# task packs so many pairs before it hands them on.
+SHARD_BYTES = 8_000_000
+PACKED_PAIRS = 4_000_000
+
 # ``cost`` is the change of surprise by an entry, ``unseen_cost`` the same had it
 # been seen once less, which is how a trusted text is judged.  A pair's count is
-# discounted by how often such counts are accidents; the single words get the rest.
+# discounted by how often such counts are accidents; the single words get the rest,
+# which is ``cut`` for the pairs after one word.
 _COSTS = """
-WITH context AS (
-  SELECT before AS gram, sum(n) AS total, sum(CASE n WHEN 1 THEN {d1} WHEN 2 THEN {d2} ELSE {d3} END) / sum(n) AS rest
-  FROM {pairs} GROUP BY before
-), alone AS (
-  SELECT word AS gram, count(*) AS befores, sum(n) AS n FROM {pairs} GROUP BY word
-), known AS (
-  SELECT before, word, used.n, total * rest * (befores + 0.5) / {mass} AS other,
-         used.n - CASE used.n WHEN 1 THEN {d1} WHEN 2 THEN {d2} ELSE {d3} END AS sure,
-         CASE used.n WHEN 1 THEN 0 WHEN 2 THEN 1 - {d1} WHEN 3 THEN 2 - {d2} ELSE used.n - 1 - {d3} END AS unseen_sure
-  FROM {used} AS used JOIN context ON before = context.gram JOIN alone ON word = alone.gram
-)
-SELECT shiftleft(before, 1) ^ word AS gram, n, float(-ln(1 + sure / other)) AS cost,
-       float(-ln(1 + unseen_sure / other)) AS unseen_cost FROM known
+SELECT gram, pairs.n, float(-ln(1 + (pairs.n - CASE pairs.n WHEN 1 THEN {d1} WHEN 2 THEN {d2} ELSE {d3} END) / other)) AS cost,
+       float(-ln(1 + CASE pairs.n WHEN 1 THEN 0 WHEN 2 THEN 1 - {d1} WHEN 3 THEN 2 - {d2} ELSE pairs.n - 1 - {d3} END / other))
+         AS unseen_cost
+FROM (
+  SELECT gram, pairs.n, pairs.cut * (befores + 0.5) / {mass} AS other
+  FROM {pairs} AS pairs JOIN {words} AS words USING (word)
+) AS pairs
 UNION ALL
-SELECT gram, coalesce(n, total), float(-ln(2 * coalesce(befores, 0) + 1) - ln(coalesce(rest, 1))),
-       float(-ln(greatest(1, 2 * coalesce(befores, 0) - 1)) - ln(coalesce(rest, 1)))
-FROM context FULL JOIN alone USING (gram)
+SELECT word, greatest(n, total), float(-ln(2 * befores + 1) - ln(if(total > 0, cut / total, 1))),
+       float(-ln(greatest(1, 2 * befores - 1)) - ln(if(total > 0, cut / total, 1)))
+FROM {words}
 """
+_PACKED = "shard long, before binary, word binary, n binary, size long"
+# Either a pair, or a shard's sums for one word: ``n`` times after ``befores`` different words,
+# and ``total`` times before others, in ``pairs`` pairs of which some were seen one to four times.
+_SUMS = ["befores", "total", "pairs", "once", "twice", "thrice", "fourfold"]
+_COUNTED = pa.schema([(name, pa.int64()) for name in ("before", "word", "n", *_SUMS)])
 
 
 def _sequences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,31 +94,85 @@ def _pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return sequence[:-1][inside], sequence[1:][inside]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch):
-            before, word = _pairs(part)
-            _, at, n = np.unique(before << np.uint64(1) ^ word, return_index=True, return_counts=True)
-            yield pa.record_batch([before[at].view(np.int64), word[at].view(np.int64), n],
-                                  names=["before", "word", "n"])
+def _distinct(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every pair once with its count, in the order of ``_gram``."""
+    grams = _gram(before, word)
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][:len(grams)])
+    return before[order[first]], word[order[first]], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def _marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Whether each entry's bit is set; true for every entry that the bitmap was made from."""
-    return bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
+def _gram(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before << np.uint64(1) ^ word
+
 
+def _pack_pairs(shards: int):
+    """Count the pairs of a task and hand them on as one compressed block for each shard."""
 
-def _used(bitmap):
-    """Pairs seen more than once, and those that the bitmap marks."""
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, word = (np.concatenate(x) for x in zip(*held))
+        before, word, n = _distinct(before, word, np.ones(len(before), np.int64))
+        # Shards are ranges of hashes: even, whatever word is frequent.
+        shard = (_gram(before, word) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True][:len(shard) + 1])
+        rows = []
+        for start, end in zip(edges, edges[1:]):
+            order = start + np.argsort(before[start:end])  # equal words side by side compress well
+            rows.append((int(shard[start]), *[pa.compress(x[order].tobytes(), "zstd", asbytes=True) for x in (before, word, n)],
+                         int(end - start)))
+        return pa.record_batch([pa.array(x) for x in zip(*rows)], names=["shard", "before", "word", "n", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            before, word = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
-            yield batch.filter(pa.array((batch["n"].to_numpy() > 1) | _marked(bitmap.value, before << np.uint64(1) ^ word)))
+            for part in chunks(batch):
+                pairs = _pairs(part)
+                if len(pairs[0]):
+                    held.append(pairs)
+                    size += len(pairs[0])
+                if size >= PACKED_PAIRS:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    return run
+
+
+def _count_shard(bitmap):
+    """Of one shard: the pairs seen more than once or marked by the bitmap, and sums over all pairs for each word."""
+
+    def table(**columns: np.ndarray) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.record_batch([pa.array(columns[x].astype(np.int64, copy=False)) if x in columns else pa.nulls(size, pa.int64())
+                                for x in _COUNTED.names], schema=_COUNTED)
+
+    def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[np.frombuffer(pa.decompress(row[x], 8 * row["size"], "zstd"), kind)
+                  for x, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.int64))]
+                 for batch in blocks for row in batch.to_pylist()]
+        before, word, n = _distinct(*[np.concatenate(x) for x in zip(*parts)])
+        del parts
+        used = np.flatnonzero((n > 1) | _marked(bitmap.value, _gram(before, word)))
+        used = used[np.argsort(before[used])]
+        yield table(before=before[used].view(np.int64), word=word[used].view(np.int64), n=n[used])
+        names, place = np.unique(np.r_[before, word], return_inverse=True)
+        first, second = np.split(place, 2)
+        size = len(names)
+        seen = {name: np.bincount(first[n == i], minlength=size)
+                for i, name in enumerate(("once", "twice", "thrice", "fourfold"), 1)}
+        yield table(word=names.view(np.int64), n=np.bincount(second, n, size), befores=np.bincount(second, minlength=size),
+                    total=np.bincount(first, n, size), pairs=np.bincount(first, minlength=size), **seen)
 
     return run
 
 
+def _marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each entry's bit is set; true for every entry that the bitmap was made from."""
+    return bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
+
+
 def _costs_of_texts(frequent, bitmap):
     """Per text, the cost of its frequent entries; and its other entries, which are still to be joined."""
     schema = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()),
@@ -146,21 +206,29 @@ def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
 
     ``others`` are the texts to judge besides the trusted ``texts``.
     """
-    kinds = "before long, word long, n long"
-    held = _bitmap(others, _grams_of_texts)
-    used = _used(texts.sparkSession.sparkContext.broadcast(held))
-    counted = texts.mapInArrow(_count_pairs, kinds).groupBy("before", "word")
-    with staged_for(counted.agg(F.sum("n").alias("n")), "pairs") as pairs:
-        seen = pairs.agg(F.count(F.lit(1)).alias("pairs"),
-                         *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-        share = (seen.n1 + 1) / (seen.n1 + 2 * seen.n2 + 2)
-        d1 = min(0.9, max(0.1, 1 - 2 * share * seen.n2 / (seen.n1 + 1)))
-        d2 = min(1.9, max(0.1, 2 - 3 * share * seen.n3 / (seen.n2 + 1)))
-        d3 = min(2.9, max(0.1, 3 - 4 * share * seen.n4 / (seen.n3 + 1)))
-        mass = seen.pairs + 0.5 * (pairs.select("word").distinct().count() + 1)
-        sql = _COSTS.format(pairs="{pairs}", used="{used}", d1=f"{d1:.6f}D", d2=f"{d2:.6f}D", d3=f"{d3:.6f}D", mass=f"{mass:.1f}D")
-        costs = texts.sparkSession.sql(sql, pairs=pairs, used=pairs.mapInArrow(used, kinds))
-        return staged(costs, "costs"), float(np.log(2 * mass))
+    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(others, _grams_of_texts))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = texts.mapInArrow(_pack_pairs(size // SHARD_BYTES + 1), _PACKED)
+    counted = blocks.groupBy("shard").applyInArrow(_count_shard(bitmap), ", ".join(f"{x} long" for x in _COUNTED.names))
+    with ExitStack() as later:
+        with staged_for(counted, "pairs") as counted:
+            sums = counted.where("before IS NULL").groupBy("word").agg(*[F.sum(x).alias(x) for x in ("n", *_SUMS)])
+            words = later.enter_context(staged_for(sums, "words"))
+            seen = words.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in _SUMS],
+                             F.count_if(F.col("befores") > 0).alias("words")).first()
+            share = (seen.once + 1) / (seen.once + 2 * seen.twice + 2)
+            d1 = min(0.9, max(0.1, 1 - 2 * share * seen.twice / (seen.once + 1)))
+            d2 = min(1.9, max(0.1, 2 - 3 * share * seen.thrice / (seen.twice + 1)))
+            d3 = min(2.9, max(0.1, 3 - 4 * share * seen.fourfold / (seen.thrice + 1)))
+            mass = seen.pairs + 0.5 * (seen.words + 1)
+            words = words.withColumn("cut", F.expr(f"{d1}D * once + {d2}D * twice + {d3}D * (pairs - once - twice)"))
+            cuts = words.select(F.col("word").alias("before"), F.col("cut").cast("float").alias("cut"))
+            pairs = counted.where("before IS NOT NULL").select("before", "word", "n").join(cuts, "before")
+            pairs = pairs.selectExpr("shiftleft(before, 1) ^ word AS gram", "word", "n", "cut")
+            pairs = later.enter_context(staged_for(pairs, "known"))
+        costs = _COSTS.format(pairs="{pairs}", words="{words}", d1=f"{d1}D", d2=f"{d2}D", d3=f"{d3}D", mass=f"{mass}D")
+        words = words.select("word", "n", "total", "befores", "cut")
+        return staged(texts.sparkSession.sql(costs, pairs=pairs, words=words), "costs"), float(np.log(2 * mass))
 
 
 def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,7 +245,7 @@ def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _grams_of_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for part in chunks(batch):
         before, word = _pairs(part)
-        yield before << np.uint64(1) ^ word
+        yield _gram(before, word)
 
 
 def _grams_of_model(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -238,23 +306,24 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     parts = [key, F.xxhash64(lang_col).alias("lang"), F.col(text_col).alias("text")]
     good = docs.join(ids, id_col, "left_semi").select(*parts)
 
-    model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
-    run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
-                          spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)))
-    entries = docs.select(*parts).mapInArrow(
-        run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")
-    # Copies of a text add up under one key; their number cancels out.
-    sums = (entries.join(model, "gram", "left").groupBy("key").agg(
-        F.max("lang").alias("lang"), F.max("n_words").alias("n_words"),
-        F.sum(F.col("n_words") + 1).alias("steps"),
-        F.sum(F.coalesce("own_cost", "cost")).alias("cost"),
-        F.sum(F.coalesce("own_unseen_cost", "unseen_cost")).alias("unseen_cost")))
-    cost = F.when(F.col("seen"), F.col("unseen_cost")).otherwise(F.col("cost"))
-    surprise = F.when(F.col("n_words") > 0, F.exp(unknown + cost / F.col("steps")))
-    scores = staged(sums.join(good.select("key", F.lit(True).alias("seen")).distinct(), "key", "left")
-                    .select("key", "lang", "n_words", "seen", surprise.alias("perplexity")), "scores")
-    limits = scores.where("seen").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
-    limits = staged(limits, "limits")
+    with shuffles_freed(spark):
+        model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
+        run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
+                              spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)))
+        entries = docs.select(*parts).mapInArrow(
+            run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")
+        # Copies of a text add up under one key; their number cancels out.
+        sums = (entries.join(model, "gram", "left").groupBy("key").agg(
+            F.max("lang").alias("lang"), F.max("n_words").alias("n_words"),
+            F.sum(F.col("n_words") + 1).alias("steps"),
+            F.sum(F.coalesce("own_cost", "cost")).alias("cost"),
+            F.sum(F.coalesce("own_unseen_cost", "unseen_cost")).alias("unseen_cost")))
+        cost = F.when(F.col("seen"), F.col("unseen_cost")).otherwise(F.col("cost"))
+        surprise = F.when(F.col("n_words") > 0, F.exp(unknown + cost / F.col("steps")))
+        scores = staged(sums.join(good.select("key", F.lit(True).alias("seen")).distinct(), "key", "left")
+                        .select("key", "lang", "n_words", "seen", surprise.alias("perplexity")), "scores")
+        limits = scores.where("seen").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
+        limits = staged(limits, "limits")
     covered = F.col("limit").isNotNull()
     verdicts = scores.join(limits, "lang", "left").select(
         "key", "n_words", F.when(covered, F.col("perplexity")).alias("perplexity"),

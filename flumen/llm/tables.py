@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flumen.operators.groups import connected
 from flumen.session import scratch_dir, staged
 
-__all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "staged", "staged_for", "text_of"]
+__all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "shuffles_freed", "staged", "staged_for", "text_of"]
 
 MADE_KEYS = 1 << 62
 
@@ -52,6 +52,18 @@ def staged_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in a ``with`` block as soon as the query ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str, block_rows: int = 2048) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each ``group``, without gathering a group in one task.
 
