@@ -18,7 +18,7 @@ and word pairs:
 2. The most frequent entries, up to a fixed number, are sent to every task.
    They would be the hot keys of a join.  So is a bitmap of fixed size that
    tells for most unknown words and pairs that the model lacks them.
-3. All others are joined with the model by a shuffle and summed per text.
+3. All others are joined with the model in shards, dealt by hash, and summed per text.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 # task packs so many pairs before it hands them on.
 SHARD_BYTES = 8_000_000
 PACKED_PAIRS = 4_000_000
+# Entries of so many bytes of text are joined with the model by one task at a time.
+JOINED_BYTES = 64_000_000
 
 # ``cost`` is the change of surprise by an entry, ``unseen_cost`` the same had it
 # been seen once less, which is how a trusted text is judged.  A pair's count is
@@ -63,6 +65,12 @@ SELECT word, greatest(n, total), float(-ln(2 * befores + 1) - ln(if(total > 0, c
        float(-ln(greatest(1, 2 * befores - 1)) - ln(if(total > 0, cut / total, 1)))
 FROM {words}
 """
+# Entries to join: a block of the model has costs, a block of texts has the place of each entry's
+# text in ``texts``; a block without entries has the texts' own rows.
+_BLOCKS = pa.schema([("shard", pa.int64()), ("grams", pa.binary()), ("first", pa.binary()), ("second", pa.binary()),
+                     ("texts", pa.binary()), ("size", pa.int64())])
+_SCORED = pa.schema([("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()), ("cost", pa.float64()),
+                     ("unseen_cost", pa.float64())])
 _PACKED = "shard long, before binary, word binary, n binary, size long"
 # Either a pair, or a shard's sums for one word: ``n`` times after ``befores`` different words,
 # and ``total`` times before others, in ``pairs`` pairs of which some were seen one to four times.
@@ -107,14 +115,18 @@ def _gram(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before << np.uint64(1) ^ word
 
 
+def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of hashes: even, whatever word is frequent."""
+    return (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
+
 def _pack_pairs(shards: int):
     """Count the pairs of a task and hand them on as one compressed block for each shard."""
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         before, word = (np.concatenate(x) for x in zip(*held))
         before, word, n = _distinct(before, word, np.ones(len(before), np.int64))
-        # Shards are ranges of hashes: even, whatever word is frequent.
-        shard = (_gram(before, word) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        shard = _shard(_gram(before, word), shards)
         edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True][:len(shard) + 1])
         rows = []
         for start, end in zip(edges, edges[1:]):
@@ -173,18 +185,61 @@ def _marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return bits[grams >> np.uint64(64 - BITMAP_BITS)] >> (grams & np.uint64(63)) & np.uint64(1) > 0
 
 
-def _costs_of_texts(frequent, bitmap):
-    """Per text, the cost of its frequent entries; and its other entries, which are still to be joined."""
-    schema = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()),
-                        ("own_cost", pa.float64()), ("own_unseen_cost", pa.float64())])
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes side by side, then their second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _blocks(shards: int, grams: np.ndarray, first: np.ndarray, second: np.ndarray | None = None,
+            keys: np.ndarray | None = None) -> pa.RecordBatch:
+    """One block for each shard of entries, sorted: costs (``first``, ``second``), or the texts among ``keys``."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    shard = _shard(grams, shards)
+    edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
+    held = None if keys is None else keys.tobytes()
+    rows = [(int(shard[start]), _squeezed(np.diff(grams[start:end], prepend=np.uint64(0))), _squeezed(first[order[start:end]]),
+             None if second is None else _squeezed(second[order[start:end]]), held, int(end - start))
+            for start, end in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_pylist([dict(zip(_BLOCKS.names, row)) for row in rows], schema=_BLOCKS)
+
+
+def _pack_model(shards: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= PACKED_PAIRS:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        gram, cost, unseen_cost = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return _blocks(shards, gram.view(np.uint64), cost, unseen_cost)
+
+    return run
+
+
+def _pack_texts(frequent, bitmap, shards: int):
+    """Each text with the cost of its frequent entries; its other entries, which are still to be joined, in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (held, cost, unseen_cost), bits = frequent.value, bitmap.value
+        waiting, keys, size, texts = [], [], 0, 0
         for batch in batches:
             for part in chunks(batch):
                 sequence, text, count = _sequences(part)
                 inside = text[1:] == text[:-1]
-                grams = np.r_[sequence, (sequence[:-1] << np.uint64(1) ^ sequence[1:])[inside]]
+                grams = np.r_[sequence, _gram(sequence[:-1], sequence[1:])[inside]]
                 text = np.r_[text, text[1:][inside]]
                 there = _marked(bits, grams)
                 grams, text = grams[there], text[there]
@@ -192,15 +247,53 @@ def _costs_of_texts(frequent, bitmap):
                 known = held[np.minimum(at, len(held) - 1)] == grams if len(held) else np.zeros(len(grams), bool)
                 sums = [np.bincount(text[known], x[at[known]], len(count)) for x in (cost, unseen_cost)]
                 key = part["key"].to_numpy()
-                # The join finds nothing for a text's own row; its number there only spreads such rows.
-                yield pa.record_batch([key + np.arange(len(key)), key, part["lang"], count, *sums], schema=schema)
-                rest, owner = grams[~known].view(np.int64), key[text[~known]]
-                none = pa.nulls(len(rest), pa.int64())
-                yield pa.record_batch([rest, owner, none, none, *[none.cast(pa.float64())] * 2], schema=schema)
+                # A text's own row joins no shard's entries; its shard only spreads such rows.
+                own = np.stack([key, part["lang"].to_numpy(), count, *[x.view(np.int64) for x in sums]])
+                yield pa.RecordBatch.from_pylist([{"shard": int(key[0]) % shards, "texts": own.tobytes(), "size": len(key)}],
+                                                 schema=_BLOCKS)
+                waiting.append((grams[~known], (text[~known] + texts).astype(np.uint32)))
+                keys.append(key)
+                size += len(waiting[-1][0])
+                texts += len(key)
+                if size >= PACKED_PAIRS:
+                    yield _blocks(shards, *[np.concatenate(x) for x in zip(*waiting)], keys=np.concatenate(keys))
+                    waiting, keys, size, texts = [], [], 0, 0
+        if size:
+            yield _blocks(shards, *[np.concatenate(x) for x in zip(*waiting)], keys=np.concatenate(keys))
 
     return run
 
 
+def _join_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text and block, the cost of its entries that belong to one shard of the model."""
+    model, entries = [], []
+    for batch in blocks:
+        for row in batch.to_pylist():
+            if row["grams"] is None:
+                key, lang, count, *sums = np.frombuffer(row["texts"], np.int64).reshape(5, row["size"])
+                yield pa.record_batch([key, lang, count, *[x.view(np.float64) for x in sums]], schema=_SCORED)
+            elif row["texts"] is None:
+                model.append([np.cumsum(_restored(row["grams"], row["size"], np.uint64), dtype=np.uint64),
+                              *[_restored(row[x], row["size"], np.float32) for x in ("first", "second")]])
+            else:
+                entries.append(row)
+    if not model:
+        return
+    held, *costs = (np.concatenate(x) for x in zip(*model))
+    order = np.argsort(held)
+    held, costs = held[order], [x[order] for x in costs]
+    for row in entries:
+        grams = np.cumsum(_restored(row["grams"], row["size"], np.uint64), dtype=np.uint64)
+        at = np.minimum(np.searchsorted(held, grams), len(held) - 1)
+        found = held[at] == grams
+        text, at = _restored(row["first"], row["size"], np.uint32)[found], at[found]
+        key = np.frombuffer(row["texts"], np.int64)
+        some = np.flatnonzero(np.bincount(text, minlength=len(key)))
+        none = pa.nulls(len(some), pa.int64())
+        yield pa.record_batch([pa.array(key[some]), none, none, *[pa.array(np.bincount(text, x[at], len(key))[some]) for x in costs]],
+                              schema=_SCORED)
+
+
 def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
     """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word.
 
@@ -226,6 +319,7 @@ def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
             pairs = counted.where("before IS NOT NULL").select("before", "word", "n").join(cuts, "before")
             pairs = pairs.selectExpr("shiftleft(before, 1) ^ word AS gram", "word", "n", "cut")
             pairs = later.enter_context(staged_for(pairs, "known"))
+        bitmap.destroy()
         costs = _COSTS.format(pairs="{pairs}", words="{words}", d1=f"{d1}D", d2=f"{d2}D", d3=f"{d3}D", mass=f"{mass}D")
         words = words.select("word", "n", "total", "befores", "cut")
         return staged(texts.sparkSession.sql(costs, pairs=pairs, words=words), "costs"), float(np.log(2 * mass))
@@ -308,16 +402,19 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
 
     with shuffles_freed(spark):
         model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
-        run = _costs_of_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
-                              spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)))
-        entries = docs.select(*parts).mapInArrow(
-            run, "gram long, key long, lang long, n_words long, own_cost double, own_unseen_cost double")
+        size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+        shards = size // JOINED_BYTES + 1
+        run = _pack_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
+                          spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)), shards)
+        kinds = "shard long, grams binary, first binary, second binary, texts binary, size long"
+        blocks = docs.select(*parts).mapInArrow(run, kinds).unionAll(
+            model.select("gram", "cost", "unseen_cost").mapInArrow(_pack_model(shards), kinds))
+        scored = blocks.groupBy("shard").applyInArrow(
+            _join_shard, "key long, lang long, n_words long, cost double, unseen_cost double")
         # Copies of a text add up under one key; their number cancels out.
-        sums = (entries.join(model, "gram", "left").groupBy("key").agg(
-            F.max("lang").alias("lang"), F.max("n_words").alias("n_words"),
-            F.sum(F.col("n_words") + 1).alias("steps"),
-            F.sum(F.coalesce("own_cost", "cost")).alias("cost"),
-            F.sum(F.coalesce("own_unseen_cost", "unseen_cost")).alias("unseen_cost")))
+        sums = scored.groupBy("key").agg(
+            F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.sum(F.col("n_words") + 1).alias("steps"),
+            F.sum("cost").alias("cost"), F.sum("unseen_cost").alias("unseen_cost"))
         cost = F.when(F.col("seen"), F.col("unseen_cost")).otherwise(F.col("cost"))
         surprise = F.when(F.col("n_words") > 0, F.exp(unknown + cost / F.col("steps")))
         scores = staged(sums.join(good.select("key", F.lit(True).alias("seen")).distinct(), "key", "left")
