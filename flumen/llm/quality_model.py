@@ -18,19 +18,21 @@ and word pairs:
 2. The most frequent entries, up to a fixed number, are sent to every task.
    They would be the hot keys of a join.  So is a bitmap of fixed size that
    tells for most unknown words and pairs that the model lacks them.
-3. All others are joined with the model in shards, dealt by hash, and summed per text.
+3. All others are joined with the model in shards, dealt by hash.  Each shard hands
+   back one row of sums per block of texts, and a block's sums are added up per text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from flumen.llm.tables import shuffles_freed, staged, staged_for
+from flumen.llm.tables import small_footprint, staged, staged_for
 from flumen.llm.wordscan import Words, chunks
 
 # Labelled ids up to this many (80 MB) are sent to every task; more are joined by a shuffle.
@@ -44,7 +46,10 @@ _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 # Pairs of so many bytes of trusted text are counted by one task at a time, and a
 # task packs so many pairs before it hands them on.
 SHARD_BYTES = 8_000_000
-PACKED_PAIRS = 4_000_000
+PACKED_PAIRS = 2_000_000
+# Texts of so many bytes are taken apart at a time, and counts handed on in batches of so many rows.
+TEXT_BYTES = 500_000
+COUNTED_ROWS = 100_000
 # Entries of so many bytes of text are joined with the model by one task at a time.
 JOINED_BYTES = 64_000_000
 
@@ -65,10 +70,13 @@ SELECT word, greatest(n, total), float(-ln(2 * befores + 1) - ln(if(total > 0, c
        float(-ln(greatest(1, 2 * befores - 1)) - ln(if(total > 0, cut / total, 1)))
 FROM {words}
 """
-# Entries to join: a block of the model has costs, a block of texts has the place of each entry's
-# text in ``texts``; a block without entries has the texts' own rows.
-_BLOCKS = pa.schema([("shard", pa.int64()), ("grams", pa.binary()), ("first", pa.binary()), ("second", pa.binary()),
-                     ("texts", pa.binary()), ("size", pa.int64())])
+# Entries to join: a block of the model has costs and how frequent each entry is (``levels``);
+# a block of texts has the place of each entry's text among the texts of ``block``.  The texts' own
+# rows (``own``) and the sums of each shard meet again under ``block``.
+_BLOCKS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("size", pa.int64()),
+                     *[(name, pa.binary()) for name in ("grams", "levels", "first", "second", "own")]])
+_SUMMED = pa.schema([("block", pa.int64()), ("size", pa.int64()),
+                     *[(name, pa.binary()) for name in ("texts", "cost", "unseen_cost", "own")]])
 _SCORED = pa.schema([("key", pa.int64()), ("lang", pa.int64()), ("n_words", pa.int64()), ("cost", pa.float64()),
                      ("unseen_cost", pa.float64())])
 _PACKED = "shard long, before binary, word binary, n binary, size long"
@@ -78,6 +86,12 @@ _SUMS = ["befores", "total", "pairs", "once", "twice", "thrice", "fourfold"]
 _COUNTED = pa.schema([(name, pa.int64()) for name in ("before", "word", "n", *_SUMS)])
 
 
+def _columns(schema: pa.Schema) -> str:
+    """The schema in Spark's words."""
+    kinds = {pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
+    return ", ".join(f"{field.name} {kinds[field.type]}" for field in schema)
+
+
 def _sequences(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of all texts with a mark before and after each text, the text of each, and words per text."""
     words = Words(part["text"])
@@ -131,14 +145,14 @@ def _pack_pairs(shards: int):
         rows = []
         for start, end in zip(edges, edges[1:]):
             order = start + np.argsort(before[start:end])  # equal words side by side compress well
-            rows.append((int(shard[start]), *[pa.compress(x[order].tobytes(), "zstd", asbytes=True) for x in (before, word, n)],
-                         int(end - start)))
+            rows.append((int(shard[start]), _squeezed(np.diff(before[order], prepend=np.uint64(0))),
+                         pa.compress(word[order].tobytes(), "zstd", asbytes=True), _squeezed(n[order]), int(end - start)))
         return pa.record_batch([pa.array(x) for x in zip(*rows)], names=["shard", "before", "word", "n", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=TEXT_BYTES):
                 pairs = _pairs(part)
                 if len(pairs[0]):
                     held.append(pairs)
@@ -155,27 +169,32 @@ def _pack_pairs(shards: int):
 def _count_shard(bitmap):
     """Of one shard: the pairs seen more than once or marked by the bitmap, and sums over all pairs for each word."""
 
-    def table(**columns: np.ndarray) -> pa.RecordBatch:
+    def tables(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
         size = len(next(iter(columns.values())))
-        return pa.record_batch([pa.array(columns[x].astype(np.int64, copy=False)) if x in columns else pa.nulls(size, pa.int64())
-                                for x in _COUNTED.names], schema=_COUNTED)
+        for start in range(0, size, COUNTED_ROWS):
+            part = {name: x[start:start + COUNTED_ROWS].astype(np.int64, copy=False) for name, x in columns.items()}
+            none = pa.nulls(min(COUNTED_ROWS, size - start), pa.int64())
+            yield pa.record_batch([pa.array(part[x]) if x in part else none for x in _COUNTED.names], schema=_COUNTED)
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.frombuffer(pa.decompress(row[x], 8 * row["size"], "zstd"), kind)
-                  for x, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.int64))]
+        parts = [(np.cumsum(_restored(row["before"], row["size"], np.uint64), dtype=np.uint64),
+                  np.frombuffer(pa.decompress(row["word"], 8 * row["size"], "zstd"), np.uint64),
+                  _restored(row["n"], row["size"], np.int64))
                  for batch in blocks for row in batch.to_pylist()]
-        before, word, n = _distinct(*[np.concatenate(x) for x in zip(*parts)])
+        before, word, n = (np.concatenate(x) for x in zip(*parts))
         del parts
+        before, word, n = _distinct(before, word, n)
         used = np.flatnonzero((n > 1) | _marked(bitmap.value, _gram(before, word)))
         used = used[np.argsort(before[used])]
-        yield table(before=before[used].view(np.int64), word=word[used].view(np.int64), n=n[used])
-        names, place = np.unique(np.r_[before, word], return_inverse=True)
-        first, second = np.split(place, 2)
+        yield from tables(before=before[used].view(np.int64), word=word[used].view(np.int64), n=n[used])
+        names = np.unique(np.r_[before, word])
+        first, second = np.searchsorted(names, before), np.searchsorted(names, word)
+        del before, word, used
         size = len(names)
         seen = {name: np.bincount(first[n == i], minlength=size)
                 for i, name in enumerate(("once", "twice", "thrice", "fourfold"), 1)}
-        yield table(word=names.view(np.int64), n=np.bincount(second, n, size), befores=np.bincount(second, minlength=size),
-                    total=np.bincount(first, n, size), pairs=np.bincount(first, minlength=size), **seen)
+        yield from tables(word=names.view(np.int64), n=np.bincount(second, n, size), befores=np.bincount(second, minlength=size),
+                          total=np.bincount(first, n, size), pairs=np.bincount(first, minlength=size), **seen)
 
     return run
 
@@ -196,18 +215,21 @@ def _restored(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _blocks(shards: int, grams: np.ndarray, first: np.ndarray, second: np.ndarray | None = None,
-            keys: np.ndarray | None = None) -> pa.RecordBatch:
-    """One block for each shard of entries, sorted: costs (``first``, ``second``), or the texts among ``keys``."""
+def _blocks(shards: int, grams: np.ndarray, block: int | None = None, **values: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard of entries, sorted, with the ``values`` of each entry."""
     order = np.argsort(grams)
     grams = grams[order]
     shard = _shard(grams, shards)
     edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
-    held = None if keys is None else keys.tobytes()
-    rows = [(int(shard[start]), _squeezed(np.diff(grams[start:end], prepend=np.uint64(0))), _squeezed(first[order[start:end]]),
-             None if second is None else _squeezed(second[order[start:end]]), held, int(end - start))
+    rows = [{"shard": int(shard[start]), "block": block, "size": int(end - start),
+             "grams": _squeezed(np.diff(grams[start:end], prepend=np.uint64(0))),
+             **{name: _squeezed(x[order[start:end]]) for name, x in values.items()}}
             for start, end in zip(edges, edges[1:])]
-    return pa.RecordBatch.from_pylist([dict(zip(_BLOCKS.names, row)) for row in rows], schema=_BLOCKS)
+    return pa.RecordBatch.from_pylist(rows, schema=_BLOCKS)
+
+
+def _grams_of(row: dict) -> np.ndarray:
+    return np.cumsum(_restored(row["grams"], row["size"], np.uint64), dtype=np.uint64)
 
 
 def _pack_model(shards: int):
@@ -223,8 +245,9 @@ def _pack_model(shards: int):
             yield packed(held)
 
     def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        gram, cost, unseen_cost = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        return _blocks(shards, gram.view(np.uint64), cost, unseen_cost)
+        gram, n, cost, unseen_cost = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        levels = (8 * np.log2(np.maximum(n, 1))).astype(np.uint16)
+        return _blocks(shards, gram.view(np.uint64), levels=levels, first=cost, second=unseen_cost)
 
     return run
 
@@ -232,11 +255,21 @@ def _pack_model(shards: int):
 def _pack_texts(frequent, bitmap, shards: int):
     """Each text with the cost of its frequent entries; its other entries, which are still to be joined, in blocks."""
 
+    def packed(waiting: list[tuple[np.ndarray, np.ndarray]], own: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        texts = np.concatenate(own, axis=1)
+        # Named by its texts, so a task that runs again gives its blocks the same names.
+        block = int.from_bytes(blake2b(texts[0].tobytes(), digest_size=8).digest(), "little", signed=True)
+        yield pa.RecordBatch.from_pylist([{"shard": block % shards, "block": block, "size": texts.shape[1], "own": texts.tobytes()}],
+                                         schema=_BLOCKS)
+        grams, text = (np.concatenate(x) for x in zip(*waiting))
+        if len(grams):
+            yield _blocks(shards, grams, block, first=text)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (held, cost, unseen_cost), bits = frequent.value, bitmap.value
-        waiting, keys, size, texts = [], [], 0, 0
+        waiting, own, size, texts = [], [], 0, 0
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=TEXT_BYTES):
                 sequence, text, count = _sequences(part)
                 inside = text[1:] == text[:-1]
                 grams = np.r_[sequence, _gram(sequence[:-1], sequence[1:])[inside]]
@@ -246,63 +279,79 @@ def _pack_texts(frequent, bitmap, shards: int):
                 at = np.searchsorted(held, grams)
                 known = held[np.minimum(at, len(held) - 1)] == grams if len(held) else np.zeros(len(grams), bool)
                 sums = [np.bincount(text[known], x[at[known]], len(count)) for x in (cost, unseen_cost)]
-                key = part["key"].to_numpy()
-                # A text's own row joins no shard's entries; its shard only spreads such rows.
-                own = np.stack([key, part["lang"].to_numpy(), count, *[x.view(np.int64) for x in sums]])
-                yield pa.RecordBatch.from_pylist([{"shard": int(key[0]) % shards, "texts": own.tobytes(), "size": len(key)}],
-                                                 schema=_BLOCKS)
+                own.append(np.stack([part["key"].to_numpy(), part["lang"].to_numpy(), count, *[x.view(np.int64) for x in sums]]))
                 waiting.append((grams[~known], (text[~known] + texts).astype(np.uint32)))
-                keys.append(key)
                 size += len(waiting[-1][0])
-                texts += len(key)
-                if size >= PACKED_PAIRS:
-                    yield _blocks(shards, *[np.concatenate(x) for x in zip(*waiting)], keys=np.concatenate(keys))
-                    waiting, keys, size, texts = [], [], 0, 0
-        if size:
-            yield _blocks(shards, *[np.concatenate(x) for x in zip(*waiting)], keys=np.concatenate(keys))
+                texts += len(count)
+                if size + texts >= PACKED_PAIRS:
+                    yield from packed(waiting, own)
+                    waiting, own, size, texts = [], [], 0, 0
+        if own:
+            yield from packed(waiting, own)
 
     return run
 
 
 def _join_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text and block, the cost of its entries that belong to one shard of the model."""
+    """Per block of texts, what each text's entries cost that belong to one shard of the model."""
     model, entries = [], []
     for batch in blocks:
         for row in batch.to_pylist():
-            if row["grams"] is None:
-                key, lang, count, *sums = np.frombuffer(row["texts"], np.int64).reshape(5, row["size"])
-                yield pa.record_batch([key, lang, count, *[x.view(np.float64) for x in sums]], schema=_SCORED)
-            elif row["texts"] is None:
-                model.append([np.cumsum(_restored(row["grams"], row["size"], np.uint64), dtype=np.uint64),
-                              *[_restored(row[x], row["size"], np.float32) for x in ("first", "second")]])
+            if row["own"] is not None:
+                yield pa.RecordBatch.from_pylist([{x: row[x] for x in ("block", "size", "own")}], schema=_SUMMED)
+            elif row["block"] is None:
+                model.append([_grams_of(row), *[_restored(row[x], row["size"], np.float32) for x in ("first", "second")]])
             else:
                 entries.append(row)
     if not model:
         return
     held, *costs = (np.concatenate(x) for x in zip(*model))
+    del model
     order = np.argsort(held)
     held, costs = held[order], [x[order] for x in costs]
     for row in entries:
-        grams = np.cumsum(_restored(row["grams"], row["size"], np.uint64), dtype=np.uint64)
+        grams = _grams_of(row)
         at = np.minimum(np.searchsorted(held, grams), len(held) - 1)
         found = held[at] == grams
         text, at = _restored(row["first"], row["size"], np.uint32)[found], at[found]
-        key = np.frombuffer(row["texts"], np.int64)
-        some = np.flatnonzero(np.bincount(text, minlength=len(key)))
-        none = pa.nulls(len(some), pa.int64())
-        yield pa.record_batch([pa.array(key[some]), none, none, *[pa.array(np.bincount(text, x[at], len(key))[some]) for x in costs]],
-                              schema=_SCORED)
+        some = np.flatnonzero(np.bincount(text))
+        if len(some):
+            sums = [_squeezed(np.bincount(text, x[at])[some]) for x in costs]
+            yield pa.RecordBatch.from_pylist([{"block": row["block"], "size": len(some), "texts": _squeezed(some.astype(np.uint32)),
+                                               "cost": sums[0], "unseen_cost": sums[1]}], schema=_SUMMED)
 
 
-def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
-    """The cost of every entry (``gram``, ``n``, ``cost``, ``unseen_cost``) and the surprise of an unknown word.
+def _sum_block(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of one block with the cost of all their entries."""
+    own, copies, sums = None, 0, []
+    for batch in parts:
+        for row in batch.to_pylist():
+            if row["own"] is None:
+                sums.append(row)
+            else:
+                own = np.frombuffer(row["own"], np.int64).reshape(5, row["size"])
+                copies += 1
+    if own is None:
+        raise RuntimeError("The rows of a table came in another order when a task ran again; write the table to files first.")
+    totals = [np.zeros(own.shape[1]) for _ in range(2)]
+    for row in sums:
+        text = _restored(row["texts"], row["size"], np.uint32)
+        for total, name in zip(totals, ("cost", "unseen_cost")):
+            total[text] += _restored(row[name], row["size"], np.float64)
+    # Blocks of the same texts share a name: each brought the same sums.
+    yield pa.record_batch([*own[:3], *[x.view(np.float64) + total / copies for x, total in zip(own[3:], totals)]], schema=_SCORED)
+
+
+@contextmanager
+def _trained(texts: DataFrame, others: DataFrame, shards: int) -> Iterator[tuple[DataFrame, float]]:
+    """The cost of every entry, packed for so many shards and staged for a ``with`` block, and the surprise of an unknown word.
 
     ``others`` are the texts to judge besides the trusted ``texts``.
     """
     bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(others, _grams_of_texts))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = texts.mapInArrow(_pack_pairs(size // SHARD_BYTES + 1), _PACKED)
-    counted = blocks.groupBy("shard").applyInArrow(_count_shard(bitmap), ", ".join(f"{x} long" for x in _COUNTED.names))
+    counted = blocks.groupBy("shard").applyInArrow(_count_shard(bitmap), _columns(_COUNTED))
     with ExitStack() as later:
         with staged_for(counted, "pairs") as counted:
             sums = counted.where("before IS NULL").groupBy("word").agg(*[F.sum(x).alias(x) for x in ("n", *_SUMS)])
@@ -322,28 +371,58 @@ def _train(texts: DataFrame, others: DataFrame) -> tuple[DataFrame, float]:
         bitmap.destroy()
         costs = _COSTS.format(pairs="{pairs}", words="{words}", d1=f"{d1}D", d2=f"{d2}D", d3=f"{d3}D", mass=f"{mass}D")
         words = words.select("word", "n", "total", "befores", "cut")
-        return staged(texts.sparkSession.sql(costs, pairs=pairs, words=words), "costs"), float(np.log(2 * mass))
+        costs = texts.sparkSession.sql(costs, pairs=pairs, words=words)
+        with staged_for(costs.mapInArrow(_pack_model(shards), _columns(_BLOCKS)), "costs") as packed:
+            later.close()
+            yield packed, float(np.log(2 * mass))
 
 
 def _frequent(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries seen most often, about ``most`` at the most, sorted."""
-    size, least = model.count(), 0
-    if size > most:
-        least = model.agg(F.percentile_approx("n", 1 - most / size, 10_000)).first()[0]
-    found = model.where(F.col("n") > least).select("gram", "cost", "unseen_cost").toArrow()
+    """The entries seen most often, at most ``most``, sorted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.bincount(_restored(row["levels"], row["size"], np.uint16))
+                yield pa.record_batch([np.arange(len(sizes)), sizes], names=["level", "size"])
+
+    levels = model.mapInArrow(count, "level long, size long").groupBy("level").agg(F.sum("size").alias("size")).collect()
+    least, size = 1 << 16, 0
+    for level, more in sorted(levels, reverse=True):
+        size += more
+        if size > most:
+            break
+        least = level
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                some = _restored(row["levels"], row["size"], np.uint16) >= least
+                yield pa.record_batch([_grams_of(row)[some].view(np.int64),
+                                       *[_restored(row[x], row["size"], np.float32)[some] for x in ("first", "second")]],
+                                      names=["gram", "cost", "unseen_cost"])
+
+    found = model.mapInArrow(pick, "gram long, cost float, unseen_cost float").toArrow()
     grams = found["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], found["cost"].to_numpy()[order], found["unseen_cost"].to_numpy()[order]
 
 
 def _grams_of_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for part in chunks(batch):
+    for part in chunks(batch, size=TEXT_BYTES):
         before, word = _pairs(part)
         yield _gram(before, word)
 
 
 def _grams_of_model(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    yield batch["gram"].to_numpy().view(np.uint64)
+    for row in batch.to_pylist():
+        yield _grams_of(row)
+
+
+def _grams_for_trusted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Entries that cost a trusted text something: all but the pairs seen once."""
+    for row in batch.to_pylist():
+        yield _grams_of(row)[_restored(row["second"], row["size"], np.float32) != 0]
 
 
 def _bitmap(rows: DataFrame, grams_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
@@ -400,17 +479,17 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     parts = [key, F.xxhash64(lang_col).alias("lang"), F.col(text_col).alias("text")]
     good = docs.join(ids, id_col, "left_semi").select(*parts)
 
-    with shuffles_freed(spark):
-        model, unknown = _train(good, docs.join(ids, id_col, "left_anti").select(*parts))
+    with small_footprint(spark):
         size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
         shards = size // JOINED_BYTES + 1
-        run = _pack_texts(spark.sparkContext.broadcast(_frequent(model, sent)),
-                          spark.sparkContext.broadcast(_bitmap(model.select("gram"), _grams_of_model)), shards)
-        kinds = "shard long, grams binary, first binary, second binary, texts binary, size long"
-        blocks = docs.select(*parts).mapInArrow(run, kinds).unionAll(
-            model.select("gram", "cost", "unseen_cost").mapInArrow(_pack_model(shards), kinds))
-        scored = blocks.groupBy("shard").applyInArrow(
-            _join_shard, "key long, lang long, n_words long, cost double, unseen_cost double")
+        others = docs.join(ids, id_col, "left_anti").select(*parts)
+        with _trained(good, others, shards) as (model, unknown):
+            frequent, blocks = spark.sparkContext.broadcast(_frequent(model, sent)), model
+            for texts, grams in ((good, _grams_for_trusted), (others, _grams_of_model)):
+                run = _pack_texts(frequent, spark.sparkContext.broadcast(_bitmap(model, grams)), shards)
+                blocks = blocks.unionAll(texts.mapInArrow(run, _columns(_BLOCKS)))
+            summed = staged(blocks.groupBy("shard").applyInArrow(_join_shard, _columns(_SUMMED)), "summed")
+        scored = summed.groupBy("block").applyInArrow(_sum_block, _columns(_SCORED))
         # Copies of a text add up under one key; their number cancels out.
         sums = scored.groupBy("key").agg(
             F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.sum(F.col("n_words") + 1).alias("steps"),

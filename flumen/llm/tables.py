@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from flumen.operators.groups import connected
 from flumen.session import scratch_dir, staged
 
-__all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "shuffles_freed", "staged", "staged_for", "text_of"]
+__all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "small_footprint", "staged", "staged_for", "text_of"]
 
 MADE_KEYS = 1 << 62
+BATCH_BYTES = 4_000_000
 
 
 def key_of(id_col: str, text_col: str) -> Column:
@@ -53,15 +54,21 @@ def staged_for(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each query in a ``with`` block as soon as the query ends."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
+def small_footprint(spark: SparkSession) -> Iterator[None]:
+    """Let the queries of a ``with`` block take less disk and memory.
+
+    Spark deletes the shuffle files of each query as soon as it ends, and hands rows to Python in small batches.
+    """
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str, block_rows: int = 2048) -> DataFrame:

@@ -3,8 +3,10 @@
 import os
 import re
 import textwrap
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from flumen.llm import quality_model
 from flumen.llm.bin_completion import complete_bins, least_bins
 from flumen.llm.fingerprints import compare_with_edits
 from flumen.llm.license_scan import TEMPLATES, scan_licenses
@@ -256,6 +259,20 @@ def test_perplexity_follows_its_definition(spark, sent):
             assert row["perplexity"] == pytest.approx(_perplexity(text, texts[:10]), rel=1e-4)
 
 
+def test_word_pairs_are_counted_in_little_memory():
+    """Small batches, and few copies of the pairs of a shard."""
+    words = np.random.default_rng(3).integers(0, 300_000, 1_000_000)  # made up for the test
+    text = pa.record_batch([pa.array([" ".join(map(str, words))]), pa.array([7])], names=["text", "lang"])
+    blocks = list(quality_model._pack_pairs(1)(iter([text])))
+    bitmap = SimpleNamespace(value=np.zeros(1 << quality_model.BITMAP_BITS, np.uint64))
+    tracemalloc.start()
+    sizes = [(batch.nbytes, batch.num_rows) for batch in quality_model._count_shard(bitmap)(iter(blocks))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(rows for _, rows in sizes) > 280_000
+    assert max(size for size, _ in sizes) < 10_000_000 and peak < 100_000_000
+
+
 def test_quality_model_without_trusted_text(docs, empty):
     kept = keep_good(docs, empty)
     assert kept.columns == docs.columns
