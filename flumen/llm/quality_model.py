@@ -49,7 +49,7 @@ SHARD_BYTES = 8_000_000
 PACKED_PAIRS = 2_000_000
 # Texts of so many bytes are taken apart at a time, and counts handed on in batches of so many rows.
 TEXT_BYTES = 500_000
-COUNTED_ROWS = 100_000
+COUNTED_ROWS = 20_000
 # Entries of so many bytes of text are joined with the model by one task at a time.
 JOINED_BYTES = 64_000_000
 

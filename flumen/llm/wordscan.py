@@ -49,7 +49,7 @@ _held: list[np.ndarray] = []
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers of the hash's step and of its inverse; kept for the next call."""
     if not _held or len(_held[0]) < size:
-        size = max(CHUNK_BYTES, size) * 9 // 8
+        size = size * 9 // 8
         _held[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size, step)], dtype=np.uint64)
                     for step in (_STEP, _STEP_INVERSE)]
     return _held[0], _held[1]
