@@ -27,6 +27,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,11 @@ _START, _END = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x2545F4914F6CDD1D)
 # task packs so many pairs before it hands them on.
 SHARD_BYTES = 8_000_000
 PACKED_PAIRS = 2_000_000
+# Entries of the model and of texts are packed in such numbers.
+PACKED_ENTRIES = 1_000_000
+# A row holds so many packed entries at most (about 300 KB) and is handed on by itself: Spark copies
+# each row several times, and large ones make an executor's memory grow.
+ROW_ENTRIES = 20_000
 # Texts of so many bytes are taken apart at a time, and counts handed on in batches of so many rows.
 TEXT_BYTES = 500_000
 COUNTED_ROWS = 20_000
@@ -134,20 +141,28 @@ def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
     return (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
 
 
+def _spans(shard: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Shard, start and end of each run of entries that makes one row; ``shard`` is sorted."""
+    edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True][:len(shard) + 1]).tolist()
+    for start, end in zip(edges, edges[1:]):
+        for first in range(start, end, ROW_ENTRIES):
+            yield int(shard[start]), first, min(first + ROW_ENTRIES, end)
+
+
 def _pack_pairs(shards: int):
-    """Count the pairs of a task and hand them on as one compressed block for each shard."""
+    """Count the pairs of a task and hand them on as compressed rows for each shard."""
 
-    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         before, word = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         before, word, n = _distinct(before, word, np.ones(len(before), np.int64))
         shard = _shard(_gram(before, word), shards)
-        edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True][:len(shard) + 1])
-        rows = []
-        for start, end in zip(edges, edges[1:]):
-            order = start + np.argsort(before[start:end])  # equal words side by side compress well
-            rows.append((int(shard[start]), _squeezed(np.diff(before[order], prepend=np.uint64(0))),
-                         pa.compress(word[order].tobytes(), "zstd", asbytes=True), _squeezed(n[order]), int(end - start)))
-        return pa.record_batch([pa.array(x) for x in zip(*rows)], names=["shard", "before", "word", "n", "size"])
+        order = np.lexsort((before, shard))  # equal words side by side compress well
+        before, word, n = before[order], word[order], n[order]
+        for number, start, end in _spans(shard):
+            row = (number, _squeezed(np.diff(before[start:end], prepend=np.uint64(0))),
+                   pa.compress(word[start:end].tobytes(), "zstd", asbytes=True), _squeezed(n[start:end]), end - start)
+            yield pa.record_batch([pa.array([x]) for x in row], names=["shard", "before", "word", "n", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -158,10 +173,10 @@ def _pack_pairs(shards: int):
                     held.append(pairs)
                     size += len(pairs[0])
                 if size >= PACKED_PAIRS:
-                    yield packed(held)
+                    yield from packed(held)
                     held, size = [], 0
         if held:
-            yield packed(held)
+            yield from packed(held)
 
     return run
 
@@ -215,17 +230,15 @@ def _restored(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _blocks(shards: int, grams: np.ndarray, block: int | None = None, **values: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard of entries, sorted, with the ``values`` of each entry."""
+def _blocks(shards: int, grams: np.ndarray, block: int | None = None, **values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of entries of one shard, sorted, with the ``values`` of each entry."""
     order = np.argsort(grams)
     grams = grams[order]
-    shard = _shard(grams, shards)
-    edges = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1], True])
-    rows = [{"shard": int(shard[start]), "block": block, "size": int(end - start),
-             "grams": _squeezed(np.diff(grams[start:end], prepend=np.uint64(0))),
-             **{name: _squeezed(x[order[start:end]]) for name, x in values.items()}}
-            for start, end in zip(edges, edges[1:])]
-    return pa.RecordBatch.from_pylist(rows, schema=_BLOCKS)
+    for shard, start, end in _spans(_shard(grams, shards)):
+        row = {"shard": shard, "block": block, "size": end - start,
+               "grams": _squeezed(np.diff(grams[start:end], prepend=np.uint64(0))),
+               **{name: _squeezed(x[order[start:end]]) for name, x in values.items()}}
+        yield pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
 
 
 def _grams_of(row: dict) -> np.ndarray:
@@ -238,13 +251,13 @@ def _pack_model(shards: int):
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= PACKED_PAIRS:
-                yield packed(held)
+            if size >= PACKED_ENTRIES:
+                yield from packed(held)
                 held, size = [], 0
         if size:
-            yield packed(held)
+            yield from packed(held)
 
-    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, n, cost, unseen_cost = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         levels = (8 * np.log2(np.maximum(n, 1))).astype(np.uint16)
         return _blocks(shards, gram.view(np.uint64), levels=levels, first=cost, second=unseen_cost)
@@ -262,8 +275,9 @@ def _pack_texts(frequent, bitmap, shards: int):
         yield pa.RecordBatch.from_pylist([{"shard": block % shards, "block": block, "size": texts.shape[1], "own": texts.tobytes()}],
                                          schema=_BLOCKS)
         grams, text = (np.concatenate(x) for x in zip(*waiting))
+        waiting.clear()
         if len(grams):
-            yield _blocks(shards, grams, block, first=text)
+            yield from _blocks(shards, grams, block, first=text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (held, cost, unseen_cost), bits = frequent.value, bitmap.value
@@ -283,7 +297,7 @@ def _pack_texts(frequent, bitmap, shards: int):
                 waiting.append((grams[~known], (text[~known] + texts).astype(np.uint32)))
                 size += len(waiting[-1][0])
                 texts += len(count)
-                if size + texts >= PACKED_PAIRS:
+                if size + texts >= PACKED_ENTRIES:
                     yield from packed(waiting, own)
                     waiting, own, size, texts = [], [], 0, 0
         if own:
@@ -309,15 +323,18 @@ def _join_shard(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     del model
     order = np.argsort(held)
     held, costs = held[order], [x[order] for x in costs]
-    for row in entries:
-        grams = _grams_of(row)
-        at = np.minimum(np.searchsorted(held, grams), len(held) - 1)
-        found = held[at] == grams
-        text, at = _restored(row["first"], row["size"], np.uint32)[found], at[found]
+    for block, rows in groupby(sorted(entries, key=itemgetter("block")), itemgetter("block")):
+        known = []
+        for row in rows:
+            grams = _grams_of(row)
+            at = np.minimum(np.searchsorted(held, grams), len(held) - 1)
+            found = held[at] == grams
+            known.append((_restored(row["first"], row["size"], np.uint32)[found], at[found]))
+        text, at = (np.concatenate(x) for x in zip(*known))
         some = np.flatnonzero(np.bincount(text))
         if len(some):
             sums = [_squeezed(np.bincount(text, x[at])[some]) for x in costs]
-            yield pa.RecordBatch.from_pylist([{"block": row["block"], "size": len(some), "texts": _squeezed(some.astype(np.uint32)),
+            yield pa.RecordBatch.from_pylist([{"block": block, "size": len(some), "texts": _squeezed(some.astype(np.uint32)),
                                                "cost": sums[0], "unseen_cost": sums[1]}], schema=_SUMMED)
 
 
@@ -435,9 +452,9 @@ def _bitmap(rows: DataFrame, grams_of: Callable[[pa.RecordBatch], Iterator[np.nd
             for grams in grams_of(batch):
                 place = (grams >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                 np.bitwise_or.at(bits, place, np.uint64(1) << (grams & np.uint64(63)))
-        parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(bits, SECTIONS)]
-        yield pa.record_batch([pa.array(range(SECTIONS), pa.int32()), pa.array(parts, pa.binary())],
-                              names=["section", "bits"])
+        for section, part in enumerate(np.split(bits, SECTIONS)):
+            packed = pa.compress(part.tobytes(), "zstd", asbytes=True)
+            yield pa.record_batch([pa.array([section], pa.int32()), pa.array([packed], pa.binary())], names=["section", "bits"])
 
     def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size // 8, np.uint64)
@@ -484,11 +501,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
         shards = size // JOINED_BYTES + 1
         others = docs.join(ids, id_col, "left_anti").select(*parts)
         with _trained(good, others, shards) as (model, unknown):
-            frequent, blocks = spark.sparkContext.broadcast(_frequent(model, sent)), model
+            sent_out = [spark.sparkContext.broadcast(_frequent(model, sent))]
+            blocks = model.withColumn("levels", F.lit(None).cast("binary"))
             for texts, grams in ((good, _grams_for_trusted), (others, _grams_of_model)):
-                run = _pack_texts(frequent, spark.sparkContext.broadcast(_bitmap(model, grams)), shards)
-                blocks = blocks.unionAll(texts.mapInArrow(run, _columns(_BLOCKS)))
+                sent_out.append(spark.sparkContext.broadcast(_bitmap(model, grams)))
+                blocks = blocks.unionAll(texts.mapInArrow(_pack_texts(sent_out[0], sent_out[-1], shards), _columns(_BLOCKS)))
             summed = staged(blocks.groupBy("shard").applyInArrow(_join_shard, _columns(_SUMMED)), "summed")
+            for value in sent_out:
+                value.destroy()
         scored = summed.groupBy("block").applyInArrow(_sum_block, _columns(_SCORED))
         # Copies of a text add up under one key; their number cancels out.
         sums = scored.groupBy("key").agg(

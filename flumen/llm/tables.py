@@ -13,7 +13,7 @@ from flumen.session import scratch_dir, staged
 __all__ = ["connected", "given_id", "key_of", "keyed", "numbered", "small_footprint", "staged", "staged_for", "text_of"]
 
 MADE_KEYS = 1 << 62
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 
 def key_of(id_col: str, text_col: str) -> Column:

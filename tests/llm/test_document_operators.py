@@ -273,6 +273,21 @@ def test_word_pairs_are_counted_in_little_memory():
     assert max(size for size, _ in sizes) < 10_000_000 and peak < 100_000_000
 
 
+def test_packed_entries_are_handed_on_in_small_rows():
+    """Also where one shard holds everything; the rows of a block of texts add up again."""
+    words = np.random.default_rng(4).integers(0, 300_000, 100_000)  # made up for the test
+    text = pa.record_batch([pa.array([" ".join(map(str, words))]), pa.array([7])], names=["text", "lang"])
+    grams = np.arange(50_000, dtype=np.uint64) << np.uint64(48)
+    costs = {"first": np.ones(50_000, np.float32), "second": np.full(50_000, 2, np.float32)}
+    model = list(quality_model._blocks(1, grams, levels=np.zeros(50_000, np.uint16), **costs))
+    texts = list(quality_model._blocks(1, grams, 9, first=np.arange(50_000, dtype=np.uint32) % 2))
+    for batches in (list(quality_model._pack_pairs(1)(iter([text]))), model, texts):
+        assert len(batches) > 2 and all(batch.num_rows == 1 and batch.nbytes < 500_000 for batch in batches)
+    row, = [row for batch in quality_model._join_shard(iter(texts + model)) for row in batch.to_pylist()]
+    assert (row["block"], row["size"]) == (9, 2)
+    assert [quality_model._restored(row[x], 2, np.float64).tolist() for x in ("cost", "unseen_cost")] == [[25_000] * 2, [50_000] * 2]
+
+
 def test_quality_model_without_trusted_text(docs, empty):
     kept = keep_good(docs, empty)
     assert kept.columns == docs.columns
