@@ -39,14 +39,16 @@ def record_problem(value: Column, parts: Column) -> Column:
             .when(parse_int_id(field(parts, 0)).isNull(), F.lit("bad_id")))
 
 
-def to_typed_rows(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def to_typed_rows(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
+                  fields: Column | None = None) -> DataFrame:
     """Rows ``(id INT, name, email)`` of well-formed records; malformed lines give no row.
 
     The id must be an optional sign and ASCII digits within 32-bit range
     (``'007'`` gives 7).  The well-formed test is a filter, so column pruning
-    can never skip it.
+    can never skip it.  ``fields`` are a record's fields where the caller has
+    split it already.
     """
-    parts = record_fields(value_col)
+    parts = record_fields(value_col) if fields is None else fields
     typed = df.select(*keep,
                       parse_int_id(field(parts, 0)).alias("id"),
                       field(parts, 1).alias("name"),

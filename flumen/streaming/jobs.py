@@ -40,16 +40,19 @@ Writer = Callable[[DataFrame, int], None]
 
 
 def _person_fields(batch: DataFrame) -> DataFrame:
-    """Decoded value, its fields 1-3 and a reason for messages that cannot be stored."""
-    text = utf8_text("value")
-    parts = record_fields(text)
+    """Decoded value, its fields 1-3 and a reason for messages that cannot be stored.
+
+    Decoding and splitting are steps of their own, so that each runs once a row.
+    """
+    split = (batch.select(*POSITION, utf8_text("value").alias("value"))
+             .withColumn("parts", record_fields("value")))
+    parts = F.col("parts")
     rid = field(parts, 0)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~has_three_fields(parts), F.lit("too_few_fields"))
               .when(rid == "", F.lit("empty_id")))
-    return batch.select(*POSITION, text.alias("value"), rid.alias("id"),
-                        field(parts, 1).alias("name"), field(parts, 2).alias("email"),
-                        reason.alias("reason"))
+    return split.select(*POSITION, "value", rid.alias("id"), field(parts, 1).alias("name"),
+                        field(parts, 2).alias("email"), reason.alias("reason"))
 
 
 def batch_folder(folder: str, batch_id: int) -> str:
@@ -259,8 +262,7 @@ def to_external_stores(messages: DataFrame, wide_column: Writer, relational: Wri
     Malformed messages reach no store and are set aside in ``quarantine_dir``.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(df, ["value"], _positions(checkpoint), batch_id)
-        rows = _person_fields(fresh).persist()
+        rows = first_deliveries(df, ["value"], _positions(checkpoint), batch_id, _person_fields)
         good = rows.where(F.col("reason").isNull() | (F.col("reason") == "empty_id"))
         newest = newest_per_key(good.where(F.col("id") != "").select("id", "offset", "partition", "name", "email"),
                                 "id", f"{checkpoint.rstrip('/')}-newest", batch_id)
@@ -271,11 +273,11 @@ def to_external_stores(messages: DataFrame, wide_column: Writer, relational: Wri
             wide_column(newest.select(F.struct("offset", "partition").alias("_order"),
                                       F.encode("id", "UTF-8").alias("row_key"),
                                       person_cells(F.col("name"), F.col("email")).alias("cells")), batch_id)
-            relational(to_typed_rows(good), batch_id)
+            relational(to_typed_rows(good, fields=F.array("id", "name", "email")), batch_id)
             documents(good.select("id", "name", "email"), batch_id)
         finally:
-            for held in (newest, rows, fresh):
-                held.unpersist()
+            newest.unpersist()
+            rows.unpersist()
     return start(messages.writeStream.foreachBatch(batch), checkpoint, trigger)
 
 

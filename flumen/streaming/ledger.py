@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flumen.sources.kafka import distinct_messages
+from flumen.sources.kafka import POSITION, distinct_messages
 from flumen.sources.tables import folder_names, is_directory
 
 # So many batches leave a folder each before these are merged into one.
@@ -78,38 +78,51 @@ def handled_offsets(spark: SparkSession, folder: str) -> BatchTables:
                        lambda rows: rows.groupBy(*RANGE).agg(F.bitmap_or_agg("seen").alias("seen")))
 
 
-def unhandled(df: DataFrame, columns: list[str], ledger: BatchTables, batch_id: int) -> DataFrame:
+def unhandled(df: DataFrame, columns: list[str], ledger: BatchTables, batch_id: int,
+              prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The messages of a micro-batch that no earlier batch handled, one row per position.
 
     The result is persisted, so that the source is read once; the caller
-    unpersists it.  Of the ledger, only ranges that the batch touches are used.
+    unpersists it.  With ``prepare``, a row-wise step that keeps the positions,
+    its rows are persisted instead.  Handled messages leave before copies are
+    removed, so a repeated batch is not shuffled.  Of the ledger, only ranges
+    that the batch touches are used.
     """
-    batch = distinct_messages(df, columns).withColumn("range", F.bitmap_bucket_number("offset")).persist()
+    prepare = prepare or (lambda rows: rows)
+    if batch_id == 0:  # nothing was handled before
+        return prepare(distinct_messages(df, columns)).persist()
+    batch = df.select(*POSITION, *columns, F.bitmap_bucket_number("offset").alias("range")).persist()
     ends = batch.agg(F.min("range").alias("low"), F.max("range").alias("high")).first()
     seen = ledger.before(batch_id)
     if ends["low"] is not None:
         seen = seen.where(F.col("range").between(ends["low"], ends["high"]))
     known = F.col("seen").isNotNull() & _bit(F.col("seen"), F.col("offset"))
-    fresh = batch.join(seen, RANGE, "left").where(~known).drop("seen", "range").select(*batch.columns[:-1]).persist()
+    fresh = prepare(distinct_messages(batch.join(seen, RANGE, "left").where(~known), columns)).persist()
     fresh.count()
     batch.unpersist()
     return fresh
 
 
 def mark_handled(messages: DataFrame, ledger: BatchTables, batch_id: int) -> None:
-    """Enter the positions of ``messages`` as handled by a batch."""
-    ledger.write(messages.withColumn("range", F.bitmap_bucket_number("offset")).groupBy(*RANGE)
+    """Enter the positions of ``messages`` as handled by a batch.
+
+    Positions are shuffled, not bits: a bitmap per range from every task would
+    grow with the ranges and with the tasks.
+    """
+    places = messages.select(*POSITION, F.bitmap_bucket_number("offset").alias("range")).repartition(*RANGE)
+    ledger.write(places.groupBy(*RANGE)
                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("seen")), batch_id)
 
 
-def first_deliveries(df: DataFrame, columns: list[str], folder: str, batch_id: int) -> DataFrame:
+def first_deliveries(df: DataFrame, columns: list[str], folder: str, batch_id: int,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``unhandled`` messages of a micro-batch, entered as handled at once.
 
     For sinks that replace a replayed batch's output: the replay gets the
     same messages again.
     """
     ledger = handled_offsets(df.sparkSession, folder)
-    fresh = unhandled(df, columns, ledger, batch_id)
+    fresh = unhandled(df, columns, ledger, batch_id, prepare)
     mark_handled(fresh, ledger, batch_id)
     return fresh
 
@@ -117,14 +130,16 @@ def first_deliveries(df: DataFrame, columns: list[str], folder: str, batch_id: i
 def newest_per_key(rows: DataFrame, key: str, folder: str, batch_id: int) -> DataFrame:
     """Of each ``key`` the row with the greatest (offset, partition), unless an earlier batch had a greater one."""
     others = [c for c in rows.columns if c not in ("offset", "partition", key)]
-    best = (rows.groupBy(key).agg(F.max(F.struct("offset", "partition", *others)).alias("row"))
-            .select(key, "row.*"))
+    newest = (rows.groupBy(key).agg(F.max(F.struct("offset", "partition", *others)).alias("row"))
+              .select(key, "row.*"))
     order = F.max(F.struct("offset", "partition")).alias("last")
     tables = BatchTables(rows.sparkSession, folder, f"{key} string, partition int, offset bigint",
                          lambda held: held.groupBy(key).agg(order).select(key, "last.partition", "last.offset"))
-    before = tables.before(batch_id).select(key, F.struct("offset", "partition").alias("_before"))
-    newest = (best.join(before, key, "left")
-              .where(F.col("_before").isNull() | (F.struct("offset", "partition") > F.col("_before")))
-              .drop("_before").persist())
+    if batch_id > 0:
+        before = tables.before(batch_id).select(key, F.struct("offset", "partition").alias("_before"))
+        newest = (newest.join(before, key, "left")
+                  .where(F.col("_before").isNull() | (F.struct("offset", "partition") > F.col("_before")))
+                  .drop("_before"))
+    newest = newest.persist()
     tables.write(newest.select(key, "partition", "offset"), batch_id)
     return newest

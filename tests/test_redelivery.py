@@ -18,6 +18,7 @@ from flumen.sinks.relational import create_table
 from flumen.sources.kafka import MESSAGE_SCHEMA
 from flumen.streaming import jobs
 from flumen.streaming.ledger import first_deliveries
+from tests.compare import assert_bags_equal
 
 TIME = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -96,6 +97,41 @@ def test_a_replayed_batch_ignores_its_first_attempt(spark, work):
     assert counts == [2, 2, 0]
 
 
+def kept_plan(rows):
+    """The plan of persisted rows, from the last step down to the scan."""
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_first_batch_is_kept_once_and_not_compared(spark, work):
+    fresh = first_deliveries(spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/in"), ["value"], f"{work}/ledger", 0)
+    assert kept_plan(fresh).count("InMemoryRelation") == 1 and "Join" not in kept_plan(fresh)
+    assert sorted(bytes(r["value"]).decode() for r in fresh.collect()) == VALUES
+
+
+def test_handled_messages_leave_before_copies_are_removed(spark, work):
+    frame = lambda rows: spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    first_deliveries(frame([message(b"a", 1), message(None, 70000)]), ["value"], f"{work}/ledger", 0)
+    again = [message(b"a", 1), message(None, 70000), message(None, 2), message(None, 2), message(b"", 1, partition=1)]
+    fresh = first_deliveries(frame(again * 2), ["value"], f"{work}/ledger", 1)
+    assert kept_plan(fresh).index("HashAggregate") < kept_plan(fresh).index("Join")
+    assert sorted((r["partition"], r["offset"], r["value"]) for r in fresh.collect()) == [(0, 2, None), (1, 1, b"")]
+    assert first_deliveries(frame([]), ["value"], f"{work}/ledger", 2).count() == 0
+
+
+def test_delivery_splits_a_message_once(spark, work):
+    plans, rows = [], []
+
+    def relational(df, batch):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        rows.extend(map(tuple, df.collect()))
+    spark.createDataFrame([message(v, i) for i, v in enumerate([None, b"", b"+07 n e more ", b" n e", b"x n e", b"8 n"])],
+                          MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{work}/odd")
+    jobs.to_external_stores(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/odd"), lambda df, batch: None, relational,
+                            lambda df, batch: rows.extend(map(tuple, df.collect())), f"{work}/cp").awaitTermination()
+    assert [p.count("split(") for p in plans] == [1]
+    assert_bags_equal(rows, [(7, "n", "e"), ("+07", "n", "e"), ("", "n", "e"), ("x", "n", "e")])
+
+
 def test_a_second_restart_has_nothing_left(spark, sf0001, work):
     assert topics.restart_from_commits_job(spark, sf0001, f"{work}/log").count() > 0
     assert topics.restart_from_commits_job(spark, sf0001, f"{work}/log").count() == 0
