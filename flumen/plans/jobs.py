idempotent_relational_append: remove copies once and enter positions from kept rows

Symptom: Each run shuffled all messages twice to remove copies, and the rows written to staging were read twice: for the table, and again for their positions.
Evidence: Two runs over 1,670,865 messages read 8.27 million rows and shuffled 320 MB; the messages without copies are about 60 MB.
Fix: Copies are removed in one step, after messages that earlier runs wrote have left. The positions are entered from the rows still in memory, before the append. A run that stops in between is repeated under the same number, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 609 s, shuffle 3.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 4.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3455 -> 2112 s, shuffle 21.05 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 43.96 -> 29.46 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 882 -> 526 s, shuffle 3.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 4.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -279,8 +279,7 @@ def append_person_messages_once(messages: DataFrame, table: str, ledger_dir: str
     """Append the well-formed person records of ``messages`` to relational ``table``
     so that no message (topic, partition, offset) is ever written twice, however
     often it is delivered or the job rerun."""
-    msgs = distinct_messages(messages, ["value"]).select(*POSITION, utf8_text("value").alias("value"))
-    typed = to_typed_rows(msgs, keep=tuple(POSITION))
+    typed = to_typed_rows(messages.select(*POSITION, utf8_text("value").alias("value")), keep=tuple(POSITION))
     append_once(typed.select(*POSITION, "id", "name", "email"), table, ledger_dir, staging_dir)
 
 

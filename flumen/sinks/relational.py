@@ -107,22 +107,22 @@ def append_once(rows: DataFrame, table: str, ledger_dir: str, staging_dir: str)
     written before (in this run or an earlier one) is never written again.
 
     New rows are first written to ``staging_dir`` (cutting lineage, so a lost
-    executor cannot change what gets appended), then to the table as one load,
-    and then their positions to ``ledger_dir``.  Loads are numbered by the
-    complete ones.  A run that stops in between is thus repeated under the same
-    number by the next run, and replaces its rows in a table that keeps its
-    rows by load.  Rows sharing a position must be copies (as redeliveries
-    are); each is written once.
+    executor cannot change what gets appended) and their positions to
+    ``ledger_dir``, then the rows to the table as one load.  Loads are numbered
+    by the complete ones.  A run that stops in between is thus repeated under
+    the same number by the next run, which ignores the positions entered under
+    it and replaces its rows in a table that keeps its rows by load.  Rows
+    sharing a position must be copies (as redeliveries are); each is written
+    once.
     """
     spark = rows.sparkSession
     ledger = handled_offsets(spark, ledger_dir)
     number = (read_note(spark, f"{ledger_dir}/complete") or 0)
     new = unhandled(rows, [c for c in rows.columns if c not in POSITION], ledger, number)
     new.write.mode("errorifexists").parquet(staging_dir)
+    mark_handled(new, ledger, number)
     new.unpersist()
-    staged = spark.read.parquet(staging_dir)
-    append_by_position(staged.drop(*POSITION), table, load_name(ledger_dir, number))
-    mark_handled(staged, ledger, number)
+    append_by_position(spark.read.parquet(staging_dir).drop(*POSITION), table, load_name(ledger_dir, number))
     write_note(spark, f"{ledger_dir}/complete", number + 1)
 
 

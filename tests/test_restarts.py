@@ -10,6 +10,7 @@ import pytest
 from flumen.functions.time import dated_bound, parse_dated_bound
 from flumen.operators.checks import bag_differences
 from flumen.plans import streams
+from flumen.plans.jobs import append_person_messages_once
 from flumen.session import scratch_dir
 from flumen.sinks import keyed, relational
 from flumen.sinks.cells import CellStore
@@ -141,6 +142,24 @@ def test_an_append_that_stops_after_its_insert_is_not_repeated(spark, work, monk
     assert sorted(r["id"] for r in spark.table(table).collect()) == [0, 1, 2, 3]
 
 
+def test_an_append_shuffles_new_messages_once_and_rereads_only_the_rows(spark, work, monkeypatch):
+    table, plans = "appended_messages", []
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_table(spark, table, [("id", "INT", True), ("name", "STRING", True), ("email", "STRING", True)], f"{work}/table", by_load=True)
+    enter = relational.mark_handled
+
+    def mark_handled(new, *place):
+        plans.append(new._jdf.queryExecution().optimizedPlan().toString())
+        enter(new, *place)
+    monkeypatch.setattr(relational, "mark_handled", mark_handled)
+    rows = [message(b"7 n e", 1), message(b"7 n e", 1), message(b"7 n e", 2), message(None, 3), message(b"", 4), message(b"x n e", 5)]
+    for run in range(2):
+        append_person_messages_once(spark.createDataFrame(rows, MESSAGE_SCHEMA), table, f"{work}/ledger", f"{work}/s{run}")
+    assert_bags_equal(spark.table(table).select("id", "name", "email").collect(), [(7, "n", "e")] * 2)
+    assert "InMemoryRelation" in plans[0]
+    assert plans[0].split("Initial Plan")[-1].count("Exchange") == 1  # the plan that ran is listed before the planned one
+
+
 def test_counters_go_on_after_a_restart_and_a_replay(spark, sf0001, work):
     for batch, n in ((0, 2), (1, 3), (1, 4), (2, 1)):
         add_counts(spark, f"{work}/counts", batch, {"lines": n})
