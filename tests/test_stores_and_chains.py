@@ -110,6 +110,25 @@ def test_a_chain_merges_topic_and_text_files_once(spark):
         chain.run_chain(spark, work, config | {"steps": ["count_words"]}, f"{work}/x", f"{work}/y")
 
 
+def test_the_first_batch_of_a_chain_is_not_compared_with_earlier_ones(spark, monkeypatch):
+    work, plans = scratch_dir(spark, "t-chain-plan"), []
+    topic = Topic(spark, f"{work}/tables")
+    topic.folder = f"{work}/tables/topic_messages.parquet"
+    topic.add(message(b"1 a x", 1), message(b"1 a x", 1), message(None, 2))
+    deliver = chain.first_deliveries
+
+    def first_deliveries(*args):
+        fresh = deliver(*args)
+        plans.append(fresh._jdf.queryExecution().optimizedPlan().toString())
+        return fresh
+    monkeypatch.setattr(chain, "first_deliveries", first_deliveries)
+    config = {"name": "load", "streaming": True, "sources": [{"kind": "topic", "topic": "user-records"}],
+              "steps": ["print", "to_documents"], "sink": {"kind": "documents"}}
+    found = chain.stage_chain_job(spark, f"{work}/tables", "load", [config], f"{work}/out")
+    assert_bags_equal(found.collect(), [("1", "a", "x")])
+    assert ["Join" in p for p in plans] == [False]
+
+
 def test_chains_give_exact_rows_and_the_last_line_wins_a_cell(spark, odd):
     records = [(r["path"], r["line_no"], B.fields(r["value"])) for r in B.rows(odd, "record_lines")]
     last = {}
